@@ -52,4 +52,4 @@ def parse_ymd(c: Column | str) -> Column:
     Anything else, including impossible days such as 1990-02-30, gives NULL.
     """
     s = F.col(c) if isinstance(c, str) else c
-    return F.when(s.rlike(_YMD), F.try_to_date(s, F.lit("yyyy-M-d")))
+    return F.when(s.rlike(_YMD), F.try_to_date(s, "yyyy-M-d"))

@@ -8,11 +8,19 @@ the written result read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.model import Tables
-from turnstile.operators import classes, dashboard, members, payments, subscriptions
-from turnstile.sources.tables import read_table
+from turnstile.operators import (admission, classes, cleaning, dashboard, members, payments, quality,
+                                 subscriptions, writes)
+from turnstile.plans.session import new_run_dir
+from turnstile.sources import storage
+from turnstile.sources import tables as tables_io
+from turnstile.sources.tables import distinct_seq, read_table
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -216,3 +224,207 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.daily_activity(spark, _t(spark, data_dir))
+
+
+# Data quality
+def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_required(_t(spark, data_dir))
+
+
+def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_domains(_t(spark, data_dir))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_unique(_t(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, data_dir))
+
+
+def check_trainer_birth_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_trainer_birth_date(_t(spark, data_dir))
+
+
+def check_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_capacity(_t(spark, data_dir))
+
+
+def check_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_eligibility(_t(spark, data_dir), read_table(spark, data_dir, "booking_request"))
+
+
+def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every violating row per rule to a quarantine folder, then the summary."""
+    run = new_run_dir(spark, "data_quality_audit")
+    found = quality.violations(_t(spark, data_dir))
+    quarantine = os.path.join(run, "quarantine")
+    found.write.partitionBy("table_name", "rule").parquet(quarantine)
+    summary_path = os.path.join(run, "summary.parquet")
+    quality.data_quality_summary(spark.read.parquet(quarantine)).write.parquet(summary_path)
+    return spark.read.parquet(summary_path).select("table_name", "rule", "violations")
+
+
+# Cleaning of member forms
+def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.normalize_records(distinct_seq(read_table(spark, data_dir, "member_form")))
+
+
+def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.coerce_types(distinct_seq(read_table(spark, data_dir, "member_form")))
+
+
+def check_intake_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.check_intake_rules(distinct_seq(read_table(spark, data_dir, "member_form")))
+
+
+# Booking admission
+def _admission_run(spark: SparkSession, data_dir: str) -> str:
+    """Decide every request once, then write outcomes, rejected rows and the new booking
+    snapshot from that one written result."""
+    t = _t(spark, data_dir)
+    run = new_run_dir(spark, "admit_bookings")
+    outcomes_path = os.path.join(run, "outcomes.parquet")
+    admission.admit_bookings(t, read_table(spark, data_dir, "booking_request")).write.parquet(outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
+    outcomes.where(F.col("outcome") != "accepted").write.parquet(os.path.join(run, "rejected.parquet"))
+    storage.write_tables(spark, {"booking": t.booking.unionByName(admission.new_bookings(outcomes))}, run)
+    return outcomes_path
+
+
+def admit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_admission_run(spark, data_dir))
+
+
+def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return admission.reject_reasons(admission.admit_bookings(_t(spark, data_dir),
+                                                             read_table(spark, data_dir, "booking_request")))
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return admission.assign_ids(read_table(spark, data_dir, "booking_request"),
+                                read_table(spark, data_dir, "booking"), "booking_id")
+
+
+# Validated writes
+def _write_result(spark: SparkSession, job: str, table: str, result, columns: list[str]) -> DataFrame:
+    run = new_run_dir(spark, job)
+    outcome_path = os.path.join(run, "outcomes.parquet")
+    (result.accepted.select(*columns).unionByName(result.rejected.select(*columns))
+     .write.parquet(outcome_path))
+    result.rejected.select(*columns).write.parquet(os.path.join(run, "rejected.parquet"))
+    storage.write_tables(spark, {table: result.table}, run)
+    return spark.read.parquet(outcome_path)
+
+
+def register_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = writes.register_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
+    return _write_result(spark, "register_members", "gym_member", result, writes.REGISTER_COLUMNS)
+
+
+def update_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = writes.update_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
+    run = new_run_dir(spark, "update_members")
+    result.rejected.select("seq", "member_id", "national_id", "reasons").write.parquet(
+        os.path.join(run, "rejected.parquet"))
+    storage.write_tables(spark, {"gym_member": result.table}, run)
+    return read_table(spark, run, "gym_member")
+
+
+def soft_delete_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = writes.soft_delete_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
+    run = new_run_dir(spark, "soft_delete_members")
+    storage.write_tables(spark, {"gym_member": table}, run)
+    return read_table(spark, run, "gym_member")
+
+
+def create_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = writes.create_subscriptions(_t(spark, data_dir), read_table(spark, data_dir, "subscription_request"))
+    return _write_result(spark, "create_subscriptions", "subscription", result,
+                         writes.SUBSCRIPTION_OUTCOME_COLUMNS)
+
+
+def refresh_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = writes.refresh_subscription_status(_t(spark, data_dir))
+    run = new_run_dir(spark, "refresh_subscription_status")
+    storage.write_tables(spark, {"subscription": table}, run)
+    return read_table(spark, run, "subscription")
+
+
+def record_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = writes.record_payments(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
+    return _write_result(spark, "record_payments", "payment", result, writes.PAYMENT_OUTCOME_COLUMNS)
+
+
+def route_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = writes.route_payments(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
+    return _write_result(spark, "route_payments", "payment", result, writes.ROUTE_OUTCOME_COLUMNS)
+
+
+def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return writes.apply_defaults(read_table(spark, data_dir, "payment_intake"))
+
+
+def schedule_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    result = writes.schedule_classes(t, writes.next_week_requests(t))
+    return _write_result(spark, "schedule_classes", "class_session", result, writes.CLASS_OUTCOME_COLUMNS)
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four shrunk tables together and report rows removed and remaining."""
+    t = _t(spark, data_dir)
+    after = writes.cascade_delete(t, read_table(spark, data_dir, "member_form"))
+    run = new_run_dir(spark, "cascade_delete")
+    names = ["gym_member", "subscription", "payment", "booking"]
+    manifest = storage.write_tables(spark, {n: after.get(n) for n in names}, run)
+    before = None
+    for n in names:
+        part = t.get(n).groupBy().count().select(F.lit(n).alias("table_name"), F.col("count").alias("stored"))
+        before = part if before is None else before.unionByName(part)
+    return (before.join(manifest, "table_name")
+            .select("table_name", (F.col("stored") - F.col("row_count")).alias("removed"),
+                    F.col("row_count").alias("remaining")))
+
+
+def restrict_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return writes.restrict_delete(_t(spark, data_dir))
+
+
+def cascade_key_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    after = writes.cascade_key_update(t, writes.shifted_plan_ids(t))
+    run = new_run_dir(spark, "cascade_key_update")
+    storage.write_tables(spark, {"membership_plan": after.membership_plan, "subscription": after.subscription}, run)
+    return read_table(spark, run, "subscription")
+
+
+# Storage
+def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables_io.load_tables(spark, data_dir)
+
+
+def load_intake_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables_io.load_intake_batches(spark, data_dir)
+
+
+def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.publish_dataset(spark, _t(spark, data_dir), new_run_dir(spark, "publish_dataset"))
+
+
+def load_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.load_if_empty(spark, _t(spark, data_dir), new_run_dir(spark, "load_if_empty"))
+
+
+def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return storage.snapshot_export(spark, _t(spark, data_dir), new_run_dir(spark, "snapshot_export"))
+
+
+def rebase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dataset shifted to the new anchor day and list every moved value."""
+    t = _t(spark, data_dir)
+    old, new = dt.date(2025, 11, 15), dt.date(2026, 1, 1)
+    run = new_run_dir(spark, "rebase_dates")
+    storage.write_tables(spark, dict(storage.rebase_tables(t, (new - old).days).items()), run)
+    return storage.rebase_changes(t, old, new)

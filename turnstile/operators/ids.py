@@ -36,11 +36,18 @@ def running_count(df: DataFrame, keys: Sequence[str], order_col: str, flag: Colu
                                 F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = (Window.partitionBy(*keys, "_bucket").orderBy(order_col)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (tagged.join(offsets, [*keys, "_bucket"])
+    return (_join_null_safe(tagged, offsets, [*keys, "_bucket"])
             .withColumn(out, F.col("_offset") + F.coalesce(F.sum("_flag").over(inside), F.lit(0)))
             .drop("_bucket", "_flag", "_offset"))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Equi-join on `keys` where NULL keys match each other (a NULL group is still a group)."""
+    renamed = right.select(*[F.col(c).alias("_r_" + c) if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed["_r_" + k]) for k in keys]
+    return left.join(renamed, cond).drop(*["_r_" + k for k in keys])
+
+
 def dense_ids(df: DataFrame, order_col: str, base: int, out: str = "new_id",
               width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add `out` = base + rank of `order_col` (1, 2, 3...) over the whole DataFrame.
@@ -62,3 +69,22 @@ def high_water_mark(df: DataFrame, id_col: str) -> int:
     """Greatest id used so far (0 for an empty table): one scalar brought to the driver."""
     value = df.agg(F.max(id_col)).first()[0]
     return int(value) if value is not None else 0
+
+
+def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, flags: dict[str, Column],
+                 width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Like `running_count`, for several 0/1 flags at once: for each name in `flags`, add a
+    column counting earlier rows of the same key group whose flag is true."""
+    keys = list(keys)
+    tmp = {name: "_f_" + name for name in flags}
+    tagged = df.withColumn("_bucket", _bucket(order_col, width)).withColumns(
+        {tmp[n]: F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("long") for n, c in flags.items()})
+    per_bucket = tagged.groupBy(*keys, "_bucket").agg(*[F.sum(tmp[n]).alias("_n_" + n) for n in flags])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_bucket", *[
+        F.coalesce(F.sum("_n_" + n).over(before), F.lit(0)).alias("_o_" + n) for n in flags])
+    inside = (Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = _join_null_safe(tagged, offsets, [*keys, "_bucket"]).withColumns({
+        n: F.col("_o_" + n) + F.coalesce(F.sum(tmp[n]).over(inside), F.lit(0)) for n in flags})
+    return out.drop("_bucket", *tmp.values(), *["_o_" + n for n in flags])

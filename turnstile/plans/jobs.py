@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.model import Tables
-from turnstile.operators import (admission, classes, cleaning, dashboard, members, payments, quality,
+from turnstile.operators import (admission, audits, class_limit, classes, cleaning, dashboard, members, payments,
+                                 quality,
                                  subscriptions, writes)
 from turnstile.plans.session import new_run_dir
 from turnstile.sources import storage
@@ -428,3 +429,28 @@ def rebase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "rebase_dates")
     storage.write_tables(spark, dict(storage.rebase_tables(t, (new - old).days).items()), run)
     return storage.rebase_changes(t, old, new)
+
+
+# Audits
+def subscription_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.subscription_overlap_audit(_t(spark, data_dir))
+
+
+def trainer_clash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.trainer_clash_audit(_t(spark, data_dir))
+
+
+def class_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.class_limit_audit(_t(spark, data_dir))
+
+
+def admit_bookings_with_class_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission with monthly class limits; writes the outcomes and the new booking snapshot."""
+    t = _t(spark, data_dir)
+    run = new_run_dir(spark, "admit_bookings_with_class_limit")
+    outcomes_path = os.path.join(run, "outcomes.parquet")
+    class_limit.admit_bookings_with_class_limit(t, read_table(spark, data_dir, "booking_request")).write.parquet(
+        outcomes_path)
+    outcomes = spark.read.parquet(outcomes_path)
+    storage.write_tables(spark, {"booking": t.booking.unionByName(admission.new_bookings(outcomes))}, run)
+    return outcomes

@@ -22,6 +22,8 @@ from turnstile.plans.session import new_run_dir
 from turnstile.sources import storage
 from turnstile.sources import tables as tables_io
 from turnstile.sources.tables import distinct_seq, read_table
+from turnstile.streaming import admission as stream_admission
+from turnstile.streaming import requests as requests_stream
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -454,3 +456,58 @@ def admit_bookings_with_class_limit(spark: SparkSession, data_dir: str) -> DataF
     outcomes = spark.read.parquet(outcomes_path)
     storage.write_tables(spark, {"booking": t.booking.unionByName(admission.new_bookings(outcomes))}, run)
     return outcomes
+
+
+# Streams
+def _stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table folder streams as is; a single-file table is named by a glob matching only it,
+    since the file stream source lists folders."""
+    path = tables_io.table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _closed_plus_open(spark: SparkSession, closed_path: str, schema: str, time_col: str,
+                      open_rows: DataFrame, batch_fn, key_expr) -> DataFrame:
+    """Windows the stream has closed, plus the ones still open when the input ended."""
+    closed = spark.read.schema(schema).parquet(closed_path)
+    last = closed.agg(F.max(time_col)).first()[0]
+    pending = open_rows if last is None else open_rows.where(key_expr > F.lit(last))
+    return closed.unionByName(batch_fn(pending))
+
+
+def daily_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and members per day of request time, kept by a streaming query."""
+    run = new_run_dir(spark, "daily_activity_stream")
+    out = os.path.join(run, "daily_requests")
+    stream = requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"))
+    requests_stream.run_to_table(requests_stream.daily_requests(stream), out, os.path.join(run, "checkpoint"))
+    rows = read_table(spark, data_dir, "booking_request")
+    return _closed_plus_open(spark, out, "day date, requests bigint, members bigint", "day", rows,
+                             requests_stream.daily_requests_batch, F.to_date("requested_at"))
+
+
+def class_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and members per class and hour of request time, kept by a streaming query."""
+    run = new_run_dir(spark, "class_demand_stream")
+    out = os.path.join(run, "class_demand")
+    stream = requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"))
+    requests_stream.run_to_table(requests_stream.hourly_class_demand(stream), out, os.path.join(run, "checkpoint"))
+    rows = read_table(spark, data_dir, "booking_request")
+    return _closed_plus_open(spark, out, "class_id bigint, window_start timestamp_ntz, requests bigint, members bigint",
+                             "window_start", rows, requests_stream.hourly_class_demand_batch,
+                             F.date_trunc("hour", "requested_at").cast("timestamp_ntz"))
+
+
+def admit_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-come admission applied micro-batch by micro-batch to the request stream."""
+    t = _t(spark, data_dir)
+    run = new_run_dir(spark, "admit_bookings_stream")
+    state = os.path.join(run, "state")
+    stream = requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"))
+    stream_admission.run_admission_stream(spark, t, stream, state, os.path.join(run, "checkpoint"))
+    storage.write_tables(spark, {"booking": stream_admission.booking_table(spark, t, state)}, run)
+    return stream_admission.admission_results(spark, state)

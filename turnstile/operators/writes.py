@@ -30,9 +30,15 @@ def _known(df: DataFrame, key: str, name: str, alias: str | None = None) -> Data
 
 
 def _finish(checked: DataFrame, id_col: str, base: int) -> tuple[DataFrame, DataFrame]:
-    """Split on an empty reason list and number the accepted rows in seq order."""
+    """Split on an empty reason list and number the accepted rows in seq order.
+
+    The checked batch and the numbered rows are checkpointed, so the outcome table, the
+    reject table and the new snapshot all derive from one evaluation (and survive the
+    loss of an executor without recomputing the validation).
+    """
+    checked = checked.checkpoint()
     accepted = dense_ids(checked.where(F.size("reasons") == 0), "seq", base, out=id_col)
-    accepted = accepted.withColumn("outcome", F.lit("accepted"))
+    accepted = accepted.withColumn("outcome", F.lit("accepted")).checkpoint()
     rejected = (checked.where(F.size("reasons") > 0).withColumn(id_col, F.lit(None).cast("long"))
                 .withColumn("outcome", F.lit("rejected")))
     return accepted, rejected
@@ -313,3 +319,182 @@ def shifted_plan_ids(t: Tables, offset: int = 1000) -> DataFrame:
     """A mapping that moves every catalog plan id up by `offset`."""
     return t.membership_plan.select(F.col("plan_id").alias("old_id"),
                                     (F.col("plan_id") + F.lit(offset)).alias("new_id"))
+
+
+# Reference SQL (DuckDB) for the writes at the default as_of.
+_WS = r"'^[\s\p{Z}\x{85}\x{0B}]+|[\s\p{Z}\x{85}\x{0B}]+$'"
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, {_WS}, '', 'g')"
+
+
+_PARSE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+          "THEN try_strptime({c}, '%Y-%m-%d')::DATE END")
+_OUTCOME = "CASE WHEN len(reasons) = 0 THEN 'accepted' ELSE 'rejected' END"
+
+
+def _new_id(table: str, col: str) -> str:
+    return (f"CASE WHEN len(reasons) = 0 THEN (SELECT coalesce(max({col}), 0) FROM {table}) "
+            f"+ row_number() OVER (PARTITION BY len(reasons) = 0 ORDER BY seq) END")
+
+
+def _codes(*cases: str) -> str:
+    return "list_sort(list_filter([" + ", ".join(cases) + "], lambda x: x IS NOT NULL))"
+
+
+REGISTER_MEMBERS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (seq) * FROM member_form WHERE action = 'create' ORDER BY seq),
+n AS (SELECT seq, {_strip_sql('national_id')} AS nid, {_strip_sql('first_name')} AS fn,
+             {_strip_sql('last_name')} AS ln, {_strip_sql('birth_date')} AS bd FROM f),
+c AS (SELECT *,
+        coalesce(nid, '') = '' OR coalesce(fn, '') = '' OR coalesce(ln, '') = '' OR coalesce(bd, '') = '' AS missing,
+        (coalesce(nid, '') <> '' AND length(nid) < 9) OR (coalesce(bd, '') <> '' AND ({_PARSE.format(c='bd')}) IS NULL)
+          AS bad,
+        coalesce(nid IN (SELECT national_id FROM gym_member), false) AS stored
+      FROM n),
+v AS (SELECT nid, min(seq) AS first_valid FROM c WHERE NOT missing AND NOT bad AND NOT stored GROUP BY nid),
+r AS (SELECT c.*, {_codes("CASE WHEN missing THEN 'missing_required' END", "CASE WHEN bad THEN 'bad_value' END",
+                          "CASE WHEN stored OR v.first_valid < c.seq THEN 'duplicate' END")} AS reasons
+      FROM c LEFT JOIN v ON v.nid = c.nid)
+SELECT seq, {_OUTCOME} AS outcome, {_new_id('gym_member', 'member_id')} AS member_id, nid AS national_id, reasons
+FROM r"""
+
+UPDATE_MEMBERS_SQL = f"""
+WITH f AS (SELECT DISTINCT ON (seq) * FROM member_form WHERE action = 'update' ORDER BY seq),
+n AS (SELECT seq, member_id, {_strip_sql('national_id')} AS nid, {_strip_sql('first_name')} AS fn,
+             {_strip_sql('last_name')} AS ln, nullif({_strip_sql('second_last_name')}, '') AS sln,
+             {_strip_sql('birth_date')} AS bd, nullif({_strip_sql('phone')}, '') AS ph,
+             nullif({_strip_sql('address')}, '') AS ad FROM f),
+p AS (SELECT *, {_PARSE.format(c='bd')} AS birth FROM n),
+v AS (SELECT * FROM p WHERE coalesce(nid, '') <> '' AND coalesce(fn, '') <> '' AND coalesce(ln, '') <> ''
+        AND coalesce(bd, '') <> '' AND length(nid) >= 9 AND birth IS NOT NULL
+        AND member_id IN (SELECT member_id FROM gym_member)),
+w AS (SELECT * FROM v QUALIFY seq = max(seq) OVER (PARTITION BY member_id)),
+ok AS (SELECT w.* FROM w
+       WHERE NOT EXISTS (SELECT 1 FROM gym_member g WHERE g.national_id = w.nid AND g.member_id <> w.member_id)
+         AND NOT EXISTS (SELECT 1 FROM w w2 WHERE w2.nid = w.nid AND w2.seq < w.seq))
+SELECT g.member_id,
+       CASE WHEN ok.member_id IS NULL THEN g.national_id ELSE ok.nid END AS national_id,
+       CASE WHEN ok.member_id IS NULL THEN g.first_name ELSE ok.fn END AS first_name,
+       CASE WHEN ok.member_id IS NULL THEN g.last_name ELSE ok.ln END AS last_name,
+       CASE WHEN ok.member_id IS NULL THEN g.second_last_name ELSE ok.sln END AS second_last_name,
+       CASE WHEN ok.member_id IS NULL THEN g.birth_date ELSE ok.birth END AS birth_date,
+       CASE WHEN ok.member_id IS NULL THEN g.phone ELSE ok.ph END AS phone,
+       CASE WHEN ok.member_id IS NULL THEN g.address ELSE ok.ad END AS address,
+       g.active
+FROM gym_member g LEFT JOIN ok ON ok.member_id = g.member_id"""
+
+SOFT_DELETE_MEMBERS_SQL = """
+SELECT member_id, national_id, first_name, last_name, second_last_name, birth_date, phone, address,
+       CASE WHEN member_id IN (SELECT member_id FROM member_form WHERE action = 'delete' AND member_id IS NOT NULL)
+            THEN false ELSE active END AS active
+FROM gym_member"""
+
+CREATE_SUBSCRIPTIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM subscription_request ORDER BY seq),
+c AS (SELECT r.*, p.months, {_codes(
+    "CASE WHEN r.member_id IS NULL OR r.plan_id IS NULL OR r.start_date IS NULL OR r.status IS NULL "
+    "THEN 'missing_required' END",
+    "CASE WHEN r.status IS NOT NULL AND r.status NOT IN ('activa', 'vencida', 'cancelada') THEN 'bad_value' END",
+    "CASE WHEN (r.member_id IS NOT NULL AND r.member_id NOT IN (SELECT member_id FROM gym_member)) "
+    "OR (r.plan_id IS NOT NULL AND p.plan_id IS NULL) THEN 'missing_parent' END")} AS reasons
+      FROM r LEFT JOIN membership_plan p ON p.plan_id = r.plan_id)
+SELECT seq, {_OUTCOME} AS outcome, {_new_id('subscription', 'subscription_id')} AS subscription_id,
+       member_id, plan_id, start_date,
+       CASE WHEN len(reasons) = 0 THEN CAST(date_trunc('month', start_date) + to_months(months)
+            + to_days(day(start_date) - 1) AS DATE) END AS end_date,
+       status, reasons
+FROM c"""
+
+REFRESH_SUBSCRIPTION_STATUS_SQL = """
+SELECT subscription_id, member_id, plan_id, start_date, end_date,
+       CASE WHEN end_date >= DATE '2025-11-15' THEN 'activa' ELSE 'vencida' END AS status
+FROM subscription"""
+
+_METHODS = "('transferencia', 'webpay', 'tarjeta', 'efectivo')"
+RECORD_PAYMENTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM payment_intake ORDER BY seq),
+c AS (SELECT seq, subscription_id, amount, lower({_strip_sql('method')}) AS method,
+             nullif({_strip_sql('receipt')}, '') AS receipt
+      FROM r),
+d AS (SELECT c.*, {_codes(
+    "CASE WHEN subscription_id IS NULL OR amount IS NULL OR method IS NULL THEN 'missing_required' END",
+    f"CASE WHEN amount <= 0 OR (method IS NOT NULL AND method NOT IN {_METHODS}) THEN 'bad_value' END",
+    "CASE WHEN subscription_id IS NOT NULL AND subscription_id NOT IN (SELECT subscription_id FROM subscription) "
+    "THEN 'missing_parent' END")} AS reasons FROM c)
+SELECT seq, {_OUTCOME} AS outcome, {_new_id('payment', 'payment_id')} AS payment_id, subscription_id,
+       CASE WHEN len(reasons) = 0 THEN DATE '2025-11-15' END AS paid_on, amount, method,
+       CASE WHEN len(reasons) = 0 THEN 'completado' END AS status, receipt, reasons
+FROM d"""
+
+ROUTE_PAYMENTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM payment_intake ORDER BY seq),
+latest AS (SELECT s.* FROM subscription s
+           WHERE s.end_date = (SELECT max(end_date) FROM subscription s2 WHERE s2.member_id = s.member_id)),
+cur AS (SELECT member_id, max(subscription_id) AS sid FROM latest
+        WHERE status = 'activa' AND end_date >= DATE '2025-11-15' GROUP BY member_id),
+c AS (SELECT r.seq, r.member_id, cur.sid AS subscription_id, coalesce(r.amount, p.price) AS amount,
+             lower({_strip_sql('r.method')}) AS method,
+             r.member_id IS NULL OR r.member_id NOT IN (SELECT member_id FROM gym_member WHERE active) AS no_parent
+      FROM r LEFT JOIN cur ON cur.member_id = r.member_id
+      LEFT JOIN subscription s ON s.subscription_id = cur.sid
+      LEFT JOIN membership_plan p ON p.plan_id = s.plan_id),
+d AS (SELECT c.*, CASE WHEN no_parent THEN ['missing_parent']
+                       WHEN subscription_id IS NULL THEN ['no_subscription']
+                       WHEN NOT coalesce(amount > 0, false) OR NOT coalesce(method IN {_METHODS}, false)
+                         THEN ['bad_value']
+                       ELSE CAST([] AS VARCHAR[]) END AS reasons FROM c)
+SELECT seq, {_OUTCOME} AS outcome, {_new_id('payment', 'payment_id')} AS payment_id, member_id, subscription_id,
+       amount, method, reasons
+FROM d"""
+
+APPLY_DEFAULTS_SQL = """
+SELECT DISTINCT ON (seq) seq, member_id, subscription_id, amount, method, receipt,
+       DATE '2025-11-15' AS paid_on, 'completado' AS status
+FROM payment_intake ORDER BY seq"""
+
+SCHEDULE_CLASSES_SQL = f"""
+WITH r AS (SELECT class_id AS seq, trainer_id, type_id, {_strip_sql('class_name')} AS class_name, minutes, capacity,
+                  starts_at + INTERVAL 7 DAY AS starts_at
+           FROM class_session
+           WHERE starts_at >= TIMESTAMP '2025-11-15 00:00:00' AND starts_at < TIMESTAMP '2025-11-22 00:00:00'),
+c AS (SELECT r.*, {_codes(
+    "CASE WHEN class_name IS NULL OR class_name = '' THEN 'missing_required' END",
+    "CASE WHEN NOT coalesce(minutes > 0, false) OR NOT coalesce(capacity > 0, false) THEN 'bad_value' END",
+    "CASE WHEN trainer_id IS NULL OR type_id IS NULL OR trainer_id NOT IN (SELECT trainer_id FROM trainer) "
+    "OR type_id NOT IN (SELECT type_id FROM class_type) THEN 'missing_parent' END")} AS reasons FROM r)
+SELECT seq, {_OUTCOME} AS outcome, {_new_id('class_session', 'class_id')} AS class_id, starts_at, reasons
+FROM c"""
+
+CASCADE_DELETE_SQL = """
+WITH k AS (SELECT DISTINCT member_id FROM member_form WHERE action = 'delete' AND member_id IS NOT NULL),
+gs AS (SELECT subscription_id FROM subscription WHERE member_id IN (SELECT member_id FROM k))
+SELECT 'gym_member' AS table_name, count(*) FILTER (WHERE member_id IN (SELECT member_id FROM k)) AS removed,
+       count(*) FILTER (WHERE member_id NOT IN (SELECT member_id FROM k)) AS remaining FROM gym_member
+UNION ALL
+SELECT 'subscription', count(*) FILTER (WHERE member_id IN (SELECT member_id FROM k)),
+       count(*) FILTER (WHERE member_id NOT IN (SELECT member_id FROM k)) FROM subscription
+UNION ALL
+SELECT 'payment', count(*) FILTER (WHERE subscription_id IN (SELECT subscription_id FROM gs)),
+       count(*) FILTER (WHERE subscription_id NOT IN (SELECT subscription_id FROM gs)) FROM payment
+UNION ALL
+SELECT 'booking', count(*) FILTER (WHERE member_id IN (SELECT member_id FROM k)),
+       count(*) FILTER (WHERE member_id NOT IN (SELECT member_id FROM k)) FROM booking"""
+
+RESTRICT_DELETE_SQL = """
+SELECT 'plan' AS kind, p.plan_id AS id,
+       CASE WHEN count(s.subscription_id) > 0 THEN 'blocked' ELSE 'deleted' END AS outcome, count(s.subscription_id) AS uses
+FROM membership_plan p LEFT JOIN subscription s ON s.plan_id = p.plan_id GROUP BY p.plan_id
+UNION ALL
+SELECT 'trainer', t.trainer_id, CASE WHEN count(c.class_id) > 0 THEN 'blocked' ELSE 'deleted' END, count(c.class_id)
+FROM trainer t LEFT JOIN class_session c ON c.trainer_id = t.trainer_id GROUP BY t.trainer_id
+UNION ALL
+SELECT 'class_type', ct.type_id, CASE WHEN count(c.class_id) > 0 THEN 'blocked' ELSE 'deleted' END, count(c.class_id)
+FROM class_type ct LEFT JOIN class_session c ON c.type_id = ct.type_id GROUP BY ct.type_id"""
+
+CASCADE_KEY_UPDATE_SQL = """
+SELECT subscription_id, member_id,
+       CASE WHEN plan_id IN (SELECT plan_id FROM membership_plan) THEN plan_id + 1000 ELSE plan_id END AS plan_id,
+       start_date, end_date, status
+FROM subscription"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from turnstile.model import Tables
 from turnstile.operators import (admission, audits, class_limit, classes, cleaning, dashboard, members, payments,
-                                 quality,
+                                 quality, renewals,
                                  subscriptions, writes)
 from turnstile.plans.session import new_run_dir
 from turnstile.sources import storage
@@ -511,3 +511,13 @@ def admit_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_admission.run_admission_stream(spark, t, stream, state, os.path.join(run, "checkpoint"))
     storage.write_tables(spark, {"booking": stream_admission.booking_table(spark, t, state)}, run)
     return stream_admission.admission_results(spark, state)
+
+
+def renew_on_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record desk payments and renew the paid subscriptions; writes both new snapshots."""
+    result, after = renewals.renew_on_payment(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
+    run = new_run_dir(spark, "renew_on_payment")
+    renewals_path = os.path.join(run, "renewals.parquet")
+    result.accepted.write.parquet(renewals_path)
+    storage.write_tables(spark, {"payment": after.payment, "subscription": after.subscription}, run)
+    return spark.read.parquet(renewals_path)

@@ -161,3 +161,29 @@ def rebase_changes(t: Tables, old_anchor: dt.date = dt.date(2025, 11, 15),
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB): what the storage jobs report for the tables they are given.
+def _per_table_sql(template: str, names) -> str:
+    return "\nUNION ALL ".join(template.format(name=n) for n in names)
+
+
+SNAPSHOT_EXPORT_SQL = _per_table_sql("SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}", SCHEMAS)
+LOAD_TABLES_SQL = _per_table_sql(
+    "SELECT '{name}' AS table_name, count(*) AS row_count, true AS columns_ok FROM {name}", SCHEMAS)
+PUBLISH_DATASET_SQL = _per_table_sql(
+    "SELECT '{name}' AS table_name, true AS written, count(*) AS row_count FROM {name}", SCHEMAS)
+LOAD_IF_EMPTY_SQL = _per_table_sql(
+    "SELECT '{name}' AS table_name, count(*) AS rows_loaded, count(*) AS rows_after FROM {name}", LOAD_ORDER)
+LOAD_INTAKE_BATCHES_SQL = _per_table_sql(
+    "SELECT '{name}' AS batch_name, (SELECT count(*) FROM {name}) AS rows_read, "
+    "(SELECT count(*) FROM (SELECT DISTINCT * FROM {name} WHERE seq IS NOT NULL)) AS rows_kept, "
+    "(SELECT count(*) FROM (SELECT seq FROM (SELECT DISTINCT * FROM {name} WHERE seq IS NOT NULL) "
+    "GROUP BY seq HAVING count(*) > 1)) AS seq_conflicts, "
+    "(SELECT count(*) FROM {name} WHERE seq IS NULL) AS null_seq",
+    ("member_form", "subscription_request", "payment_intake", "booking_request"))
+REBASE_DATES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {PRIMARY_KEYS[name]} AS row_id, '{c}' AS column_name, "
+    f"CAST({c} AS TIMESTAMP) AS old_value, CAST({c} AS TIMESTAMP) + INTERVAL 47 DAY AS new_value "
+    f"FROM {name} WHERE {c} IS NOT NULL"
+    for name, cols in TEMPORAL_COLUMNS.items() for c in cols)

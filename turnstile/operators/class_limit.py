@@ -10,9 +10,12 @@ still-open candidate, with `acc` = earlier accepted and `open` = earlier still o
 * rejected when acc alone already fills the class or the month;
 * otherwise it stays open.
 
-The earliest open candidate always resolves, so every round makes progress; in practice
-almost everything resolves in the first few. Each round is checkpointed to cut lineage.
-Rejected requests take no seat and no monthly slot.
+The earliest open candidate always resolves, so every round makes progress. Before the
+first round, candidates whose class and member-month both have room for every candidate
+they hold are accepted outright, so only contested groups take part in the rounds. Each
+round's state is written as a table on the shared folder and read back, which keeps
+every round's plan as small as the first. Rejected requests take no seat and no
+monthly slot.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from turnstile.operators.classes import confirmed_counts
 from turnstile.operators.ids import running_sums
 from turnstile.operators.quality import valid_subscription_counts
 from turnstile.operators.subscriptions import current_subscription_any_plan, plans
+from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq
 
 OPEN, ACCEPTED, REJECTED = 0, 1, 2
@@ -59,36 +63,59 @@ def _static(t: Tables, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     return out.withColumn("candidate", F.col("eligible") & F.col("known") & F.col("fresh"))
 
 
-def _round(cands: DataFrame) -> DataFrame:
-    counted = running_sums(
-        running_sums(cands, ["class_id"], "seq",
-                     {"acc_c": F.col("state") == ACCEPTED, "open_c": F.col("state") == OPEN}),
-        ["member_id", "month"], "seq",
-        {"acc_m": F.col("state") == ACCEPTED, "open_m": F.col("state") == OPEN})
+def _round(resolved: DataFrame, open_: DataFrame) -> DataFrame:
+    """New state for the open rows. Counts are taken only inside classes and member-months
+    that still hold an open row, so late rounds touch a small part of the batch."""
+    rows = resolved.unionByName(open_)
+    in_open_class = rows.join(open_.select("class_id").distinct(), "class_id", "left_semi")
+    in_open_month = rows.join(open_.select("member_id", "month").distinct(), ["member_id", "month"], "left_semi")
+    by_class = (running_sums(in_open_class, ["class_id"], "seq",
+                             {"acc_c": F.col("state") == ACCEPTED, "open_c": F.col("state") == OPEN})
+                .where(F.col("state") == OPEN).select("seq", "acc_c", "open_c"))
+    by_month = (running_sums(in_open_month, ["member_id", "month"], "seq",
+                             {"acc_m": F.col("state") == ACCEPTED, "open_m": F.col("state") == OPEN})
+                .where(F.col("state") == OPEN).select("seq", "acc_m", "open_m"))
+    counted = open_.join(by_class, "seq").join(by_month, "seq")
     no_limit = F.col("slots").isNull()
     sure_yes = ((F.col("acc_c") + F.col("open_c") < F.col("seats"))
                 & (no_limit | (F.col("acc_m") + F.col("open_m") < F.col("slots"))))
     sure_no = (F.col("acc_c") >= F.col("seats")) | (~no_limit & (F.col("acc_m") >= F.col("slots")))
-    state = (F.when(F.col("state") != OPEN, F.col("state"))
-             .when(sure_no, F.lit(REJECTED)).when(sure_yes, F.lit(ACCEPTED)).otherwise(F.lit(OPEN)))
+    state = F.when(sure_no, F.lit(REJECTED)).when(sure_yes, F.lit(ACCEPTED)).otherwise(F.lit(OPEN))
     return counted.withColumn("state", state).drop("acc_c", "open_c", "acc_m", "open_m")
 
 
+def _initial_state(static: DataFrame) -> DataFrame:
+    """Candidates with OPEN state, except those whose class and member-month are
+    uncontested (room for all their candidates), which are ACCEPTED at once."""
+    cands = static.where(F.col("candidate")).select("seq", "member_id", "class_id", "month", "seats", "slots")
+    per_class = cands.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_class"))
+    per_month = cands.groupBy("member_id", "month").agg(F.count(F.lit(1)).alias("n_month"))
+    roomy = ((F.col("n_class") <= F.col("seats"))
+             & (F.col("slots").isNull() | (F.col("n_month") <= F.col("slots"))))
+    return (cands.join(per_class, "class_id").join(per_month, ["member_id", "month"])
+            .withColumn("state", F.when(roomy, F.lit(ACCEPTED)).otherwise(F.lit(OPEN)))
+            .drop("n_class", "n_month"))
+
+
 def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
                                     max_rounds: int | None = None) -> DataFrame:
     """Outcome per distinct seq: no_subscription, missing_parent, class_full, duplicate,
     class_limit or accepted, with booking ids for the accepted."""
-    static = _static(t, requests, as_of).checkpoint()
-    cands = static.where(F.col("candidate")).select(
-        "seq", "member_id", "class_id", "month", "seats", "slots", F.lit(OPEN).alias("state"))
+    scratch = Scratch(requests.sparkSession, "class_limit_admission")
+    static = scratch.keep(_static(t, requests, as_of), "static")
+    start = scratch.keep(_initial_state(static), "round-0")
+    resolved_path = "resolved"
+    resolved = scratch.keep(start.where(F.col("state") != OPEN), resolved_path)
+    open_ = scratch.keep(start.where(F.col("state") == OPEN), "open-0")
     rounds = 0
-    while True:
-        cands = _round(cands).checkpoint()
-        rounds += 1
-        if cands.where(F.col("state") == OPEN).isEmpty():
-            break
+    while not open_.isEmpty():
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"booking admission still open after {rounds} rounds")
+        rounds += 1
+        step = scratch.keep(_round(resolved, open_), f"step-{rounds}")
+        resolved = scratch.append(step.where(F.col("state") != OPEN), resolved_path)
+        open_ = scratch.keep(step.where(F.col("state") == OPEN), f"open-{rounds}")
+    cands = resolved
     final = static.join(cands.select("seq", "state"), "seq", "left")
     counted = running_sums(
         running_sums(final, ["class_id"], "seq", {"acc_c": F.col("state") == ACCEPTED}),
@@ -99,7 +126,8 @@ def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.da
                .when(~F.col("fresh"), "duplicate")
                .when(F.col("slots").isNotNull() & (F.col("acc_m") >= F.col("slots")), "class_limit")
                .otherwise("accepted"))
-    decided = counted.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome")
-    return with_booking_ids(t, decided)
+    decided = scratch.keep(counted.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome"),
+                           "decided")
+    return scratch.keep(with_booking_ids(t, decided), "outcomes")
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
+from turnstile.sources.scratch import shared_dir
+
 # Settings that matter at any scale: adaptive execution re-plans joins and shuffle
 # sizes from runtime statistics, and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -31,26 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for snapshots, checkpoints and stream state.
-
-    It is the cluster's `spark.checkpoint.dir`. Only a local session without one gets a
-    fresh folder of its own, so tests and single-machine runs work unchanged.
-    """
-    sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        return configured.removeprefix("file:")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="turnstile-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().removeprefix("file:")
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder under the shared folder for one run of a job."""
-    import uuid
-
     path = os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
     return path

@@ -470,24 +470,13 @@ def _stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _closed_plus_open(spark: SparkSession, closed_path: str, schema: str, time_col: str,
-                      open_rows: DataFrame, batch_fn, key_expr) -> DataFrame:
-    """Windows the stream has closed, plus the ones still open when the input ended."""
-    closed = spark.read.schema(schema).parquet(closed_path)
-    last = closed.agg(F.max(time_col)).first()[0]
-    pending = open_rows if last is None else open_rows.where(key_expr > F.lit(last))
-    return closed.unionByName(batch_fn(pending))
-
-
 def daily_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and members per day of request time, kept by a streaming query."""
     run = new_run_dir(spark, "daily_activity_stream")
     out = os.path.join(run, "daily_requests")
     stream = requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"))
     requests_stream.run_to_table(requests_stream.daily_requests(stream), out, os.path.join(run, "checkpoint"))
-    rows = read_table(spark, data_dir, "booking_request")
-    return _closed_plus_open(spark, out, "day date, requests bigint, members bigint", "day", rows,
-                             requests_stream.daily_requests_batch, F.to_date("requested_at"))
+    return requests_stream.daily_result(spark, out, read_table(spark, data_dir, "booking_request"))
 
 
 def class_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,10 +485,7 @@ def class_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(run, "class_demand")
     stream = requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"))
     requests_stream.run_to_table(requests_stream.hourly_class_demand(stream), out, os.path.join(run, "checkpoint"))
-    rows = read_table(spark, data_dir, "booking_request")
-    return _closed_plus_open(spark, out, "class_id bigint, window_start timestamp_ntz, requests bigint, members bigint",
-                             "window_start", rows, requests_stream.hourly_class_demand_batch,
-                             F.date_trunc("hour", "requested_at").cast("timestamp_ntz"))
+    return requests_stream.hourly_result(spark, out, read_table(spark, data_dir, "booking_request"))
 
 
 def admit_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,30 @@ def hourly_class_demand_batch(requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("member_id").alias("members")))
 
 
+def _closed_plus_open(spark: SparkSession, closed_path: str, schema: str, time_col: str,
+                      requests: DataFrame, batch_fn, window_of) -> DataFrame:
+    closed = spark.read.schema(schema).parquet(closed_path)
+    last = closed.agg(F.max(time_col)).first()[0]
+    pending = requests if last is None else requests.where(window_of > F.lit(last))
+    return closed.unionByName(batch_fn(pending))
+
+
+def daily_result(spark: SparkSession, closed_path: str, requests: DataFrame) -> DataFrame:
+    """Whole-input result once the input has ended: the days the stream closed, plus the
+    days still inside the lateness allowance of the newest row, counted from `requests`
+    (the same rows the stream read). A closed day is never recounted."""
+    return _closed_plus_open(spark, closed_path, "day date, requests bigint, members bigint", "day", requests,
+                             daily_requests_batch, F.to_date("requested_at"))
+
+
+def hourly_result(spark: SparkSession, closed_path: str, requests: DataFrame) -> DataFrame:
+    """Whole-input result of the hourly class demand, as `daily_result` does for days."""
+    return _closed_plus_open(spark, closed_path,
+                             "class_id bigint, window_start timestamp_ntz, requests bigint, members bigint",
+                             "window_start", requests, hourly_class_demand_batch,
+                             F.date_trunc("hour", "requested_at").cast("timestamp_ntz"))
+
+
 DAILY_ACTIVITY_STREAM_SQL = """
 SELECT CAST(requested_at AS DATE) AS day, count(DISTINCT seq) AS requests, count(DISTINCT member_id) AS members
 FROM booking_request GROUP BY 1"""

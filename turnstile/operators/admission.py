@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import as_of_ts
@@ -99,6 +99,17 @@ def reject_reasons(outcomes: DataFrame) -> DataFrame:
             .orderBy(F.desc("requests"), "reason"))
 
 
+def channel_outcomes(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Admission outcomes per request channel, with each outcome's share of the channel."""
+    channels = distinct_seq(requests).select("seq", "channel")
+    per = (outcomes.join(channels, "seq").groupBy("channel", "outcome")
+           .agg(F.count(F.lit(1)).alias("requests")))
+    # One row per (channel, outcome): a handful of rows reach this window.
+    total = F.sum("requests").over(Window.partitionBy("channel"))
+    return (per.withColumn("share", F.lit(100.0) * F.col("requests") / total)
+            .orderBy("channel", F.desc("requests"), "outcome"))
+
+
 def assign_ids(batch: DataFrame, existing: DataFrame, id_col: str) -> DataFrame:
     """New dense ids above every id used before, increasing in seq order."""
     return dense_ids(distinct_seq(batch).select("seq"), "seq", high_water_mark(existing, id_col))
@@ -136,3 +147,8 @@ FROM ({ADMIT_BOOKINGS_SQL}) GROUP BY outcome"""
 ASSIGN_IDS_SQL = """
 SELECT seq, (SELECT coalesce(max(booking_id), 0) FROM booking) + row_number() OVER (ORDER BY seq) AS new_id
 FROM (SELECT DISTINCT seq FROM booking_request)"""
+CHANNEL_OUTCOMES_SQL = f"""
+WITH o AS ({ADMIT_BOOKINGS_SQL}),
+c AS (SELECT DISTINCT ON (seq) seq, channel FROM booking_request ORDER BY seq),
+g AS (SELECT c.channel, o.outcome, count(*) AS requests FROM o JOIN c USING (seq) GROUP BY 1, 2)
+SELECT channel, outcome, requests, 100.0 * requests / sum(requests) OVER (PARTITION BY channel) AS share FROM g"""

@@ -326,3 +326,33 @@ SELECT count(*) AS classes, count(*) FILTER (WHERE free_seats <= 0) AS "full",
        coalesce(100.0 * sum(capacity - free_seats) / sum(capacity), 0.0) AS occupancy,
        count(DISTINCT type_name) AS types, count(DISTINCT trainer_name) AS trainers
 FROM n"""
+
+
+def trainer_workload(t: Tables) -> DataFrame:
+    """Per trainer and calendar month of class start: classes, minutes taught, seats offered,
+    confirmed bookings and the share of seats filled. Classes are counted per class first,
+    so a busy trainer's bookings are pre-aggregated before the trainer grouping."""
+    trainers = t.trainer.select("trainer_id", full_name().alias("trainer_name"))
+    per_class = (t.class_session.select("class_id", "trainer_id", "minutes", "capacity",
+                                        F.trunc(F.to_date("starts_at"), "MM").alias("month"))
+                 .join(confirmed_counts(t.booking), "class_id", "left"))
+    return (per_class.join(trainers, "trainer_id")
+            .groupBy("trainer_id", "trainer_name", "month")
+            .agg(F.count(F.lit(1)).alias("classes"), F.sum("minutes").cast("long").alias("minutes"),
+                 F.sum("capacity").cast("long").alias("seats"),
+                 F.coalesce(F.sum("confirmed"), F.lit(0)).cast("long").alias("confirmed"))
+            .withColumn("fill_rate", F.try_divide(F.col("confirmed").cast("double"), F.col("seats")))
+            .orderBy("trainer_id", "month"))
+
+
+TRAINER_WORKLOAD_SQL = """
+SELECT tr.trainer_id, tr.first_name || ' ' || tr.last_name AS trainer_name,
+       date_trunc('month', c.starts_at)::DATE AS month, count(*) AS classes, sum(c.minutes)::BIGINT AS minutes,
+       sum(c.capacity)::BIGINT AS seats,
+       sum((SELECT count(*) FROM booking b WHERE b.class_id = c.class_id AND b.status = 'confirmada'))::BIGINT
+         AS confirmed,
+       CASE WHEN sum(c.capacity) = 0 THEN NULL ELSE
+         sum((SELECT count(*) FROM booking b WHERE b.class_id = c.class_id AND b.status = 'confirmada'))::DOUBLE
+         / sum(c.capacity) END AS fill_rate
+FROM class_session c JOIN trainer tr ON tr.trainer_id = c.trainer_id
+GROUP BY tr.trainer_id, tr.first_name, tr.last_name, 3"""

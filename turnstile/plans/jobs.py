@@ -507,3 +507,13 @@ def renew_on_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     result.accepted.write.parquet(renewals_path)
     storage.write_tables(spark, {"payment": after.payment, "subscription": after.subscription}, run)
     return spark.read.parquet(renewals_path)
+
+
+# Operations views
+def trainer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classes.trainer_workload(_t(spark, data_dir))
+
+
+def channel_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    reqs = read_table(spark, data_dir, "booking_request")
+    return admission.channel_outcomes(admission.admit_bookings(_t(spark, data_dir), reqs), reqs)

@@ -60,11 +60,11 @@ def test_admission_matches_row_by_row(spark, seed):
     assert all(r.booking_id is None for r in got if r.outcome != "accepted")
 
 
-@pytest.mark.parametrize("seed", [4, 5, 6])
-def test_class_limit_admission_matches_row_by_row(spark, seed):
+@pytest.mark.parametrize("seed,local_limit", [(4, 0), (5, 0), (6, 0), (4, 10), (5, 1000)])
+def test_class_limit_admission_matches_row_by_row(spark, seed, local_limit):
     t, reqs, model = random_world(spark, seed)
     expected = admit_row_by_row(**model, with_limit=True)
-    got = class_limit.admit_bookings_with_class_limit(t, reqs, AS_OF).collect()
+    got = class_limit.admit_bookings_with_class_limit(t, reqs, AS_OF, local_limit=local_limit).collect()
     assert {r.seq: r.outcome for r in got} == expected
     assert "class_limit" in set(expected.values()) or seed != 4
 

@@ -10,7 +10,11 @@ still-open candidate, with `acc` = earlier accepted and `open` = earlier still o
 * rejected when acc alone already fills the class or the month;
 * otherwise it stays open.
 
-The earliest open candidate always resolves, so every round makes progress. Before the
+The earliest open candidate always resolves, so every round makes progress. Once the
+open requests number at most `local_limit` (a count checked before each round), they
+are settled in one task by a sequential sweep in seq order, which needs only the
+accepted counts the rounds have already fixed; above that bound rounds continue, so no
+unbounded set ever lands in one task. Before the
 first round, candidates whose class and member-month both have room for every candidate
 they hold are accepted outright, so only contested groups take part in the rounds. Each
 round's state is written as a table on the shared folder and read back, which keeps
@@ -32,10 +36,10 @@ from turnstile.operators.classes import confirmed_counts
 from turnstile.operators.ids import running_sums
 from turnstile.operators.quality import valid_subscription_counts
 from turnstile.operators.subscriptions import current_subscription_any_plan, plans
+from turnstile.operators.sweep import ACCEPTED, OPEN, REJECTED, settle_in_order
 from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq
 
-OPEN, ACCEPTED, REJECTED = 0, 1, 2
 
 
 def _static(t: Tables, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -84,6 +88,24 @@ def _round(resolved: DataFrame, open_: DataFrame) -> DataFrame:
     return counted.withColumn("state", state).drop("acc_c", "open_c", "acc_m", "open_m")
 
 
+def _sweep_input(resolved: DataFrame, open_: DataFrame) -> DataFrame:
+    """Open rows with base_c / base_m: settled acceptances earlier in their class / month."""
+    rows = resolved.unionByName(open_)
+    in_class = rows.join(open_.select("class_id").distinct(), "class_id", "left_semi")
+    in_month = rows.join(open_.select("member_id", "month").distinct(), ["member_id", "month"], "left_semi")
+    by_class = (running_sums(in_class, ["class_id"], "seq", {"base_c": F.col("state") == ACCEPTED})
+                .where(F.col("state") == OPEN).select("seq", "base_c"))
+    by_month = (running_sums(in_month, ["member_id", "month"], "seq", {"base_m": F.col("state") == ACCEPTED})
+                .where(F.col("state") == OPEN).select("seq", "base_m"))
+    return open_.join(by_class, "seq").join(by_month, "seq")
+
+
+def _settle_locally(open_: DataFrame, resolved: DataFrame) -> DataFrame:
+    sweep_in = _sweep_input(resolved, open_).withColumn("_all", F.lit(0))
+    decided = sweep_in.groupBy("_all").applyInPandas(settle_in_order, "seq long, state int")
+    return open_.drop("state").join(decided, "seq")
+
+
 def _initial_state(static: DataFrame) -> DataFrame:
     """Candidates with OPEN state, except those whose class and member-month are
     uncontested (room for all their candidates), which are ACCEPTED at once."""
@@ -97,8 +119,11 @@ def _initial_state(static: DataFrame) -> DataFrame:
             .drop("n_class", "n_month"))
 
 
+LOCAL_LIMIT = 500_000
+
+
 def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
-                                    max_rounds: int | None = None) -> DataFrame:
+                                    max_rounds: int | None = None, local_limit: int = LOCAL_LIMIT) -> DataFrame:
     """Outcome per distinct seq: no_subscription, missing_parent, class_full, duplicate,
     class_limit or accepted, with booking ids for the accepted."""
     scratch = Scratch(requests.sparkSession, "class_limit_admission")
@@ -108,7 +133,10 @@ def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.da
     resolved = scratch.keep(start.where(F.col("state") != OPEN), resolved_path)
     open_ = scratch.keep(start.where(F.col("state") == OPEN), "open-0")
     rounds = 0
-    while not open_.isEmpty():
+    while (n_open := open_.count()) > 0:
+        if n_open <= local_limit:
+            resolved = scratch.append(_settle_locally(open_, resolved), resolved_path)
+            break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"booking admission still open after {rounds} rounds")
         rounds += 1

@@ -1,0 +1,34 @@
+"""Sequential settlement of a size-checked set of open booking requests, in one task.
+
+This module has no imports from the package, and is pickled by value, so Python workers
+need only pandas to run it.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+OPEN, ACCEPTED, REJECTED = 0, 1, 2
+
+
+def settle_in_order(rows):
+    """Settle every open request in seq order; `rows` is one pandas frame of them all."""
+    import pandas as pd
+
+    rows = rows.sort_values("seq")
+    in_class: dict = {}
+    in_month: dict = {}
+    states = []
+    for seq, member, cls, month, seats, slots, base_c, base_m in rows[
+            ["seq", "member_id", "class_id", "month", "seats", "slots", "base_c", "base_m"]].itertuples(index=False):
+        taken = base_c + in_class.get(cls, 0)
+        used = base_m + in_month.get((member, month), 0)
+        ok = taken < seats and (pd.isna(slots) or used < slots)
+        if ok:
+            in_class[cls] = in_class.get(cls, 0) + 1
+            in_month[(member, month)] = in_month.get((member, month), 0) + 1
+        states.append(ACCEPTED if ok else REJECTED)
+    return pd.DataFrame({"seq": rows["seq"].to_numpy(), "state": states})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -173,3 +173,15 @@ def test_strip_handles_unicode_spaces(spark):
     assert [r.v for r in df.select(strip_ws("s").alias("v")).collect()] == ["Ana  María", None, ""]
     twice = df.select(strip_ws(strip_ws("s")).alias("v"))
     assert [r.v for r in twice.collect()] == ["Ana  María", None, ""]
+
+
+def test_newest_payments_skip_orphans_exactly(spark):
+    # The five newest payments name a subscription that does not exist, so the first
+    # look at the newest rows finds too few history rows and has to widen.
+    t = tables(spark, gym_member=[member(1)], membership_plan=[plan(1, 10000, 1)],
+               subscription=[sub(1, 1, 1, D(2025, 1, 1), D(2026, 1, 1))],
+               payment=[pay(i, 1, D(2025, 1, 1) + dt.timedelta(days=i), 100, "webpay") for i in range(1, 11)]
+               + [pay(100 + i, 999, D(2025, 6, 1), 100, "webpay") for i in range(5)])
+    got = [r.payment_id for r in payments.recent_payments(t, 3).collect()]
+    assert got == [10, 9, 8]
+    assert payments.recent_payments(t, 50).count() == 10

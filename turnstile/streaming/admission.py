@@ -45,10 +45,15 @@ class StreamAdmission:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("seq", "member_id", "class_id").dropDuplicates(["seq"])
+        first_seq = rows.agg(F.min("seq")).first()[0]
+        if first_seq is None:
+            return
         prior = self._earlier(OUTCOMES, batch_id)
         accepted = self._earlier(ACCEPTED, batch_id)
         if prior is not None:
-            rows = rows.join(prior.select("seq"), "seq", "left_anti")
+            # Only outcomes at or after the batch's first seq can match its rows; on seq-ordered
+            # storage this prunes all older files.
+            rows = rows.join(prior.where(F.col("seq") >= first_seq).select("seq"), "seq", "left_anti")
         bookings = self.t.booking
         base = self.stored_high
         if accepted is not None:

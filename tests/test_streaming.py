@@ -88,3 +88,18 @@ def test_replaying_a_batch_changes_nothing(spark):
     assert first == again
     assert stream_admission.booking_table(spark, t, state).count() == t.booking.count() + sum(
         1 for r in first if r.outcome == "accepted")
+
+
+def test_windows_ignore_the_session_time_zone(spark):
+    root = tempfile.mkdtemp(prefix="turnstile-tz-")
+    source, out, ck = (os.path.join(root, x) for x in ("source", "out", "ck"))
+    rows = [request(s, s, 1, TS(2025, 11, 15, 23, 30) + dt.timedelta(hours=6 * s)) for s in range(1, 20)]
+    _write_file(source, 0, rows)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        req_stream.run_to_table(req_stream.hourly_class_demand(req_stream.request_stream(spark, source)), out, ck)
+        got = req_stream.hourly_result(spark, out, frame(spark, "booking_request", rows)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(r.window_start for r in got) == sorted(r["requested_at"].replace(minute=0) for r in rows)

@@ -53,3 +53,35 @@ def parse_ymd(c: Column | str) -> Column:
     """
     s = F.col(c) if isinstance(c, str) else c
     return F.when(s.rlike(_YMD), F.try_to_date(s, "yyyy-M-d"))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def wall_clock_instant(c: Column | str) -> Column:
+    """A zone-free time as the instant with that wall clock in UTC, whatever the session
+    time zone. Watermarks and event-time windows need instants."""
+    t = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                            F.date_part(F.lit("SECOND"), t), F.lit("UTC"))
+
+
+def instant_day(c: Column | str) -> Column:
+    """The UTC calendar day of an instant, independent of the session time zone."""
+    t = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def instant_hour_ntz(c: Column | str) -> Column:
+    """The UTC wall clock of an instant truncated to the hour, as a zone-free time."""
+    t = F.col(c) if isinstance(c, str) else c
+    day = instant_day(t)
+    hour = (F.floor(F.unix_micros(t) / F.lit(_MICROS_PER_HOUR)) % 24).cast("int")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, F.lit(0), F.lit(0))
+
+
+def hour_start(c: Column | str) -> Column:
+    """A zone-free time truncated to the hour, staying zone-free."""
+    t = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions.dates import hour_start
 from turnstile.model import CANCELLED, CONFIRMED, Tables
 from turnstile.operators.subscriptions import plans
 
@@ -47,11 +48,11 @@ def trainer_clash_audit(t: Tables) -> DataFrame:
     cls = (t.class_session.where(F.col("minutes") > 0)
            .select("trainer_id", "class_id", "starts_at",
                    F.timestamp_add("MINUTE", F.col("minutes"), F.col("starts_at")).alias("ends_at")))
-    last_hour = F.date_trunc("hour", F.timestamp_add("MICROSECOND", F.lit(-1), F.col("ends_at")))
-    hours = F.sequence(F.date_trunc("hour", "starts_at"), last_hour, F.expr("INTERVAL 1 HOUR"))
+    last_hour = hour_start(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("ends_at")))
+    hours = F.sequence(hour_start("starts_at"), last_hour, F.expr("INTERVAL 1 HOUR"))
     a = cls.select("trainer_id", F.explode(hours).alias("bucket"),
                    *[F.col(c).alias("a_" + c) for c in ("class_id", "starts_at", "ends_at")])
-    b = cls.select("trainer_id", F.date_trunc("hour", "starts_at").alias("bucket"),
+    b = cls.select("trainer_id", hour_start("starts_at").alias("bucket"),
                    *[F.col(c).alias("b_" + c) for c in ("class_id", "starts_at", "ends_at")])
     pairs = a.join(b, ["trainer_id", "bucket"]).where(
         _earlier(F.col("a_starts_at"), F.col("a_class_id"), F.col("b_starts_at"), F.col("b_class_id"))

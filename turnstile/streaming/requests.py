@@ -14,27 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions.dates import hour_start, instant_day, instant_hour_ntz, wall_clock_instant
 from turnstile.model import INTAKE_SCHEMAS
 
 LATENESS = "48 hours"
 
 
-def _require_utc(spark: SparkSession) -> None:
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "Z", "+00:00"):
-        raise ValueError("streaming windows are computed on zone-free times; set spark.sql.session.timeZone=UTC")
-
-
 def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read booking requests as a stream from a folder (or glob) of Parquet files.
 
-    Adds `event_time`, the zone-free request time as a TIMESTAMP, which watermarks need.
+    Adds `event_time`, the zone-free request time as an instant (its wall clock in UTC),
+    which watermarks need; windows are turned back into zone-free days and hours, so the
+    session time zone plays no part.
     """
-    _require_utc(spark)
     reader = spark.readStream.schema(INTAKE_SCHEMAS["booking_request"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).withColumn("event_time", F.col("requested_at").cast("timestamp"))
+    return reader.parquet(path).withColumn("event_time", wall_clock_instant("requested_at"))
 
 
 def _distinct_requests(stream: DataFrame) -> DataFrame:
@@ -48,7 +44,7 @@ def daily_requests(stream: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("n")))
     per_day = (per_member.groupBy(F.window(F.window_time("w"), "1 day").alias("d"))
                .agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("members")))
-    return per_day.select(F.to_date(F.col("d.start")).alias("day"), "requests", "members")
+    return per_day.select(instant_day(F.col("d.start")).alias("day"), "requests", "members")
 
 
 def hourly_class_demand(stream: DataFrame) -> DataFrame:
@@ -58,7 +54,7 @@ def hourly_class_demand(stream: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("n")))
     per_hour = (per_member.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"), "class_id")
                 .agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("members")))
-    return per_hour.select("class_id", F.col("h.start").cast("timestamp_ntz").alias("window_start"),
+    return per_hour.select("class_id", instant_hour_ntz(F.col("h.start")).alias("window_start"),
                            "requests", "members")
 
 
@@ -83,7 +79,7 @@ def daily_requests_batch(requests: DataFrame) -> DataFrame:
 
 def hourly_class_demand_batch(requests: DataFrame) -> DataFrame:
     rows = requests.dropDuplicates(["seq"])
-    return (rows.groupBy("class_id", F.date_trunc("hour", "requested_at").cast("timestamp_ntz").alias("window_start"))
+    return (rows.groupBy("class_id", hour_start("requested_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("member_id").alias("members")))
 
 
@@ -91,7 +87,11 @@ def _closed_plus_open(spark: SparkSession, closed_path: str, schema: str, time_c
                       requests: DataFrame, batch_fn, window_of) -> DataFrame:
     closed = spark.read.schema(schema).parquet(closed_path)
     last = closed.agg(F.max(time_col)).first()[0]
-    pending = requests if last is None else requests.where(window_of > F.lit(last))
+    if last is None:
+        return closed.unionByName(batch_fn(requests))
+    # A zone-free bound must stay zone-free: a bare datetime literal would take the session zone.
+    bound = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz") if hasattr(last, "hour") else F.lit(last)
+    pending = requests.where(window_of > bound)
     return closed.unionByName(batch_fn(pending))
 
 
@@ -108,7 +108,7 @@ def hourly_result(spark: SparkSession, closed_path: str, requests: DataFrame) ->
     return _closed_plus_open(spark, closed_path,
                              "class_id bigint, window_start timestamp_ntz, requests bigint, members bigint",
                              "window_start", requests, hourly_class_demand_batch,
-                             F.date_trunc("hour", "requested_at").cast("timestamp_ntz"))
+                             hour_start("requested_at"))
 
 
 DAILY_ACTIVITY_STREAM_SQL = """

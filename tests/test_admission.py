@@ -1,6 +1,5 @@
 """Bulk booking admission against a row-by-row model, on random batches with odd rows."""
 
-import datetime as dt
 import random
 
 import pytest

@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tests.builders import D, TS, booking, ctype, frame, klass, member, pay, plan, request, sub, tables, trainer
 from turnstile.functions.dates import add_months_rollover

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.dates import as_of_ts, day_start
 from turnstile.functions.similarity import fuzzy_match
-from turnstile.functions.text import full_name, nocase, strip_ws
+from turnstile.functions.text import full_name, nocase
 from turnstile.model import AS_OF, CONFIRMED, Tables
 
 SCHEDULE_COLUMNS = ["class_id", "class_name", "type_name", "trainer_name", "starts_at",

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import month_bounds, month_start, today
+from turnstile.functions.dates import month_bounds, month_start
 from turnstile.functions.money import money_label
 from turnstile.functions.text import full_name
 from turnstile.model import AS_OF, COMPLETED, DECLINED, PENDING, SUM_MONEY, Tables
-from turnstile.operators.subscriptions import current_subscription_any_plan, latest_subscription, plans
+from turnstile.operators.subscriptions import current_subscription_any_plan, plans
 
 HISTORY_COLUMNS = ["payment_id", "national_id", "member_name", "plan_name", "paid_on", "amount",
                    "method", "status"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.dates import today
 from turnstile.model import (AS_OF, BOOKING_STATUSES, FOREIGN_KEYS, PAYMENT_METHODS, PAYMENT_STATUSES,
-                             PRIMARY_KEYS, REQUIRED, SCHEMAS, SUBSCRIPTION_STATUSES, UNIQUE_KEYS, Tables)
+                             PRIMARY_KEYS, REQUIRED, SUBSCRIPTION_STATUSES, UNIQUE_KEYS, Tables)
 from turnstile.operators.classes import confirmed_counts
 from turnstile.operators.subscriptions import is_valid
 

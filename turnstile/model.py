@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,35 +118,50 @@ UNIQUE_KEYS: tuple[tuple[str, tuple[str, ...]], ...] = (
 )
 
 
-@dataclass
 class Tables:
-    """The eight stored tables of one snapshot, as DataFrames."""
+    """The eight stored tables of one snapshot, as DataFrames.
+
+    Built from DataFrames, or from a folder with `Tables.read`, which opens a table only
+    when a job first asks for it, so a report touching two tables lists two folders.
+    """
 
-    gym_member: DataFrame
-    membership_plan: DataFrame
-    subscription: DataFrame
-    payment: DataFrame
-    class_type: DataFrame
-    trainer: DataFrame
-    class_session: DataFrame
-    booking: DataFrame
+    def __init__(self, **frames: DataFrame):
+        unknown = set(frames) - set(SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._frames: dict[str, DataFrame] = dict(frames)
+        self._loader: Callable[[str], DataFrame] | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Tables:
         from turnstile.sources.tables import read_table
 
-        return cls(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+        tables = cls()
+        tables._loader = lambda name: read_table(spark, folder, name)
+        return tables
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            if self._loader is None or name not in SCHEMAS:
+                raise KeyError(name)
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
 
     def replace(self, **changes: DataFrame) -> Tables:
-        values = {name: getattr(self, name) for name in SCHEMAS}
-        values.update(changes)
-        return Tables(**values)
+        new = Tables(**{**self._frames, **changes})
+        new._loader = self._loader
+        return new
+
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(name, self.get(name)) for name in SCHEMAS]
+
+
+def _table_property(name: str) -> property:
+    return property(lambda self: self.get(name), doc=f"The {name} table.")
+
 
-    def items(self):
-        return [(name, getattr(self, name)) for name in SCHEMAS]
+for _name in SCHEMAS:
+    setattr(Tables, _name, _table_property(_name))
 
 
 @dataclass

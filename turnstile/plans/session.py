@@ -11,14 +11,12 @@ from turnstile.sources.scratch import shared_dir
 
 # Settings that matter at any scale: adaptive execution re-plans joins and shuffle
 # sizes from runtime statistics (a join side under the broadcast threshold is broadcast
-# only after its size is measured) and splits skewed join partitions; input splits and
-# post-shuffle partitions aim at sizes that fit an executor's memory.
+# only after its size is measured), coalesces small shuffle partitions, and splits
+# skewed join partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",

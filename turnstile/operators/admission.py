@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.dates import as_of_ts
 from turnstile.model import AS_OF, CONFIRMED, Tables
 from turnstile.operators.classes import confirmed_counts
-from turnstile.operators.ids import dense_ids, high_water_mark, running_count
+from turnstile.operators.ids import DEFAULT_WIDTH, bucket_width, dense_ids, high_water_mark, running_count
 from turnstile.operators.quality import valid_subscription_counts
 from turnstile.sources.tables import distinct_seq
 
@@ -36,7 +36,8 @@ def _flag(df: DataFrame, key: list[str], name: str) -> DataFrame:
     return df.select(*key).distinct().withColumn(name, F.lit(True))
 
 
-def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
+                      width: int | None = None) -> DataFrame:
     """Per distinct seq: eligibility, parent existence, stored pair and first-of-pair flags,
     the class's capacity and confirmed count, and `earlier` = earlier candidates in the class."""
     req = distinct_seq(requests).select("seq", "member_id", "class_id")
@@ -60,13 +61,14 @@ def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF
     candidate = (F.col("eligible") & F.col("member_known") & F.col("class_known")
                  & ~F.col("pair_stored") & F.col("first_of_pair"))
     return running_count(flagged.withColumn("candidate", candidate), ["class_id"], "seq",
-                         flag=F.col("candidate"), out="earlier")
+                         flag=F.col("candidate"), out="earlier", width=bucket_width(requests, "seq", width))
 
 
 def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
                    base_id: int | None = None) -> DataFrame:
     """Outcome of every distinct request, and booking ids for the accepted ones."""
-    c = classify_requests(t, requests, as_of)
+    width = bucket_width(requests, "seq", None)
+    c = classify_requests(t, requests, as_of, width)
     taken = F.col("confirmed") + F.col("earlier")
     outcome = (F.when(~F.col("eligible"), "no_subscription")
                .when(~(F.col("member_known") & F.col("class_known")), "missing_parent")
@@ -74,12 +76,14 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
                .when(~F.col("candidate"), "duplicate")
                .otherwise("accepted"))
     decided = c.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome")
-    return with_booking_ids(t, decided, base_id)
+    return with_booking_ids(t, decided, base_id, width)
 
 
-def with_booking_ids(t: Tables, decided: DataFrame, base_id: int | None = None) -> DataFrame:
+def with_booking_ids(t: Tables, decided: DataFrame, base_id: int | None = None,
+                     width: int = DEFAULT_WIDTH) -> DataFrame:
     base = high_water_mark(t.booking, "booking_id") if base_id is None else base_id
-    accepted = dense_ids(decided.where(F.col("outcome") == "accepted"), "seq", base, out="booking_id")
+    accepted = dense_ids(decided.where(F.col("outcome") == "accepted"), "seq", base, out="booking_id",
+                         width=width)
     rejected = decided.where(F.col("outcome") != "accepted").withColumn("booking_id", F.lit(None).cast("long"))
     return accepted.select(*OUTCOME_COLUMNS).unionByName(rejected.select(*OUTCOME_COLUMNS))
 
@@ -112,7 +116,8 @@ def channel_outcomes(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
 
 def assign_ids(batch: DataFrame, existing: DataFrame, id_col: str) -> DataFrame:
     """New dense ids above every id used before, increasing in seq order."""
-    return dense_ids(distinct_seq(batch).select("seq"), "seq", high_water_mark(existing, id_col))
+    return dense_ids(distinct_seq(batch).select("seq"), "seq", high_water_mark(existing, id_col),
+                     width=bucket_width(batch, "seq", None))
 
 
 ADMIT_BOOKINGS_SQL = """

@@ -33,7 +33,7 @@ from turnstile.model import AS_OF, Tables
 from turnstile.operators.admission import with_booking_ids
 from turnstile.operators.audits import monthly_confirmed
 from turnstile.operators.classes import confirmed_counts
-from turnstile.operators.ids import running_sums
+from turnstile.operators.ids import bucket_width, running_sums
 from turnstile.operators.quality import valid_subscription_counts
 from turnstile.operators.subscriptions import current_subscription_any_plan, plans
 from turnstile.operators.sweep import ACCEPTED, OPEN, REJECTED, settle_in_order
@@ -67,17 +67,17 @@ def _static(t: Tables, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     return out.withColumn("candidate", F.col("eligible") & F.col("known") & F.col("fresh"))
 
 
-def _round(resolved: DataFrame, open_: DataFrame) -> DataFrame:
+def _round(resolved: DataFrame, open_: DataFrame, width: int) -> DataFrame:
     """New state for the open rows. Counts are taken only inside classes and member-months
     that still hold an open row, so late rounds touch a small part of the batch."""
     rows = resolved.unionByName(open_)
     in_open_class = rows.join(open_.select("class_id").distinct(), "class_id", "left_semi")
     in_open_month = rows.join(open_.select("member_id", "month").distinct(), ["member_id", "month"], "left_semi")
     by_class = (running_sums(in_open_class, ["class_id"], "seq",
-                             {"acc_c": F.col("state") == ACCEPTED, "open_c": F.col("state") == OPEN})
+                             {"acc_c": F.col("state") == ACCEPTED, "open_c": F.col("state") == OPEN}, width)
                 .where(F.col("state") == OPEN).select("seq", "acc_c", "open_c"))
     by_month = (running_sums(in_open_month, ["member_id", "month"], "seq",
-                             {"acc_m": F.col("state") == ACCEPTED, "open_m": F.col("state") == OPEN})
+                             {"acc_m": F.col("state") == ACCEPTED, "open_m": F.col("state") == OPEN}, width)
                 .where(F.col("state") == OPEN).select("seq", "acc_m", "open_m"))
     counted = open_.join(by_class, "seq").join(by_month, "seq")
     no_limit = F.col("slots").isNull()
@@ -88,20 +88,21 @@ def _round(resolved: DataFrame, open_: DataFrame) -> DataFrame:
     return counted.withColumn("state", state).drop("acc_c", "open_c", "acc_m", "open_m")
 
 
-def _sweep_input(resolved: DataFrame, open_: DataFrame) -> DataFrame:
+def _sweep_input(resolved: DataFrame, open_: DataFrame, width: int) -> DataFrame:
     """Open rows with base_c / base_m: settled acceptances earlier in their class / month."""
     rows = resolved.unionByName(open_)
     in_class = rows.join(open_.select("class_id").distinct(), "class_id", "left_semi")
     in_month = rows.join(open_.select("member_id", "month").distinct(), ["member_id", "month"], "left_semi")
-    by_class = (running_sums(in_class, ["class_id"], "seq", {"base_c": F.col("state") == ACCEPTED})
+    by_class = (running_sums(in_class, ["class_id"], "seq", {"base_c": F.col("state") == ACCEPTED}, width)
                 .where(F.col("state") == OPEN).select("seq", "base_c"))
-    by_month = (running_sums(in_month, ["member_id", "month"], "seq", {"base_m": F.col("state") == ACCEPTED})
+    by_month = (running_sums(in_month, ["member_id", "month"], "seq", {"base_m": F.col("state") == ACCEPTED},
+                             width)
                 .where(F.col("state") == OPEN).select("seq", "base_m"))
     return open_.join(by_class, "seq").join(by_month, "seq")
 
 
-def _settle_locally(open_: DataFrame, resolved: DataFrame) -> DataFrame:
-    sweep_in = _sweep_input(resolved, open_).withColumn("_all", F.lit(0))
+def _settle_locally(open_: DataFrame, resolved: DataFrame, width: int) -> DataFrame:
+    sweep_in = _sweep_input(resolved, open_, width).withColumn("_all", F.lit(0))
     decided = sweep_in.groupBy("_all").applyInPandas(settle_in_order, "seq long, state int")
     return open_.drop("state").join(decided, "seq")
 
@@ -127,6 +128,7 @@ def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.da
     """Outcome per distinct seq: no_subscription, missing_parent, class_full, duplicate,
     class_limit or accepted, with booking ids for the accepted."""
     scratch = Scratch(requests.sparkSession, "class_limit_admission")
+    width = bucket_width(requests, "seq", None)
     static = scratch.keep(_static(t, requests, as_of), "static")
     start = scratch.keep(_initial_state(static), "round-0")
     resolved_path = "resolved"
@@ -135,19 +137,19 @@ def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.da
     rounds = 0
     while (n_open := open_.count()) > 0:
         if n_open <= local_limit:
-            resolved = scratch.append(_settle_locally(open_, resolved), resolved_path)
+            resolved = scratch.append(_settle_locally(open_, resolved, width), resolved_path)
             break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"booking admission still open after {rounds} rounds")
         rounds += 1
-        step = scratch.keep(_round(resolved, open_), f"step-{rounds}")
+        step = scratch.keep(_round(resolved, open_, width), f"step-{rounds}")
         resolved = scratch.append(step.where(F.col("state") != OPEN), resolved_path)
         open_ = scratch.keep(step.where(F.col("state") == OPEN), f"open-{rounds}")
     cands = resolved
     final = static.join(cands.select("seq", "state"), "seq", "left")
     counted = running_sums(
-        running_sums(final, ["class_id"], "seq", {"acc_c": F.col("state") == ACCEPTED}),
-        ["member_id", "month"], "seq", {"acc_m": F.col("state") == ACCEPTED})
+        running_sums(final, ["class_id"], "seq", {"acc_c": F.col("state") == ACCEPTED}, width),
+        ["member_id", "month"], "seq", {"acc_m": F.col("state") == ACCEPTED}, width)
     outcome = (F.when(~F.col("eligible"), "no_subscription")
                .when(~F.col("known"), "missing_parent")
                .when(F.col("acc_c") >= F.col("seats"), "class_full")
@@ -156,6 +158,6 @@ def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.da
                .otherwise("accepted"))
     decided = scratch.keep(counted.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome"),
                            "decided")
-    return scratch.keep(with_booking_ids(t, decided), "outcomes")
+    return scratch.keep(with_booking_ids(t, decided, width=width), "outcomes")
 
 

@@ -16,12 +16,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 1 << 16
+MAX_BUCKETS = 100_000
 
 
 def _bucket(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
+def bucket_width(df: DataFrame, order_col: str, width: int | None) -> int:
+    """`width` if given; otherwise wide enough that the order range spans at most
+    MAX_BUCKETS buckets (and never below DEFAULT_WIDTH), which keeps every offsets window
+    (one row per bucket, or per key and bucket) bounded. Call it on the raw input whose
+    order column the later steps carry (a one-column scan), not on a derived plan."""
+    if width:
+        return width
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return DEFAULT_WIDTH
+    return max(DEFAULT_WIDTH, -(-(int(hi) - int(lo) + 1) // MAX_BUCKETS))
+
+
 def running_count(df: DataFrame, keys: Sequence[str], order_col: str, flag: Column | None = None,
                   out: str = "earlier", width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add `out`: how many rows of the same key group come before this one in `order_col`

@@ -16,7 +16,7 @@ from turnstile.functions.text import blank_to_null, strip_ws
 from turnstile.model import (ACTIVE, AS_OF, COMPLETED, EXPIRED, CANCELLED, PAYMENT_METHODS, SCHEMAS,
                              SUBSCRIPTION_STATUSES, Tables, WriteResult)
 from turnstile.operators.cleaning import MIN_ID_LENGTH, normalize_records, reasons
-from turnstile.operators.ids import dense_ids, high_water_mark
+from turnstile.operators.ids import bucket_width, dense_ids, high_water_mark
 from turnstile.operators.subscriptions import current_subscription_any_plan, plans
 from turnstile.sources.tables import distinct_seq
 
@@ -37,7 +37,8 @@ def _finish(checked: DataFrame, id_col: str, base: int) -> tuple[DataFrame, Data
     loss of an executor without recomputing the validation).
     """
     checked = checked.checkpoint()
-    accepted = dense_ids(checked.where(F.size("reasons") == 0), "seq", base, out=id_col)
+    accepted = dense_ids(checked.where(F.size("reasons") == 0), "seq", base, out=id_col,
+                         width=bucket_width(checked, "seq", None))
     accepted = accepted.withColumn("outcome", F.lit("accepted")).checkpoint()
     rejected = (checked.where(F.size("reasons") > 0).withColumn(id_col, F.lit(None).cast("long"))
                 .withColumn("outcome", F.lit("rejected")))

@@ -26,6 +26,7 @@ from turnstile.model import AS_OF, CONFIRMED, Tables
 from turnstile.operators.classes import confirmed_counts
 from turnstile.operators.ids import DEFAULT_WIDTH, bucket_width, dense_ids, high_water_mark, running_count
 from turnstile.operators.quality import valid_subscription_counts
+from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq
 
 OUTCOME_COLUMNS = ["seq", "member_id", "class_id", "outcome", "booking_id"]
@@ -37,9 +38,13 @@ def _flag(df: DataFrame, key: list[str], name: str) -> DataFrame:
 
 
 def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
-                      width: int | None = None) -> DataFrame:
+                      width: int | None = None, scratch: Scratch | None = None) -> DataFrame:
     """Per distinct seq: eligibility, parent existence, stored pair and first-of-pair flags,
-    the class's capacity and confirmed count, and `earlier` = earlier candidates in the class."""
+    the class's capacity and confirmed count, and `earlier` = earlier candidates in the class.
+
+    The flagged requests are written once to `scratch` (when given): the running count
+    reads them twice, and recomputing six joins for each read would double the work.
+    """
     req = distinct_seq(requests).select("seq", "member_id", "class_id")
     eligible = valid_subscription_counts(t, as_of).select("member_id", F.lit(True).alias("eligible"))
     members = _flag(t.gym_member, ["member_id"], "member_known")
@@ -60,22 +65,31 @@ def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF
                        "capacity", F.coalesce("confirmed", F.lit(0)).alias("confirmed")))
     candidate = (F.col("eligible") & F.col("member_known") & F.col("class_known")
                  & ~F.col("pair_stored") & F.col("first_of_pair"))
-    return running_count(flagged.withColumn("candidate", candidate), ["class_id"], "seq",
+    flagged = flagged.withColumn("candidate", candidate)
+    if scratch is not None:
+        flagged = scratch.keep(flagged, "flagged")
+    return running_count(flagged, ["class_id"], "seq",
                          flag=F.col("candidate"), out="earlier", width=bucket_width(requests, "seq", width))
 
 
 def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
                    base_id: int | None = None) -> DataFrame:
-    """Outcome of every distinct request, and booking ids for the accepted ones."""
+    """Outcome of every distinct request, and booking ids for the accepted ones.
+
+    The classified requests and the decisions are written as scratch tables on the shared
+    folder, so each is computed once however often later steps read it.
+    """
+    scratch = Scratch(requests.sparkSession, "admission")
     width = bucket_width(requests, "seq", None)
-    c = classify_requests(t, requests, as_of, width)
+    c = classify_requests(t, requests, as_of, width, scratch)
     taken = F.col("confirmed") + F.col("earlier")
     outcome = (F.when(~F.col("eligible"), "no_subscription")
                .when(~(F.col("member_known") & F.col("class_known")), "missing_parent")
                .when(taken >= F.col("capacity"), "class_full")
                .when(~F.col("candidate"), "duplicate")
                .otherwise("accepted"))
-    decided = c.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome")
+    decided = scratch.keep(c.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome"),
+                           "decided")
     return with_booking_ids(t, decided, base_id, width)
 
 

@@ -229,7 +229,7 @@ def upcoming_summary(t: Tables, as_of: dt.datetime = AS_OF, n: int = 8) -> DataF
         F.count_distinct("trainer_name").alias("trainers"))
 
 
-# Reference SQL (DuckDB) stating what the reports above return at the default as_of.
+# DuckDB SQL stating what the reports above return at the default as_of.
 _SCHED = """
     SELECT c.class_id, c.class_name, c.description, ct.type_name,
            tr.first_name || ' ' || tr.last_name AS trainer_name,

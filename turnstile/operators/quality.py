@@ -158,7 +158,7 @@ def data_quality_summary(found: DataFrame) -> DataFrame:
             .orderBy("table_name", "rule"))
 
 
-# Reference SQL, generated from the same rule lists so every table and column is covered.
+# DuckDB SQL for the audits, generated from the same rule lists so every table and column is covered.
 def _required_sql() -> str:
     parts = []
     for table, cols in REQUIRED.items():

@@ -322,7 +322,7 @@ def shifted_plan_ids(t: Tables, offset: int = 1000) -> DataFrame:
                                     (F.col("plan_id") + F.lit(offset)).alias("new_id"))
 
 
-# Reference SQL (DuckDB) for the writes at the default as_of.
+# DuckDB SQL stating what the writes return at the default as_of.
 _WS = r"'^[\s\p{Z}\x{85}\x{0B}]+|[\s\p{Z}\x{85}\x{0B}]+$'"
 
 

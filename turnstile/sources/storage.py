@@ -163,7 +163,7 @@ def rebase_changes(t: Tables, old_anchor: dt.date = dt.date(2025, 11, 15),
     return out
 
 
-# Reference SQL (DuckDB): what the storage jobs report for the tables they are given.
+# DuckDB SQL stating what the storage jobs report for the tables they are given.
 def _per_table_sql(template: str, names) -> str:
     return "\nUNION ALL ".join(template.format(name=n) for n in names)
 

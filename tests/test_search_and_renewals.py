@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain Python versions."""
+"""Queries without DuckDB SQL, checked against plain Python versions."""
 
 import random
 

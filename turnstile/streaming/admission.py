@@ -8,6 +8,8 @@ records which batches are committed, so a restart resumes after the last one.
 
 A redelivered request (a seq that already has an outcome) gets no second outcome. As the
 stream arrives in seq order, the result equals first-come admission over the whole table.
+Each batch reads only what it needs: earlier outcomes from its first seq on, bookings of
+the classes it asks for, and the id high-water mark left by the batch before it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from turnstile.sources.storage import path_exists
 
 OUTCOMES = "outcomes"
 ACCEPTED = "accepted"
+HIGH_WATER = "high_water"
 
 
 class StreamAdmission:
@@ -55,16 +58,29 @@ class StreamAdmission:
             # storage this prunes all older files.
             rows = rows.join(prior.where(F.col("seq") >= first_seq).select("seq"), "seq", "left_anti")
         bookings = self.t.booking
-        base = self.stored_high
         if accepted is not None:
             bookings = bookings.unionByName(accepted.drop("batch_id"))
-            base = max(base, accepted.agg(F.max("booking_id")).first()[0] or 0)
+        # Seat counts and stored pairs matter only for the classes this batch asks for.
+        asked = rows.select("class_id").distinct()
+        bookings = bookings.join(asked, "class_id", "left_semi")
+        base = self._high_water(batch_id)
         outcomes = admit_bookings(self.t.replace(booking=bookings), rows, self.as_of, base_id=base)
         out_path = os.path.join(self.state_dir, OUTCOMES, f"batch_id={batch_id}")
         outcomes.write.mode("overwrite").parquet(out_path)
         written = self.spark.read.parquet(out_path)
         new_bookings(written, self.as_of).write.mode("overwrite").parquet(
             os.path.join(self.state_dir, ACCEPTED, f"batch_id={batch_id}"))
+        # The greatest id handed out so far, so the next batch need not scan every booking.
+        top = written.agg(F.max("booking_id")).first()[0]
+        self.spark.createDataFrame([(max(base, top or 0),)], "booking_id long").write.mode("overwrite").parquet(
+            os.path.join(self.state_dir, HIGH_WATER, f"batch_id={batch_id}"))
+
+    def _high_water(self, batch_id: int) -> int:
+        earlier = self._earlier(HIGH_WATER, batch_id)
+        if earlier is None:
+            return self.stored_high
+        last = earlier.orderBy(F.desc("batch_id")).select("booking_id").first()
+        return self.stored_high if last is None else max(self.stored_high, last[0])
 
 
 def run_admission_stream(spark: SparkSession, t: Tables, stream: DataFrame, state_dir: str,

@@ -130,6 +130,7 @@ def trainer_directory(t: Tables) -> DataFrame:
 
 
 def class_type_catalog(t: Tables) -> DataFrame:
+    """All class types by name, folding only ASCII capitals."""
     return t.class_type.orderBy(nocase("type_name"), "type_id")
 
 
@@ -183,11 +184,13 @@ def _today_window(as_of: dt.datetime):
 
 
 def classes_today(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Classes starting on the date of as_of, finished ones included."""
     lo, hi = _today_window(as_of)
     return _one_count(t.class_session.where((F.col("starts_at") >= lo) & (F.col("starts_at") < hi)))
 
 
 def trainer_count(t: Tables) -> DataFrame:
+    """All trainer rows; there is no activity test."""
     return _one_count(t.trainer)
 
 

@@ -103,6 +103,7 @@ def check_foreign_keys(t: Tables) -> DataFrame:
 
 
 def check_trainer_birth_date(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Trainers whose birth date is today or later."""
     return t.trainer.where(F.col("birth_date") >= today(as_of)).select("trainer_id", "birth_date")
 
 

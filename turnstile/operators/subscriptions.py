@@ -106,6 +106,7 @@ def expiry_digest(t: Tables, as_of: dt.datetime = AS_OF, shown: int = 3) -> Data
 
 
 def plan_catalog(t: Tables) -> DataFrame:
+    """The plan catalog, dearest first."""
     return (t.membership_plan.select("plan_id", "plan_name", "months", "price")
             .orderBy(F.desc("price"), "plan_id"))
 

@@ -32,87 +32,108 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 # Classes and seats
 def class_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every class with its type and trainer names, by start time."""
     return classes.class_schedule(_t(spark, data_dir))
 
 
 def class_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every class with free seats = capacity minus confirmed bookings, not clamped at 0."""
     return classes.class_availability(_t(spark, data_dir))
 
 
 def upcoming_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes starting at or after as_of, soonest first; a limit of None or 0 means all."""
     return classes.upcoming_classes(_t(spark, data_dir))
 
 
 def bookable_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upcoming classes with at least one free seat."""
     return classes.bookable_classes(_t(spark, data_dir))
 
 
 def past_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes that started before as_of, most recent first; a class in progress is past."""
     return classes.past_classes(_t(spark, data_dir))
 
 
 def low_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upcoming classes with three or fewer free seats, full and overbooked ones included."""
     return classes.low_capacity_alerts(_t(spark, data_dir))
 
 
 def alert_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts split into 'full' (no free seat) and 'low' (1 to 3), each tier's size and its."""
     return classes.alert_tiers(_t(spark, data_dir))
 
 
 def class_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes whose name, trainer or type contains the term, or whose name or trainer is."""
     return classes.class_search(_t(spark, data_dir))
 
 
 def trainer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trainers by last then first name, folding only ASCII capitals."""
     return classes.trainer_directory(_t(spark, data_dir))
 
 
 def class_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All class types by name, folding only ASCII capitals."""
     return classes.class_type_catalog(_t(spark, data_dir))
 
 
 def class_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type over all classes: number of classes, mean minutes and total seats."""
     return classes.class_type_stats(_t(spark, data_dir))
 
 
 def attendance_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per past class: confirmed bookings, attended ones and their ratio."""
     return classes.attendance_by_class(_t(spark, data_dir))
 
 
 def class_popularity_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed bookings per class type and start hour, densely ranked (1 = busiest)."""
     return classes.class_popularity_peak_hours(_t(spark, data_dir))
 
 
 def classes_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes starting on the date of as_of, finished ones included."""
     return classes.classes_today(_t(spark, data_dir))
 
 
 def trainer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trainer rows; there is no activity test."""
     return classes.trainer_count(_t(spark, data_dir))
 
 
 def bookings_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed bookings whose class starts on as_of's date, whenever they were made."""
     return classes.bookings_today(_t(spark, data_dir))
 
 
 def upcoming_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percentage of upcoming classes per class type."""
     return classes.upcoming_type_share(_t(spark, data_dir))
 
 
 def occupancy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats taken over seats offered, in percent, across all upcoming classes."""
     return classes.occupancy_rate(_t(spark, data_dir))
 
 
 def upcoming_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over the next n classes: count, full, low, occupancy, distinct types and trainers."""
     return classes.upcoming_summary(_t(spark, data_dir))
 
 
 # Members
 def member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed members by last then first name, folding only ASCII capitals."""
     return members.member_directory(_t(spark, data_dir))
 
 
 def member_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first n rows of the member directory, for the dashboard."""
     return members.member_preview(_t(spark, data_dir))
 
 
@@ -123,138 +144,171 @@ def member_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed members, and how many have a phone and an address (empty counts as missing)."""
     return members.contact_completeness(_t(spark, data_dir))
 
 
 def masked_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed members with national id and phone masked but for their last characters."""
     return members.masked_member_listing(_t(spark, data_dir))
 
 
 # Subscriptions
 def latest_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member, every subscription whose end date is the member's greatest (ties kept)."""
     return subscriptions.latest_subscription(_t(spark, data_dir))
 
 
 def active_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest subscriptions that are 'activa' and unexpired; soft-deleted members included."""
     return subscriptions.active_members(_t(spark, data_dir))
 
 
 def inactive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest subscriptions expired by status or by date. Not the complement of the active."""
     return subscriptions.inactive_members(_t(spark, data_dir))
 
 
 def active_member_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the active list, so a member with tied latest subscriptions counts twice."""
     return subscriptions.active_member_count(_t(spark, data_dir))
 
 
 def current_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most one current subscription per member: among the latest rows that are valid."""
     return subscriptions.current_subscription(_t(spark, data_dir))
 
 
 def expiring_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The n soonest subscriptions of any status ending within the next `days` days."""
     return subscriptions.expiring_subscriptions(_t(spark, data_dir))
 
 
 def expiry_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the 7-day expiry list (at most 50) and its first entries."""
     return subscriptions.expiry_digest(_t(spark, data_dir))
 
 
 def plan_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan catalog, dearest first."""
     return subscriptions.plan_catalog(_t(spark, data_dir))
 
 
 def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subscription with a known plan, per member, latest end first."""
     return subscriptions.subscription_history(_t(spark, data_dir))
 
 
 def renewals_due_this_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest, non-cancelled subscriptions ending in as_of's calendar month."""
     return subscriptions.renewals_due_this_month(_t(spark, data_dir))
 
 
 def member_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per member row: listed, in the active list, in the inactive list, able to."""
     return subscriptions.member_status_snapshot(_t(spark, data_dir))
 
 
 # Payments
 def payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment, any status, whose subscription, member and plan exist; newest first."""
     return payments.payment_history(_t(spark, data_dir))
 
 
 def recent_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest n history rows; None gives the whole history."""
     return payments.recent_payments(_t(spark, data_dir))
 
 
 def payment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest `limit` history rows, then kept by method list (empty = all) and inclusive dates."""
     return payments.payment_filter(_t(spark, data_dir))
 
 
 def payment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total, mean and most used method of the default payment report."""
     return payments.payment_kpis(payments.payment_filter(_t(spark, data_dir)))
 
 
 def payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per method totals of the default payment report."""
     return payments.payment_breakdown(payments.payment_filter(_t(spark, data_dir)))
 
 
 def month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed payments with paid_on anywhere in as_of's calendar month (later days too)."""
     return payments.month_revenue(_t(spark, data_dir))
 
 
 def payment_method_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per method over all completed payments: count, exact sum and mean."""
     return payments.payment_method_stats(_t(spark, data_dir))
 
 
 def recent_method_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per method over the newest n history rows of any status, for the dashboard chart."""
     return payments.recent_method_totals(_t(spark, data_dir))
 
 
 def monthly_revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed revenue per calendar month and plan over the whole history."""
     return payments.monthly_revenue_by_plan(_t(spark, data_dir))
 
 
 def overdue_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose current subscription has pending or declined payments and none completed."""
     return payments.overdue_payments(_t(spark, data_dir))
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export-ready labels for each payment history row."""
     return payments.report_labels(_t(spark, data_dir))
 
 
 # Dashboard
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active members, classes today, month revenue, trainers, bookings today and upcoming."""
     return dashboard.dashboard_kpis(_t(spark, data_dir))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings made and classes scheduled on each of the last seven days."""
     return dashboard.daily_activity(spark, _t(spark, data_dir))
 
 
 # Data quality
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stored row and required column that is NULL (empty text passes)."""
     return quality.check_required(_t(spark, data_dir))
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stored row and value rule it breaks."""
     return quality.check_domains(_t(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per unique key and value held by more than one row (NULLs ignored)."""
     return quality.check_unique(_t(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per child row and reference whose parent row is missing."""
     return quality.check_foreign_keys(_t(spark, data_dir))
 
 
 def check_trainer_birth_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trainers whose birth date is today or later."""
     return quality.check_trainer_birth_date(_t(spark, data_dir))
 
 
 def check_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes whose confirmed bookings exceed their capacity."""
     return quality.check_capacity(_t(spark, data_dir))
 
 
 def check_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each member asking to book holds a valid subscription."""
     return quality.check_eligibility(_t(spark, data_dir), read_table(spark, data_dir, "booking_request"))
 
 
@@ -271,14 +325,17 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Cleaning of member forms
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member forms with text stripped and blank optional fields set to NULL."""
     return cleaning.normalize_records(distinct_seq(read_table(spark, data_dir, "member_form")))
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed birth dates of member forms parsed, with unparseable text flagged."""
     return cleaning.coerce_types(distinct_seq(read_table(spark, data_dir, "member_form")))
 
 
 def check_intake_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stricter intake rule each create or update form breaks."""
     return cleaning.check_intake_rules(distinct_seq(read_table(spark, data_dir, "member_form")))
 
 
@@ -297,15 +354,18 @@ def _admission_run(spark: SparkSession, data_dir: str) -> str:
 
 
 def admit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-come admission of the booking requests; writes outcomes, rejects and the new bookings."""
     return spark.read.parquet(_admission_run(spark, data_dir))
 
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, members and classes per booking admission outcome."""
     return admission.reject_reasons(admission.admit_bookings(_t(spark, data_dir),
                                                              read_table(spark, data_dir, "booking_request")))
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense new booking ids for the distinct request seqs, above every id used so far."""
     return admission.assign_ids(read_table(spark, data_dir, "booking_request"),
                                 read_table(spark, data_dir, "booking"), "booking_id")
 
@@ -322,11 +382,13 @@ def _write_result(spark: SparkSession, job: str, table: str, result, columns: li
 
 
 def register_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation forms in seq order: normalise, validate, reject taken national ids (stored,."""
     result = writes.register_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
     return _write_result(spark, "register_members", "gym_member", result, writes.REGISTER_COLUMNS)
 
 
 def update_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit forms as an upsert of the seven personal fields; the last valid edit per member."""
     result = writes.update_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
     run = new_run_dir(spark, "update_members")
     result.rejected.select("seq", "member_id", "national_id", "reasons").write.parquet(
@@ -336,6 +398,7 @@ def update_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soft_delete_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear the active flag of members named in delete forms; idempotent."""
     table = writes.soft_delete_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
     run = new_run_dir(spark, "soft_delete_members")
     storage.write_tables(spark, {"gym_member": table}, run)
@@ -343,12 +406,14 @@ def soft_delete_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate requests, end date = start + plan months (surplus days carried forward),."""
     result = writes.create_subscriptions(_t(spark, data_dir), read_table(spark, data_dir, "subscription_request"))
     return _write_result(spark, "create_subscriptions", "subscription", result,
                          writes.SUBSCRIPTION_OUTCOME_COLUMNS)
 
 
 def refresh_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status from the end date: 'activa' if it ends on or after as_of's date, else 'vencida'."""
     table = writes.refresh_subscription_status(_t(spark, data_dir))
     run = new_run_dir(spark, "refresh_subscription_status")
     storage.write_tables(spark, {"subscription": table}, run)
@@ -356,20 +421,24 @@ def refresh_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def record_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments given by subscription id: clean method and receipt, validate, append the."""
     result = writes.record_payments(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
     return _write_result(spark, "record_payments", "payment", result, writes.PAYMENT_OUTCOME_COLUMNS)
 
 
 def route_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Desk payments by member: attach each to the member's current subscription, default."""
     result = writes.route_payments(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
     return _write_result(spark, "route_payments", "payment", result, writes.ROUTE_OUTCOME_COLUMNS)
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment submissions with the date and status they omit filled in."""
     return writes.apply_defaults(read_table(spark, data_dir, "payment_intake"))
 
 
 def schedule_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate class requests (name, positive minutes and seats, known trainer and type) and."""
     t = _t(spark, data_dir)
     result = writes.schedule_classes(t, writes.next_week_requests(t))
     return _write_result(spark, "schedule_classes", "class_session", result, writes.CLASS_OUTCOME_COLUMNS)
@@ -392,10 +461,12 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restrict_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every plan, trainer and class type: free to delete, or still in use."""
     return writes.restrict_delete(_t(spark, data_dir))
 
 
 def cascade_key_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply (old_id, new_id) plan id changes to the plans and to every subscription."""
     t = _t(spark, data_dir)
     after = writes.cascade_key_update(t, writes.shifted_plan_ids(t))
     run = new_run_dir(spark, "cascade_key_update")
@@ -405,22 +476,27 @@ def cascade_key_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Storage
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read and schema check per stored table."""
     return tables_io.load_tables(spark, data_dir)
 
 
 def load_intake_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, kept, conflicting and quarantined per intake batch."""
     return tables_io.load_intake_batches(spark, data_dir)
 
 
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored dataset to a new folder and register the report views."""
     return storage.publish_dataset(spark, _t(spark, data_dir), new_run_dir(spark, "publish_dataset"))
 
 
 def load_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load the stored tables into a new target, parents first."""
     return storage.load_if_empty(spark, _t(spark, data_dir), new_run_dir(spark, "load_if_empty"))
 
 
 def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all stored tables to a new snapshot folder with a manifest."""
     return storage.snapshot_export(spark, _t(spark, data_dir), new_run_dir(spark, "snapshot_export"))
 
 
@@ -435,14 +511,17 @@ def rebase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Audits
 def subscription_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of non-cancelled subscriptions of one member whose [start, end) share a day."""
     return audits.subscription_overlap_audit(_t(spark, data_dir))
 
 
 def trainer_clash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of classes of one trainer whose [start, start + minutes) overlap."""
     return audits.trainer_clash_audit(_t(spark, data_dir))
 
 
 def class_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who booked more classes in a month than their plan's monthly limit."""
     return audits.class_limit_audit(_t(spark, data_dir))
 
 
@@ -511,9 +590,11 @@ def renew_on_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Operations views
 def trainer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes, minutes, seats and bookings per trainer and month."""
     return classes.trainer_workload(_t(spark, data_dir))
 
 
 def channel_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking admission outcomes per request channel."""
     reqs = read_table(spark, data_dir, "booking_request")
     return admission.channel_outcomes(admission.admit_bookings(_t(spark, data_dir), reqs), reqs)

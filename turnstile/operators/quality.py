@@ -130,28 +130,51 @@ def check_eligibility(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF
             .select("member_id", "eligible", "valid_subscriptions"))
 
 
+def _as_json(df: DataFrame) -> Column:
+    return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+
+
 def violations(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Every violating row of every rule family: table_name, rule, row_id."""
-    required = check_required(t).select("table_name", F.concat(F.lit("required:"), "column_name").alias("rule"),
-                                        "row_id")
-    domains = check_domains(t).select("table_name", "rule", "row_id")
-    uniq = []
+    """Every violating row of every rule family: table_name, rule, row_id and the row
+    itself as JSON (one layout for all tables, so quarantined rows keep every value)."""
+    parts = []
+    for table, cols in REQUIRED.items():
+        df = t.get(table)
+        pairs = [(F.col(c).isNull(), "required:" + c) for c in cols]
+        parts.append(_tagged_rows(df, table, pairs))
+    for table, rules in value_rules().items():
+        df = t.get(table)
+        parts.append(_tagged_rows(df, table, [(~F.coalesce(rule(), F.lit(True)), name) for name, rule in rules]))
     for table, cols in unique_keys():
         df = t.get(table)
         for c in cols:
             df = df.where(F.col(c).isNotNull())
         held = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-        uniq.append(df.join(held, list(cols), "left_semi").select(
+        parts.append(df.join(held, list(cols), "left_semi").select(
             F.lit(table).alias("table_name"), F.lit("unique:" + ",".join(cols)).alias("rule"),
-            F.col(PRIMARY_KEYS[table]).alias("row_id")))
-    refs = check_foreign_keys(t).select("table_name", F.concat(F.lit("reference:"), "column_name").alias("rule"),
-                                        "row_id")
-    births = check_trainer_birth_date(t, as_of).select(
-        F.lit("trainer").alias("table_name"), F.lit("trainer_birth_date").alias("rule"),
-        F.col("trainer_id").alias("row_id"))
-    capacity = check_capacity(t).select(F.lit("class_session").alias("table_name"),
-                                        F.lit("capacity").alias("rule"), F.col("class_id").alias("row_id"))
-    return _union([required, domains, *uniq, refs, births, capacity])
+            F.col(PRIMARY_KEYS[table]).alias("row_id"), _as_json(df).alias("row")))
+    for child, col, parent in FOREIGN_KEYS:
+        df = t.get(child)
+        parents = t.get(parent).select(F.col(PRIMARY_KEYS[parent]).alias(col))
+        parts.append(df.where(F.col(col).isNotNull()).join(parents, col, "left_anti").select(
+            F.lit(child).alias("table_name"), F.lit("reference:" + col).alias("rule"),
+            F.col(PRIMARY_KEYS[child]).alias("row_id"), _as_json(df).alias("row")))
+    trainers = t.trainer
+    parts.append(_tagged_rows(trainers, "trainer", [(F.col("birth_date") >= today(as_of), "trainer_birth_date")]))
+    classes = t.class_session
+    over = classes.join(confirmed_counts(t.booking), "class_id").where(F.col("confirmed") > F.col("capacity"))
+    parts.append(over.select(F.lit("class_session").alias("table_name"), F.lit("capacity").alias("rule"),
+                             F.col("class_id").alias("row_id"), _as_json(classes).alias("row")))
+    return _union(parts)
+
+
+def _tagged_rows(df: DataFrame, table: str, pairs: list[tuple[Column, str]]) -> DataFrame:
+    """One row per (row, true condition), carrying the row as JSON."""
+    codes = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for cond, code in pairs]))
+    return (df.select(F.col(PRIMARY_KEYS[table]).cast("long").alias("row_id"), _as_json(df).alias("row"),
+                      codes.alias("_c"))
+            .where(F.size("_c") > 0)
+            .select(F.lit(table).alias("table_name"), F.explode("_c").alias("rule"), "row_id", "row"))
 
 
 def data_quality_summary(found: DataFrame) -> DataFrame:

@@ -46,6 +46,16 @@ def test_class_search_matches_python(spark):
         assert sorted(got) == want, term
 
 
+def test_search_over_listings(spark):
+    t = tables(spark, class_type=[ctype(1, "Yoga")], trainer=[trainer(1, "Ana", "Paz")],
+               class_session=[klass(1, 1, 1, TS(2025, 11, 10, 9), 60, 10, name="Yoga Suave"),
+                              klass(2, 1, 1, TS(2025, 11, 20, 9), 60, 10, name="Yoga Suave"),
+                              klass(3, 1, 1, TS(2025, 11, 21, 9), 60, 10, name="Zumba")])
+    assert [r.class_id for r in classes.class_search(t, "yoga", "upcoming", AS_OF).collect()] == [2, 3]
+    assert [r.class_id for r in classes.class_search(t, "suave", "past", AS_OF).collect()] == [1]
+    assert [r.class_id for r in classes.class_search(t, "suave", "bookable", AS_OF).collect()] == [2]
+
+
 def test_renewals_chain_after_the_current_end(spark):
     t = tables(spark, gym_member=[member(1), member(2), member(3, active=False)],
                membership_plan=[plan(1, 30000, 1), plan(2, 80000, 3)],

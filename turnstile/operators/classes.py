@@ -113,15 +113,30 @@ def alert_tiers(t: Tables, as_of: dt.datetime = AS_OF, per_tier: int = 5) -> Dat
             .orderBy("tier", "position"))
 
 
-def class_search(t: Tables, term: str = "yoga avanzado") -> DataFrame:
+def class_search(t: Tables, term: str = "yoga avanzado", listing: str = "schedule",
+                 as_of: dt.datetime = AS_OF) -> DataFrame:
     """Classes whose name, trainer or type contains the term, or whose name or trainer is
-    within edit-distance similarity of it. A blank term keeps every class."""
-    sched = _named_classes(t)
+    within edit-distance similarity of it. A blank term keeps every class.
+
+    `listing` picks what is searched: the whole "schedule", or the "upcoming",
+    "bookable" or "past" classes (these three also carry description and free seats).
+    The listing's own order is kept.
+    """
+    listings = {"schedule": None, "upcoming": upcoming_classes, "bookable": bookable_classes,
+                "past": past_classes}
+    if listing not in listings:
+        raise ValueError(f"unknown listing {listing!r}; use one of {sorted(listings)}")
     needle = term.strip().lower()
+    if listing == "schedule":
+        rows, order = _named_classes(t), ("starts_at", "class_id")
+    else:
+        rows = listings[listing](t, as_of)
+        order = ((F.desc("starts_at"), F.desc("class_id")) if listing == "past" else ("starts_at", "class_id"))
     if needle:
         n, r, y = F.lower("class_name"), F.lower("trainer_name"), F.lower("type_name")
-        sched = sched.where(fuzzy_match(needle, plain=[n, r, y], fuzzy=[n, r]))
-    return sched.select(*SCHEDULE_COLUMNS).orderBy("starts_at", "class_id")
+        rows = rows.where(fuzzy_match(needle, plain=[n, r, y], fuzzy=[n, r]))
+    columns = SCHEDULE_COLUMNS if listing == "schedule" else AVAILABILITY_COLUMNS
+    return rows.select(*columns).orderBy(*order)
 
 
 def trainer_directory(t: Tables) -> DataFrame:

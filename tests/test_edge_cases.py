@@ -184,3 +184,9 @@ def test_newest_payments_skip_orphans_exactly(spark):
     got = [r.payment_id for r in payments.recent_payments(t, 3).collect()]
     assert got == [10, 9, 8]
     assert payments.recent_payments(t, 50).count() == 10
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    rows = spark.createDataFrame([(1, None), (2, "pendiente")], "booking_id long, status string")
+    got = writes.fill_omitted(rows, "booking", AS_OF).collect()
+    assert [(r.status, r.attended, r.booked_at) for r in got] == [(None, False, AS_OF), ("pendiente", False, AS_OF)]

@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import add_months_rollover, parse_ymd, today
+from turnstile.functions.dates import add_months_rollover, as_of_ts, parse_ymd, today
 from turnstile.functions.text import blank_to_null, strip_ws
-from turnstile.model import (ACTIVE, AS_OF, COMPLETED, EXPIRED, CANCELLED, PAYMENT_METHODS, SCHEMAS,
+from turnstile.model import (ACTIVE, AS_OF, CANCELLED, COMPLETED, CONFIRMED, EXPIRED, PAYMENT_METHODS, SCHEMAS,
                              SUBSCRIPTION_STATUSES, Tables, WriteResult)
 from turnstile.operators.cleaning import MIN_ID_LENGTH, normalize_records, reasons
 from turnstile.operators.ids import bucket_width, dense_ids, high_water_mark
@@ -234,12 +234,27 @@ ROUTE_OUTCOME_COLUMNS = ["seq", "outcome", "payment_id", "member_id", "subscript
                          "reasons"]
 
 
+def column_defaults(as_of: dt.datetime = AS_OF) -> dict[str, dict[str, Column]]:
+    """Per table, the value a column takes when an insert omits it."""
+    return {
+        "payment": {"paid_on": today(as_of), "status": F.lit(COMPLETED)},
+        "subscription": {"status": F.lit(ACTIVE)},
+        "booking": {"booked_at": as_of_ts(as_of), "status": F.lit(CONFIRMED), "attended": F.lit(False)},
+        "gym_member": {"active": F.lit(True)},
+    }
+
+
+def fill_omitted(rows: DataFrame, table: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Add the defaulted columns that `rows` lacks. Columns it has keep their values,
+    explicit NULLs included: a default applies to an omitted column only."""
+    defaults = column_defaults(as_of).get(table, {})
+    return rows.withColumns({k: v for k, v in defaults.items() if k not in rows.columns})
+
+
 def apply_defaults(intake: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Add the columns a payment submission omits (date, status); given columns, explicit
     NULLs included, keep their values."""
-    defaults = {"paid_on": today(as_of), "status": F.lit(COMPLETED)}
-    missing = {k: v for k, v in defaults.items() if k not in intake.columns}
-    return (distinct_seq(intake).withColumns(missing)
+    return (fill_omitted(distinct_seq(intake), "payment", as_of)
             .select("seq", "member_id", "subscription_id", "amount", "method", "receipt", "paid_on", "status"))
 
 

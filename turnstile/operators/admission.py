@@ -73,13 +73,14 @@ def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF
 
 
 def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
-                   base_id: int | None = None) -> DataFrame:
+                   base_id: int | None = None, scratch: Scratch | None = None) -> DataFrame:
     """Outcome of every distinct request, and booking ids for the accepted ones.
 
     The classified requests and the decisions are written as scratch tables on the shared
-    folder, so each is computed once however often later steps read it.
+    folder, so each is computed once however often later steps read it. A caller that
+    passes its own `scratch` may drop it once it has written what it needs.
     """
-    scratch = Scratch(requests.sparkSession, "admission")
+    scratch = scratch or Scratch(requests.sparkSession, "admission")
     width = bucket_width(requests, "seq", None)
     c = classify_requests(t, requests, as_of, width, scratch)
     taken = F.col("confirmed") + F.col("earlier")

@@ -124,10 +124,11 @@ LOCAL_LIMIT = 500_000
 
 
 def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
-                                    max_rounds: int | None = None, local_limit: int = LOCAL_LIMIT) -> DataFrame:
+                                    max_rounds: int | None = None, local_limit: int = LOCAL_LIMIT,
+                                    scratch: Scratch | None = None) -> DataFrame:
     """Outcome per distinct seq: no_subscription, missing_parent, class_full, duplicate,
     class_limit or accepted, with booking ids for the accepted."""
-    scratch = Scratch(requests.sparkSession, "class_limit_admission")
+    scratch = scratch or Scratch(requests.sparkSession, "class_limit_admission")
     width = bucket_width(requests, "seq", None)
     static = scratch.keep(_static(t, requests, as_of), "static")
     start = scratch.keep(_initial_state(static), "round-0")

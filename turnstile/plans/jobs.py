@@ -21,6 +21,7 @@ from turnstile.operators import (admission, audits, class_limit, classes, cleani
 from turnstile.plans.session import new_run_dir
 from turnstile.sources import storage
 from turnstile.sources import tables as tables_io
+from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq, read_table
 from turnstile.streaming import admission as stream_admission
 from turnstile.streaming import requests as requests_stream
@@ -346,7 +347,10 @@ def _admission_run(spark: SparkSession, data_dir: str) -> str:
     t = _t(spark, data_dir)
     run = new_run_dir(spark, "admit_bookings")
     outcomes_path = os.path.join(run, "outcomes.parquet")
-    admission.admit_bookings(t, read_table(spark, data_dir, "booking_request")).write.parquet(outcomes_path)
+    scratch = Scratch(spark, "admit_bookings")
+    admission.admit_bookings(t, read_table(spark, data_dir, "booking_request"), scratch=scratch).write.parquet(
+        outcomes_path)
+    scratch.drop()
     outcomes = spark.read.parquet(outcomes_path)
     outcomes.where(F.col("outcome") != "accepted").write.parquet(os.path.join(run, "rejected.parquet"))
     storage.write_tables(spark, {"booking": t.booking.unionByName(admission.new_bookings(outcomes))}, run)
@@ -358,10 +362,21 @@ def admit_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(_admission_run(spark, data_dir))
 
 
+def _small_result(spark: SparkSession, job: str, build) -> DataFrame:
+    """Run `build(scratch)`, write its (small) result to a run folder, drop the scratch
+    tables it used, and return the written result."""
+    path = os.path.join(new_run_dir(spark, job), "result.parquet")
+    scratch = Scratch(spark, job)
+    build(scratch).write.parquet(path)
+    scratch.drop()
+    return spark.read.parquet(path)
+
+
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, members and classes per booking admission outcome."""
-    return admission.reject_reasons(admission.admit_bookings(_t(spark, data_dir),
-                                                             read_table(spark, data_dir, "booking_request")))
+    reqs = read_table(spark, data_dir, "booking_request")
+    return _small_result(spark, "reject_reasons", lambda scratch: admission.reject_reasons(
+        admission.admit_bookings(_t(spark, data_dir), reqs, scratch=scratch)))
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,8 +545,10 @@ def admit_bookings_with_class_limit(spark: SparkSession, data_dir: str) -> DataF
     t = _t(spark, data_dir)
     run = new_run_dir(spark, "admit_bookings_with_class_limit")
     outcomes_path = os.path.join(run, "outcomes.parquet")
-    class_limit.admit_bookings_with_class_limit(t, read_table(spark, data_dir, "booking_request")).write.parquet(
-        outcomes_path)
+    scratch = Scratch(spark, "admit_bookings_with_class_limit")
+    class_limit.admit_bookings_with_class_limit(t, read_table(spark, data_dir, "booking_request"),
+                                                scratch=scratch).write.parquet(outcomes_path)
+    scratch.drop()
     outcomes = spark.read.parquet(outcomes_path)
     storage.write_tables(spark, {"booking": t.booking.unionByName(admission.new_bookings(outcomes))}, run)
     return outcomes
@@ -597,4 +614,5 @@ def trainer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking admission outcomes per request channel."""
     reqs = read_table(spark, data_dir, "booking_request")
-    return admission.channel_outcomes(admission.admit_bookings(_t(spark, data_dir), reqs), reqs)
+    return _small_result(spark, "channel_outcomes", lambda scratch: admission.channel_outcomes(
+        admission.admit_bookings(_t(spark, data_dir), reqs, scratch=scratch), reqs))

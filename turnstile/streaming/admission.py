@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from turnstile.model import AS_OF, Tables
 from turnstile.operators.admission import admit_bookings, new_bookings
+from turnstile.sources.scratch import Scratch
 from turnstile.sources.storage import path_exists
 
 OUTCOMES = "outcomes"
@@ -64,7 +65,8 @@ class StreamAdmission:
         asked = rows.select("class_id").distinct()
         bookings = bookings.join(asked, "class_id", "left_semi")
         base = self._high_water(batch_id)
-        outcomes = admit_bookings(self.t.replace(booking=bookings), rows, self.as_of, base_id=base)
+        scratch = Scratch(self.spark, "stream_admission")
+        outcomes = admit_bookings(self.t.replace(booking=bookings), rows, self.as_of, base_id=base, scratch=scratch)
         out_path = os.path.join(self.state_dir, OUTCOMES, f"batch_id={batch_id}")
         outcomes.write.mode("overwrite").parquet(out_path)
         written = self.spark.read.parquet(out_path)
@@ -74,6 +76,7 @@ class StreamAdmission:
         top = written.agg(F.max("booking_id")).first()[0]
         self.spark.createDataFrame([(max(base, top or 0),)], "booking_id long").write.mode("overwrite").parquet(
             os.path.join(self.state_dir, HIGH_WATER, f"batch_id={batch_id}"))
+        scratch.drop()
 
     def _high_water(self, batch_id: int) -> int:
         earlier = self._earlier(HIGH_WATER, batch_id)

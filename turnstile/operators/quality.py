@@ -138,13 +138,13 @@ def violations(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Every violating row of every rule family: table_name, rule, row_id and the row
     itself as JSON (one layout for all tables, so quarantined rows keep every value)."""
     parts = []
+    rules_by_table = value_rules()
+    # Required columns and value rules of a table are tested in one projection: one scan each.
     for table, cols in REQUIRED.items():
         df = t.get(table)
         pairs = [(F.col(c).isNull(), "required:" + c) for c in cols]
+        pairs += [(~F.coalesce(rule(), F.lit(True)), name) for name, rule in rules_by_table.get(table, [])]
         parts.append(_tagged_rows(df, table, pairs))
-    for table, rules in value_rules().items():
-        df = t.get(table)
-        parts.append(_tagged_rows(df, table, [(~F.coalesce(rule(), F.lit(True)), name) for name, rule in rules]))
     for table, cols in unique_keys():
         df = t.get(table)
         for c in cols:

@@ -44,3 +44,20 @@ def test_payment_report_filters_after_the_limit(t):
 def test_scan_reads_only_needed_columns(t):
     text = plan_of(classes.classes_today(t))
     assert "ReadSchema: struct<starts_at:timestamp_ntz>" in text
+
+
+def test_running_count_windows_split_hot_keys(spark):
+    from turnstile.operators.ids import running_count
+
+    df = spark.createDataFrame([(s, 1) for s in range(1, 200)], "seq long, class_id long")
+    text = plan_of(running_count(df, ["class_id"], "seq", width=16))
+    windows = [line for line in text.splitlines() if "windowspecdefinition" in line]
+    assert windows and all("_bucket" in line for line in windows)
+
+
+def test_tables_open_only_what_a_job_uses(spark, t, tmp_path):
+    from turnstile.sources.tables import table_path
+
+    t.class_type.write.parquet(table_path(str(tmp_path), "class_type"))
+    only_types = Tables.read(spark, str(tmp_path))
+    assert classes.class_type_catalog(only_types).count() == t.class_type.count()

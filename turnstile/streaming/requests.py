@@ -11,6 +11,8 @@ change.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +60,31 @@ def hourly_class_demand(stream: DataFrame) -> DataFrame:
                            "requests", "members")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Start a streaming query with one state partition per core of the cluster.
+
+    Streams do not coalesce shuffle partitions adaptively, and a new query fixes its
+    state partition count in its checkpoint, so it is set when the query starts. The
+    query keeps its own copy of the settings, so the caller's value is restored at once.
+    """
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def run_to_table(df: DataFrame, out_path: str, checkpoint: str) -> None:
     """Process everything available, append closed windows to `out_path`, and stop.
 
     The checkpoint holds the offsets and the de-duplication and aggregation state, so a
     later run with the same checkpoint resumes after the last committed batch.
     """
-    query = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path))
+    with state_partitions(df.sparkSession):
+        query = (df.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path))
     query.awaitTermination()
 
 

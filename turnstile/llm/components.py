@@ -44,6 +44,14 @@ def _to_smallest_parent(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b"))
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has a single link, to a node that has none of its own."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    moving = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("below"))
+    return moving.where("up > 1 or up = 1 and below = 0").isEmpty()
+
+
 def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Per node of `links` (a, b: long) that isn't the smallest of its component: id, component.
 
@@ -54,11 +62,9 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
     more than its own tasks. Nodes with very many links are summed up before any shuffle.
     """
     links = links.select("a", "b").mapInArrow(local_forest, "a long, b long")
-    before, k = None, 0
-    while True:
-        links = scratch.keep(links, f"{name}-{k}")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before, k = state, k + 1
+    links, k = scratch.keep(links, f"{name}-0"), 0
+    while not _settled(links):
+        k += 1
         links = _to_smallest_parent(_to_smallest_neighbour(links).distinct()).distinct()
+        links = scratch.keep(links, f"{name}-{k}")
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -97,17 +97,16 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, seed: int = 0) -> LanguageModel:
-    """Fit on up to `per_language` rows of each language of `labelled` (doc_id, text, lang: string).
+    """Fit on about `per_language` rows of each language of `labelled` (doc_id, text, lang: string).
 
-    Which rows depends on `seed` and doc_id. Rows without text or language teach nothing.
+    Which rows depends on `seed` and doc_id; a language with fewer gives all it has. Rows without text or
+    language teach nothing, and without any labelled rows every text is `und`.
     """
-    rows = labelled.where("text is not null and lang is not null").select(
-        "doc_id", "lang", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
-    share = rows.groupBy("lang").count()
-    chosen = labelled.join(F.broadcast(share.withColumnRenamed("lang", "_lang")), F.col("lang") == F.col("_lang"))
     key = F.xxhash64(F.lit(seed), "doc_id")
-    near = F.pmod(key, F.lit(1 << 40)) < F.lit(float(1 << 40)) * 1.2 * per_language / F.col("count")
-    sample = chosen.where(near & F.col("text").isNotNull()).select("text", "lang", key.alias("key"))
+    share = labelled.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_rows"))
+    near = F.pmod(key, F.lit(1 << 40)) * F.col("_rows") < F.lit(float(1 << 40)) * per_language
+    sample = (labelled.join(share, F.col("lang") == F.col("_lang"))
+              .where(near & F.col("text").isNotNull()).select("text", "lang", key.alias("key")))
     rows = sorted(sample.collect(), key=lambda r: (r["key"], r["text"]))
     return LanguageModel.fit([r["text"] for r in rows], [r["lang"] for r in rows])
 

@@ -200,8 +200,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                  .select("a", "b", "x", "y").mapInArrow(_linked_pairs(percent), "a long, b long"))
         links = connected_components(found if links is None else found.unionByName(links), scratch, f"round-{k}")
         links = links.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        regions = scratch.keep(_unfinished(regions.select("shingle", "doc_id", "size", "place"), links),
-                               f"regions-{k}")
+        regions = regions.select("shingle", "doc_id", "size", "place")
+        regions = scratch.keep(_unfinished(_with_partners(regions, percent), links), f"regions-{k}")
 
     cells = regions.groupBy("shingle").agg(F.ceil(F.sum("size") / CELL_SHINGLES).alias("parts"))
     cells = (regions.join(cells, "shingle")
@@ -219,12 +219,21 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
 
 def _with_partners(regions: DataFrame, percent: int) -> DataFrame:
-    """Drop points too large, at their place, for even the smallest set of their region."""
-    least = regions.groupBy("shingle").agg(F.min("size").alias("least"))
-    left = regions.join(least, "shingle").where(
-        (100 + percent) * (F.col("size") - F.col("place")) >= percent * (F.col("size") + F.col("least")))
+    """Drop points that can't link with any other of their region, as far as its extremes tell.
+
+    At its place, a point can link with sets of up to `most` shingles. In a region of two that decides; in a
+    larger one, a point must allow for the smallest set, and some point for its own.
+    """
+    rest = F.col("size") - F.col("place")
+    regions = regions.withColumn("most", F.floor((100 + percent) * rest / percent) - F.col("size"))
+    ends = regions.groupBy("shingle").agg(
+        F.count("*").alias("points"), F.min("size").alias("least"), F.max("most").alias("mildest"),
+        ((100 + percent) * F.min(rest) >= percent * F.sum("size")).alias("both"))
+    fits = F.when(F.col("points") == 2, F.col("both")).otherwise(
+        (F.col("least") <= F.col("most")) & (F.col("size") <= F.col("mildest")))
+    left = regions.join(ends, "shingle").where((F.col("points") > 1) & fits)
     several = left.groupBy("shingle").count().where("count > 1").select("shingle")
-    return left.drop("least").join(several, "shingle")
+    return left.select("shingle", "doc_id", "size", "place").join(several, "shingle")
 
 
 def _unfinished(regions: DataFrame, links: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ The distance is a metric, so a few measured distances say much about the rest:
    shingles, as many as it could lack in common with a linked document. So two linked
    points meet in the region of the rarest shingle that they share. (Whole documents alone
    can't cut up a corpus: unrelated texts are all at distance 1 from each other.)
-2. Every region takes its most typical point as pivot, the distances to the pivots are
-   measured, and linked points merge. Regions within one component are finished; the others
-   go on without their pivots.
+2. Regions of a few points are joined outright. Every larger one takes its most typical point
+   as pivot, the distances to the pivots are measured, and linked points merge. Regions within
+   one component are finished; the others go on without their pivots.
 3. What is left of a region is joined to the end in cells of bounded size. A point reaches
    every cell pair that can hold its partners, and triangle-inequality windows around the
    cell's pivots skip points whose distances to a pivot differ by too much.
@@ -32,6 +32,7 @@ from turnstile.sources.scratch import Scratch
 COUNTERS = 1 << 20  # shingles are counted by the first 20 bits of their hash: 8 MB in all
 PIECES = 64
 PIVOT_ROUNDS = 2
+FEW = 12  # points that a region may have to be joined outright, so there are at most 6 pairs for each point
 CELL_SHINGLES = 400_000
 
 Batches = Iterator[pa.RecordBatch]
@@ -41,23 +42,41 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each of some classes, about four in each, up to 255."""
+    classes = 1 << max(4, (len(shingles) >> 2).bit_length())
+    return np.minimum(np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes),
+                      255).astype(np.uint8)
+
+
+def may_link(x: np.ndarray, y: np.ndarray, sizes: int, percent: int) -> bool:
+    """Whether two sets can be similar, by their sketches and the sum of their sizes.
+
+    Classes whose counts differ by d have at least d shingles that only one of the sets holds.
+    """
+    classes = min(len(x), len(y))
+    x, y = (v.astype(np.int64).reshape(-1, classes).sum(axis=0) for v in (x, y))
+    return (100 + percent) * int(np.abs(x - y).sum()) <= (100 - percent) * sizes
+
+
 def _profiles(words: int) -> Callable[[Batches], Batches]:
     """Per document the size and a digest of its set; at the end the partition's shingle counts."""
     def run(batches: Batches) -> Batches:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, sketches = [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 digests.append(xxhash.xxh3_128_digest(s.tobytes()))
+                sketches.append(sketch(s).tobytes())
                 counts[_slot(s)] += 1
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").cast(pa.int64()), "size": pa.array(sizes, pa.int64()),
-                "digest": pa.array(digests, pa.binary()), "piece": pa.nulls(len(sizes), pa.int32()),
+                "digest": pa.array(digests, pa.binary()), "sketch": pa.array(sketches, pa.binary()), "piece": pa.nulls(len(sizes), pa.int32()),
                 "counts": pa.nulls(len(sizes), pa.binary())})
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.nulls(PIECES, pa.int64()), "size": pa.nulls(PIECES, pa.int64()),
-            "digest": pa.nulls(PIECES, pa.binary()), "piece": pa.array(range(PIECES), pa.int32()),
+            "digest": pa.nulls(PIECES, pa.binary()), "sketch": pa.nulls(PIECES, pa.binary()), "piece": pa.array(range(PIECES), pa.int32()),
             "counts": pa.array([x.tobytes() for x in np.split(counts, PIECES)], pa.binary())})
     return run
 
@@ -98,6 +117,17 @@ def _as_sets(words: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _likely_pairs(percent: int) -> Callable[[Batches], Batches]:
+    """Keep the pairs (a, b) whose sketches x and y allow a link."""
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            keep = [may_link(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8), n, percent)
+                    for x, y, n in zip(batch.column("x"), batch.column("y"), batch.column("sizes").to_pylist(),
+                                       strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
 def _linked_pairs(percent: int) -> Callable[[Batches], Batches]:
     """Keep the pairs (a, b) whose sets x and y are similar enough."""
     def run(batches: Batches) -> Batches:
@@ -167,7 +197,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     scratch = Scratch(spark, "jaccard")
     docs = docs.select("doc_id", "text")
     profiles = scratch.keep(docs.mapInArrow(
-        _profiles(words), "doc_id long, size long, digest binary, piece int, counts binary"), "profiles")
+        _profiles(words), "doc_id long, size long, digest binary, sketch binary, piece int, counts binary"), "profiles")
     pieces = {r["piece"]: r["counts"] for r in profiles.where("piece is not null").select("piece", "counts")
               .groupBy("piece").applyInPandas(_sum_counts, "piece int, counts binary").collect()}
     counts = np.frombuffer(b"".join(pieces[k] for k in sorted(pieces)) or bytes(8 * COUNTERS), np.int64)
@@ -183,22 +213,30 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                .select("shingle", F.col("point").alias("doc_id"), "size", "place").distinct())
     regions = scratch.keep(_with_partners(regions, percent), "regions")
 
-    needed = regions.select("doc_id").distinct()
+    points = regions.groupBy("shingle").count()
+    few = regions.join(points.where(F.col("count") <= FEW), "shingle").drop("count")
+    other = few.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place")))
+    pairs = few.join(other, "shingle").where("doc_id > other_doc_id").where(
+        _can_link(percent, F.col("size"), F.col("place"), F.col("other_size"), F.col("other_place")))
+    pairs = pairs.select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"),
+                         (F.col("size") + F.col("other_size")).alias("sizes")).distinct()
+    pairs = scratch.keep(_with_both(pairs, profiles.select("doc_id", "sketch")).mapInArrow(
+        _likely_pairs(percent), "a long, b long"), "pairs")
+    regions = scratch.keep(regions.join(points.where(F.col("count") > FEW), "shingle").drop("count"), "large-regions")
+    needed = regions.select("doc_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
     sets = scratch.keep(docs.join(needed, "doc_id", "left_semi").mapInArrow(
         _as_sets(words), "doc_id long, shingles binary"), "sets")
 
-    links = None
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
     for k in range(PIVOT_ROUNDS):
         pivots = regions.groupBy("shingle").agg(F.min(F.struct("place", "doc_id", "size")).alias("pivot"))
         regions = regions.join(pivots, "shingle").where("doc_id != pivot.doc_id")
-        pairs = regions.where(_can_link(percent, F.col("size"), F.col("place"), F.col("pivot.size"),
-                                        F.col("pivot.place")))
-        pairs = pairs.select(F.greatest("doc_id", "pivot.doc_id").alias("a"),
-                             F.least("doc_id", "pivot.doc_id").alias("b")).distinct()
-        found = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-                 .select("a", "b", "x", "y").mapInArrow(_linked_pairs(percent), "a long, b long"))
-        links = connected_components(found if links is None else found.unionByName(links), scratch, f"round-{k}")
+        near = regions.where(_can_link(percent, F.col("size"), F.col("place"), F.col("pivot.size"),
+                                       F.col("pivot.place")))
+        near = near.select(F.greatest("doc_id", "pivot.doc_id").alias("a"), F.least("doc_id", "pivot.doc_id").alias("b"))
+        pairs = near.union(pairs).distinct() if k == 0 else near.distinct()
+        found = _with_both(pairs, sets).mapInArrow(_linked_pairs(percent), "a long, b long")
+        links = connected_components(found.unionByName(links), scratch, f"round-{k}")
         links = links.select(F.col("id").alias("a"), F.col("component").alias("b"))
         regions = regions.select("shingle", "doc_id", "size", "place")
         regions = scratch.keep(_unfinished(_with_partners(regions, percent), links), f"regions-{k}")
@@ -218,6 +256,13 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                     F.coalesce("component", "point", "doc_id").alias("component_id")))
 
 
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add x and y to pairs (a, b): what `values` (doc_id and one more column) has for each."""
+    name = next(c for c in values.columns if c != "doc_id")
+    return (pairs.join(values.select(F.col("doc_id").alias("a"), F.col(name).alias("x")), "a")
+            .join(values.select(F.col("doc_id").alias("b"), F.col(name).alias("y")), "b"))
+
+
 def _with_partners(regions: DataFrame, percent: int) -> DataFrame:
     """Drop points that can't link with any other of their region, as far as its extremes tell.
 

@@ -31,6 +31,7 @@ from turnstile.sources.scratch import Scratch
 
 COUNTERS = 1 << 20  # shingles are counted by the first 20 bits of their hash: 8 MB in all
 PIECES = 64
+SLOTS = 1 << 26  # of a bitmap with the documents whose sets are needed: 8 MB
 PIVOT_ROUNDS = 2
 FEW = 12  # points that a region may have to be joined outright, so there are at most 6 pairs for each point
 CELL_SHINGLES = 400_000
@@ -108,15 +109,38 @@ def _postings(words: int, percent: int, frequency) -> Callable[[Batches], Batche
     return run
 
 
-def _as_sets(words: int) -> Callable[[Batches], Batches]:
+def _mark(rows: pd.DataFrame) -> pd.DataFrame:
+    """One piece of the bitmap, from distinct slots."""
+    bits = np.zeros(SLOTS // PIECES, bool)
+    bits[rows["slot"] // PIECES] = True
+    return pd.DataFrame({"piece": [rows["slot"].iloc[0] % PIECES], "bits": [np.packbits(bits).tobytes()]})
+
+
+def _as_sets(words: int, bitmap) -> Callable[[Batches], Batches]:
+    """The sets of the marked documents, and of the few that share a slot with one."""
     def run(batches: Batches) -> Batches:
         for batch in batches:
+            slot = np.asarray(batch.column("slot"))
+            marks = bitmap.value[slot % PIECES, slot // PIECES // 8]
+            batch = batch.filter(pa.array(marks >> (7 - slot // PIECES % 8) & 1 == 1))
             sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").cast(pa.int64()),
                                               "shingles": pa.array(sets, pa.binary())})
     return run
 
 
+def _sets_of(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
+    """Shingle sets of the needed documents, without moving any text between executors."""
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(SLOTS)).alias("slot")
+    pieces = (needed.select(slot).distinct().groupBy(F.pmod("slot", F.lit(PIECES)))
+              .applyInPandas(_mark, "piece long, bits binary").collect())
+    bitmap = np.zeros((PIECES, SLOTS // PIECES // 8), np.uint8)
+    for r in pieces:
+        bitmap[r["piece"]] = np.frombuffer(r["bits"], np.uint8)
+    return docs.where("doc_id is not null").select("doc_id", "text", slot).mapInArrow(
+        _as_sets(words, docs.sparkSession.sparkContext.broadcast(bitmap)), "doc_id long, shingles binary")
+
+
 def _likely_pairs(percent: int) -> Callable[[Batches], Batches]:
     """Keep the pairs (a, b) whose sketches x and y allow a link."""
     def run(batches: Batches) -> Batches:
@@ -224,8 +248,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         _likely_pairs(percent), "a long, b long"), "pairs")
     regions = scratch.keep(regions.join(points.where(F.col("count") > FEW), "shingle").drop("count"), "large-regions")
     needed = regions.select("doc_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
-    sets = scratch.keep(docs.join(needed, "doc_id", "left_semi").mapInArrow(
-        _as_sets(words), "doc_id long, shingles binary"), "sets")
+    sets = scratch.keep(_sets_of(docs, needed, words), "sets")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     for k in range(PIVOT_ROUNDS):

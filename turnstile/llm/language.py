@@ -103,10 +103,12 @@ def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, seed: i
     language teach nothing, and without any labelled rows every text is `und`.
     """
     key = F.xxhash64(F.lit(seed), "doc_id")
-    share = labelled.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_rows"))
-    near = F.pmod(key, F.lit(1 << 40)) * F.col("_rows") < F.lit(float(1 << 40)) * per_language
-    sample = (labelled.join(share, F.col("lang") == F.col("_lang"))
-              .where(near & F.col("text").isNotNull()).select("text", "lang", key.alias("key")))
+    counts = labelled.where("lang is not null").groupBy("lang").count().collect()
+    share = F.lit(0.0)  # of each language's rows; languages are few
+    for r in counts:
+        share = F.when(F.col("lang") == r["lang"], F.lit(per_language / r["count"])).otherwise(share)
+    near = F.pmod(key, F.lit(1 << 40)) < share * F.lit(float(1 << 40))
+    sample = labelled.where(near & F.col("text").isNotNull()).select("text", "lang", key.alias("key"))
     rows = sorted(sample.collect(), key=lambda r: (r["key"], r["text"]))
     return LanguageModel.fit([r["text"] for r in rows], [r["lang"] for r in rows])
 

@@ -9,7 +9,7 @@ import unicodedata
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 
 
 class _Letters(dict):

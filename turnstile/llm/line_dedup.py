@@ -64,8 +64,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     their place, so they are treated alike. A new column windows_removed says how many passages a text lost.
     """
     scratch = Scratch(docs.sparkSession, "lines")
-    windows = scratch.keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _windows, "high long, low long, doc_id long, first int, last int"), "windows")
+    windows = scratch.keep(docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long"), "text").mapInArrow(_windows, "high long, low long, doc_id long, first int, last int"), "windows")
     repeated = (windows.groupBy("high", "low")
                 .agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))

@@ -80,6 +80,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         k, copies = last[at]
         take[k] += copies
         at -= copies * int(lengths[k])
+    # If only long documents are left for a wide gap, one of them may come nearer from above.
+    gap = budget - int(lengths @ take)
+    spare = np.flatnonzero((counts > take) & (lengths < 2 * gap))
+    if len(spare):
+        take[spare[np.argmin(np.abs(lengths[spare] - gap))]] += 1
     return take
 
 
@@ -87,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
                 seed: int = 0) -> DataFrame:
     """Add to `docs` how often the mix takes each document, so that sources come near their targets.
 
-    `docs` has doc_id, text and source; all columns stay, and these are added: size (words), source_size
+    `docs` has doc_id, text and source; other columns stay, and these are added or replaced: size (words), source_size
     (words of the source), target (words that the mix wants of it) and copies (0 to `repeats`). Sources
     in code point order, null last, weigh as in `weights`, over and over, and share as many words as there
     are. A source gives each document at most `repeats` times; what it can't give is shared among the
@@ -95,6 +100,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
     taken alike. Documents without words never matter to a target and are taken like their source's others,
     without the extra copy. The sources are listed on the driver, so there should be thousands at most.
     """
+    docs = docs.drop("size", "source_size", "target", "copies")
     sized = docs.withColumn("size", word_count(F.col("text")))
     key = F.xxhash64(F.lit(seed), "doc_id")
     own_bin, own_key = F.shiftrightunsigned(key, 54), key.bitwiseAND(F.lit((1 << 54) - 1))
@@ -127,8 +133,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
     mixed = _with(_with(sized, goals, "source"), last, "source", "size", how="left")
     extra = F.coalesce((own_bin < F.col("last_bin")) | (own_bin == F.col("last_bin")) & (own_key <= F.col("last")),
                        F.lit(False))
+    added = ["size", "source_size", "target", "copies"]
     return mixed.withColumn("copies", F.col("whole") + extra.cast("long")).select(
-        *docs.columns, "size", "source_size", "target", "copies")
+        *[c for c in docs.columns if c not in added], *added)
 
 
 def _with(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

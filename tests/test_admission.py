@@ -59,11 +59,11 @@ def test_admission_matches_row_by_row(spark, seed):
     assert all(r.booking_id is None for r in got if r.outcome != "accepted")
 
 
-@pytest.mark.parametrize("seed,local_limit", [(4, 0), (5, 0), (6, 0), (4, 10), (5, 1000)])
-def test_class_limit_admission_matches_row_by_row(spark, seed, local_limit):
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_class_limit_admission_matches_row_by_row(spark, seed):
     t, reqs, model = random_world(spark, seed)
     expected = admit_row_by_row(**model, with_limit=True)
-    got = class_limit.admit_bookings_with_class_limit(t, reqs, AS_OF, local_limit=local_limit).collect()
+    got = class_limit.admit_bookings_with_class_limit(t, reqs, AS_OF).collect()
     assert {r.seq: r.outcome for r in got} == expected
     assert "class_limit" in set(expected.values()) or seed != 4
 
@@ -85,8 +85,14 @@ def test_accepted_plus_rejected_is_the_batch(spark):
 def test_dense_ids_and_running_counts_cross_buckets(spark):
     # Width 4 forces many buckets, so offsets must carry across bucket edges.
     df = spark.createDataFrame([(s, s % 3) for s in [5, 1, 9, 2, 30, 7, 12, 13, 40, 41]], "seq long, k long")
-    ids = {r.seq: r.new_id for r in dense_ids(df, "seq", 100, width=4).collect()}
+    ids = {r.seq: r.new_id for r in dense_ids(df, "seq", 100, bucket_bits=2, group_bits=4).collect()}
     assert [ids[s] for s in sorted(ids)] == list(range(101, 111))
-    counts = {r.seq: r.earlier for r in running_count(df, ["k"], "seq", width=4).collect()}
+    counts = {r.seq: r.earlier for r in running_count(df, ["k"], "seq", bucket_bits=2, group_bits=4).collect()}
     for s, k in [(r.seq, r.k) for r in df.collect()]:
         assert counts[s] == len([x for x in ids if x % 3 == k and x < s])
+
+
+def test_one_far_off_seq_leaves_ids_dense(spark):
+    df = spark.createDataFrame([(s,) for s in [3, 10**13, 1, 70_000, 2]], "seq long")
+    ids = {r.seq: r.new_id for r in dense_ids(df, "seq", 7).collect()}
+    assert ids == {1: 8, 2: 9, 3: 10, 70_000: 11, 10**13: 12}

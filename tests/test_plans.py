@@ -50,9 +50,9 @@ def test_running_count_windows_split_hot_keys(spark):
     from turnstile.operators.ids import running_count
 
     df = spark.createDataFrame([(s, 1) for s in range(1, 200)], "seq long, class_id long")
-    text = plan_of(running_count(df, ["class_id"], "seq", width=16))
+    text = plan_of(running_count(df, ["class_id"], "seq", bucket_bits=4))
     windows = [line for line in text.splitlines() if "windowspecdefinition" in line]
-    assert windows and all("_bucket" in line for line in windows)
+    assert windows and all("_bucket" in line or "_group" in line for line in windows)
 
 
 def test_tables_open_only_what_a_job_uses(spark, t, tmp_path):

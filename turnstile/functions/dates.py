@@ -43,11 +43,11 @@ def add_months_rollover(d: Column | str, months: Column | str) -> Column:
     return F.date_add(F.add_months(F.trunc(d, "MM"), m), F.dayofmonth(d) - 1)
 
 
-_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def parse_ymd(c: Column | str) -> Column:
-    """Parse year-month-day text (four-digit year, 1-2 digit month and day) to a date.
+    """Parse year-month-day text (four-digit year from 0001, 1-2 digit month and day) to a date.
 
     Anything else, including impossible days such as 1990-02-30, gives NULL.
     """

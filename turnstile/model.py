@@ -79,6 +79,11 @@ INTAKE_SCHEMAS: dict[str, T.StructType] = {
         _f("channel", S)]),
 }
 
+# The log of members entering classes.
+LOG_SCHEMAS: dict[str, T.StructType] = {
+    "check_in": T.StructType([_f("seq", L), _f("member_id", L), _f("class_id", L), _f("checked_in_at", TS)]),
+}
+
 # Parents before children: the order a bulk load must follow.
 LOAD_ORDER = ("membership_plan", "class_type", "trainer", "gym_member", "subscription",
               "payment", "class_session", "booking")

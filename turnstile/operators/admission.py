@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.dates import as_of_ts
 from turnstile.model import AS_OF, CONFIRMED, Tables
 from turnstile.operators.classes import confirmed_counts
-from turnstile.operators.ids import DEFAULT_WIDTH, bucket_width, dense_ids, high_water_mark, running_count
+from turnstile.operators.ids import dense_ids, high_water_mark, running_count
 from turnstile.operators.quality import valid_subscription_counts
 from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq
@@ -38,7 +38,7 @@ def _flag(df: DataFrame, key: list[str], name: str) -> DataFrame:
 
 
 def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
-                      width: int | None = None, scratch: Scratch | None = None) -> DataFrame:
+                      scratch: Scratch | None = None) -> DataFrame:
     """Per distinct seq: eligibility, parent existence, stored pair and first-of-pair flags,
     the class's capacity and confirmed count, and `earlier` = earlier candidates in the class.
 
@@ -68,8 +68,7 @@ def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF
     flagged = flagged.withColumn("candidate", candidate)
     if scratch is not None:
         flagged = scratch.keep(flagged, "flagged")
-    return running_count(flagged, ["class_id"], "seq",
-                         flag=F.col("candidate"), out="earlier", width=bucket_width(requests, "seq", width))
+    return running_count(flagged, ["class_id"], "seq", flag=F.col("candidate"), out="earlier")
 
 
 def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
@@ -81,8 +80,7 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
     passes its own `scratch` may drop it once it has written what it needs.
     """
     scratch = scratch or Scratch(requests.sparkSession, "admission")
-    width = bucket_width(requests, "seq", None)
-    c = classify_requests(t, requests, as_of, width, scratch)
+    c = classify_requests(t, requests, as_of, scratch)
     taken = F.col("confirmed") + F.col("earlier")
     outcome = (F.when(~F.col("eligible"), "no_subscription")
                .when(~(F.col("member_known") & F.col("class_known")), "missing_parent")
@@ -91,14 +89,12 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
                .otherwise("accepted"))
     decided = scratch.keep(c.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome"),
                            "decided")
-    return with_booking_ids(t, decided, base_id, width)
+    return with_booking_ids(t, decided, base_id)
 
 
-def with_booking_ids(t: Tables, decided: DataFrame, base_id: int | None = None,
-                     width: int = DEFAULT_WIDTH) -> DataFrame:
+def with_booking_ids(t: Tables, decided: DataFrame, base_id: int | None = None) -> DataFrame:
     base = high_water_mark(t.booking, "booking_id") if base_id is None else base_id
-    accepted = dense_ids(decided.where(F.col("outcome") == "accepted"), "seq", base, out="booking_id",
-                         width=width)
+    accepted = dense_ids(decided.where(F.col("outcome") == "accepted"), "seq", base, out="booking_id")
     rejected = decided.where(F.col("outcome") != "accepted").withColumn("booking_id", F.lit(None).cast("long"))
     return accepted.select(*OUTCOME_COLUMNS).unionByName(rejected.select(*OUTCOME_COLUMNS))
 
@@ -131,8 +127,7 @@ def channel_outcomes(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
 
 def assign_ids(batch: DataFrame, existing: DataFrame, id_col: str) -> DataFrame:
     """New dense ids above every id used before, increasing in seq order."""
-    return dense_ids(distinct_seq(batch).select("seq"), "seq", high_water_mark(existing, id_col),
-                     width=bucket_width(batch, "seq", None))
+    return dense_ids(distinct_seq(batch).select("seq"), "seq", high_water_mark(existing, id_col))
 
 
 ADMIT_BOOKINGS_SQL = """

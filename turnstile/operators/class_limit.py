@@ -10,16 +10,13 @@ still-open candidate, with `acc` = earlier accepted and `open` = earlier still o
 * rejected when acc alone already fills the class or the month;
 * otherwise it stays open.
 
-The earliest open candidate always resolves, so every round makes progress. Once the
-open requests number at most `local_limit` (a count checked before each round), they
-are settled in one task by a sequential sweep in seq order, which needs only the
-accepted counts the rounds have already fixed; above that bound rounds continue, so no
-unbounded set ever lands in one task. Before the
-first round, candidates whose class and member-month both have room for every candidate
-they hold are accepted outright, so only contested groups take part in the rounds. Each
-round's state is written as a table on the shared folder and read back, which keeps
-every round's plan as small as the first. Rejected requests take no seat and no
-monthly slot.
+The earliest open candidate always resolves, so every round makes progress, and the rounds go
+on until nothing is open. Open rows carry their counts of earlier acceptances along, so a round
+only adds what the last one accepted, in classes and member-months that still hold an open row.
+Before the first round, candidates whose class and member-month both have room for every
+candidate they hold are accepted outright. Each round's state is written as a table on the
+shared folder and read back, which keeps every round's plan as small as the first. Rejected
+requests take no seat and no monthly slot.
 """
 
 from __future__ import annotations
@@ -33,13 +30,13 @@ from turnstile.model import AS_OF, Tables
 from turnstile.operators.admission import with_booking_ids
 from turnstile.operators.audits import monthly_confirmed
 from turnstile.operators.classes import confirmed_counts
-from turnstile.operators.ids import bucket_width, running_sums
+from turnstile.operators.ids import running_sums
 from turnstile.operators.quality import valid_subscription_counts
 from turnstile.operators.subscriptions import current_subscription_any_plan, plans
-from turnstile.operators.sweep import ACCEPTED, OPEN, REJECTED, settle_in_order
 from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq
 
+OPEN, ACCEPTED, REJECTED = range(3)
 
 
 def _static(t: Tables, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -67,44 +64,27 @@ def _static(t: Tables, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     return out.withColumn("candidate", F.col("eligible") & F.col("known") & F.col("fresh"))
 
 
-def _round(resolved: DataFrame, open_: DataFrame, width: int) -> DataFrame:
-    """New state for the open rows. Counts are taken only inside classes and member-months
-    that still hold an open row, so late rounds touch a small part of the batch."""
-    rows = resolved.unionByName(open_)
-    in_open_class = rows.join(open_.select("class_id").distinct(), "class_id", "left_semi")
-    in_open_month = rows.join(open_.select("member_id", "month").distinct(), ["member_id", "month"], "left_semi")
-    by_class = (running_sums(in_open_class, ["class_id"], "seq",
-                             {"acc_c": F.col("state") == ACCEPTED, "open_c": F.col("state") == OPEN}, width)
-                .where(F.col("state") == OPEN).select("seq", "acc_c", "open_c"))
-    by_month = (running_sums(in_open_month, ["member_id", "month"], "seq",
-                             {"acc_m": F.col("state") == ACCEPTED, "open_m": F.col("state") == OPEN}, width)
-                .where(F.col("state") == OPEN).select("seq", "acc_m", "open_m"))
-    counted = open_.join(by_class, "seq").join(by_month, "seq")
+def _earlier(open_: DataFrame, fresh: DataFrame, keys: list[str], suffix: str) -> DataFrame:
+    """Per open row: earlier rows of its group that the last round accepted, and that are open."""
+    rows = (open_.select("seq", *keys, F.lit(False).alias("accepted"))
+            .unionByName(fresh.select("seq", *keys, F.lit(True).alias("accepted"))))
+    busy = rows.join(open_.select(*keys).distinct(), keys, "left_semi")
+    counted = running_sums(busy, keys, "seq", {f"new_{suffix}": F.col("accepted"), f"open_{suffix}": ~F.col("accepted")})
+    return counted.where(~F.col("accepted")).select("seq", f"new_{suffix}", f"open_{suffix}")
+
+
+def _round(open_: DataFrame, fresh: DataFrame) -> DataFrame:
+    """New state for the open rows, which carry their counts of earlier acceptances from round
+    to round; only the rows accepted last (`fresh`) are added."""
+    counted = (open_.join(_earlier(open_, fresh, ["class_id"], "c"), "seq")
+               .join(_earlier(open_, fresh, ["member_id", "month"], "m"), "seq")
+               .withColumns({"acc_c": F.col("acc_c") + F.col("new_c"), "acc_m": F.col("acc_m") + F.col("new_m")}))
     no_limit = F.col("slots").isNull()
     sure_yes = ((F.col("acc_c") + F.col("open_c") < F.col("seats"))
                 & (no_limit | (F.col("acc_m") + F.col("open_m") < F.col("slots"))))
     sure_no = (F.col("acc_c") >= F.col("seats")) | (~no_limit & (F.col("acc_m") >= F.col("slots")))
     state = F.when(sure_no, F.lit(REJECTED)).when(sure_yes, F.lit(ACCEPTED)).otherwise(F.lit(OPEN))
-    return counted.withColumn("state", state).drop("acc_c", "open_c", "acc_m", "open_m")
-
-
-def _sweep_input(resolved: DataFrame, open_: DataFrame, width: int) -> DataFrame:
-    """Open rows with base_c / base_m: settled acceptances earlier in their class / month."""
-    rows = resolved.unionByName(open_)
-    in_class = rows.join(open_.select("class_id").distinct(), "class_id", "left_semi")
-    in_month = rows.join(open_.select("member_id", "month").distinct(), ["member_id", "month"], "left_semi")
-    by_class = (running_sums(in_class, ["class_id"], "seq", {"base_c": F.col("state") == ACCEPTED}, width)
-                .where(F.col("state") == OPEN).select("seq", "base_c"))
-    by_month = (running_sums(in_month, ["member_id", "month"], "seq", {"base_m": F.col("state") == ACCEPTED},
-                             width)
-                .where(F.col("state") == OPEN).select("seq", "base_m"))
-    return open_.join(by_class, "seq").join(by_month, "seq")
-
-
-def _settle_locally(open_: DataFrame, resolved: DataFrame, width: int) -> DataFrame:
-    sweep_in = _sweep_input(resolved, open_, width).withColumn("_all", F.lit(0))
-    decided = sweep_in.groupBy("_all").applyInPandas(settle_in_order, "seq long, state int")
-    return open_.drop("state").join(decided, "seq")
+    return counted.withColumn("state", state).drop("new_c", "open_c", "new_m", "open_m")
 
 
 def _initial_state(static: DataFrame) -> DataFrame:
@@ -117,40 +97,26 @@ def _initial_state(static: DataFrame) -> DataFrame:
              & (F.col("slots").isNull() | (F.col("n_month") <= F.col("slots"))))
     return (cands.join(per_class, "class_id").join(per_month, ["member_id", "month"])
             .withColumn("state", F.when(roomy, F.lit(ACCEPTED)).otherwise(F.lit(OPEN)))
+            .withColumns({"acc_c": F.lit(0).cast("long"), "acc_m": F.lit(0).cast("long")})
             .drop("n_class", "n_month"))
 
 
-LOCAL_LIMIT = 500_000
-
-
 def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
-                                    max_rounds: int | None = None, local_limit: int = LOCAL_LIMIT,
                                     scratch: Scratch | None = None) -> DataFrame:
     """Outcome per distinct seq: no_subscription, missing_parent, class_full, duplicate,
     class_limit or accepted, with booking ids for the accepted."""
     scratch = scratch or Scratch(requests.sparkSession, "class_limit_admission")
-    width = bucket_width(requests, "seq", None)
     static = scratch.keep(_static(t, requests, as_of), "static")
-    start = scratch.keep(_initial_state(static), "round-0")
-    resolved_path = "resolved"
-    resolved = scratch.keep(start.where(F.col("state") != OPEN), resolved_path)
-    open_ = scratch.keep(start.where(F.col("state") == OPEN), "open-0")
-    rounds = 0
-    while (n_open := open_.count()) > 0:
-        if n_open <= local_limit:
-            resolved = scratch.append(_settle_locally(open_, resolved, width), resolved_path)
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"booking admission still open after {rounds} rounds")
+    step, rounds = scratch.keep(_initial_state(static), "round-0"), 0
+    settled = scratch.append(step.where(F.col("state") != OPEN), "settled")
+    while not (open_ := step.where(F.col("state") == OPEN)).isEmpty():
         rounds += 1
-        step = scratch.keep(_round(resolved, open_, width), f"step-{rounds}")
-        resolved = scratch.append(step.where(F.col("state") != OPEN), resolved_path)
-        open_ = scratch.keep(step.where(F.col("state") == OPEN), f"open-{rounds}")
-    cands = resolved
-    final = static.join(cands.select("seq", "state"), "seq", "left")
+        step = scratch.keep(_round(open_, step.where(F.col("state") == ACCEPTED)), f"round-{rounds}")
+        settled = scratch.append(step.where(F.col("state") != OPEN), "settled")
+    final = static.join(settled.select("seq", "state"), "seq", "left")
     counted = running_sums(
-        running_sums(final, ["class_id"], "seq", {"acc_c": F.col("state") == ACCEPTED}, width),
-        ["member_id", "month"], "seq", {"acc_m": F.col("state") == ACCEPTED}, width)
+        running_sums(final, ["class_id"], "seq", {"acc_c": F.col("state") == ACCEPTED}),
+        ["member_id", "month"], "seq", {"acc_m": F.col("state") == ACCEPTED})
     outcome = (F.when(~F.col("eligible"), "no_subscription")
                .when(~F.col("known"), "missing_parent")
                .when(F.col("acc_c") >= F.col("seats"), "class_full")
@@ -159,6 +125,4 @@ def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.da
                .otherwise("accepted"))
     decided = scratch.keep(counted.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome"),
                            "decided")
-    return scratch.keep(with_booking_ids(t, decided, width=width), "outcomes")
-
-
+    return scratch.keep(with_booking_ids(t, decided), "outcomes")

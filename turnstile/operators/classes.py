@@ -11,10 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import as_of_ts, day_start
+from turnstile.functions.dates import as_of_ts, day_start, today
 from turnstile.functions.similarity import fuzzy_match
-from turnstile.functions.text import full_name, nocase
+from turnstile.functions.text import full_name, nocase, strip_ws
 from turnstile.model import AS_OF, CONFIRMED, Tables
+from turnstile.operators.cleaning import reasons
+
+MIN_MINUTES = 15
 
 SCHEDULE_COLUMNS = ["class_id", "class_name", "type_name", "trainer_name", "starts_at",
                     "minutes", "capacity"]
@@ -29,13 +32,9 @@ def confirmed_counts(booking: DataFrame) -> DataFrame:
 
 
 def _named_classes(t: Tables, classes: DataFrame | None = None) -> DataFrame:
-    """Classes with an existing type and trainer, carrying their names.
-
-    class_type is a fixed catalog of a few rows, so it is broadcast; trainers grow with
-    the data and are left to the planner's size-checked choice.
-    """
+    """Classes with an existing type and trainer, carrying their names."""
     classes = t.class_session if classes is None else classes
-    types = F.broadcast(t.class_type.select("type_id", "type_name"))
+    types = t.class_type.select("type_id", "type_name")
     trainers = t.trainer.select("trainer_id", full_name().alias("trainer_name"))
     return classes.join(types, "type_id").join(trainers, "trainer_id")
 
@@ -51,6 +50,28 @@ def class_schedule(t: Tables) -> DataFrame:
     return _named_classes(t).select(*SCHEDULE_COLUMNS).orderBy("starts_at", "class_id")
 
 
+def class_labels(t: Tables) -> DataFrame:
+    """The class list as text for exports: name, type, trainer, start, and free seats out of capacity."""
+    text = lambda c: F.coalesce(c, F.lit("\u2014"))  # a dash where there is no text
+    trainers = t.trainer.select("trainer_id", full_name().alias("trainer_name"))
+    rows = t.class_session.join(t.class_type.select("type_id", "type_name"), "type_id").join(trainers, "trainer_id")
+    seats = F.concat(F.col("free_seats").cast("string"), F.lit("/"), F.col("capacity").cast("string"))
+    return _with_free_seats(rows, t.booking).select(
+        "class_id", text(F.col("class_name")).alias("class_label"), text(F.col("type_name")).alias("type_label"),
+        text(F.col("trainer_name")).alias("trainer_label"),
+        text(F.date_format("starts_at", "dd/MM/yyyy HH:mm")).alias("time_label"), text(seats).alias("seats_label"))
+
+
+def check_class_forms(requests: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Every rule of the class form that each request breaks, whether or not it could be scheduled."""
+    codes = reasons(
+        (F.col("class_name").isNull() | (strip_ws("class_name") == ""), "name_blank"),
+        (F.col("trainer_id").isNull(), "no_trainer"), (F.col("type_id").isNull(), "no_type"),
+        (F.to_date("starts_at") < today(as_of), "past_date"),
+        (F.col("minutes") < MIN_MINUTES, "too_short"), (F.col("capacity") < 1, "no_seats"))
+    return requests.select("seq", "starts_at", codes.alias("codes")).withColumn("ok", F.size("codes") == 0)
+
+
 def _availability(t: Tables, classes: DataFrame | None = None) -> DataFrame:
     return _with_free_seats(_named_classes(t, classes), t.booking).select(*AVAILABILITY_COLUMNS)
 
@@ -151,7 +172,7 @@ def class_type_catalog(t: Tables) -> DataFrame:
 
 def class_type_stats(t: Tables) -> DataFrame:
     """Per type over all classes: number of classes, mean minutes and total seats."""
-    return (t.class_session.join(F.broadcast(t.class_type.select("type_id", "type_name")), "type_id")
+    return (t.class_session.join(t.class_type.select("type_id", "type_name"), "type_id")
             .groupBy("type_name")
             .agg(F.count(F.lit(1)).alias("classes"),
                  F.avg("minutes").cast("double").alias("mean_minutes"),
@@ -177,7 +198,7 @@ def attendance_by_class(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
 
 def class_popularity_peak_hours(t: Tables) -> DataFrame:
     """Confirmed bookings per class type and start hour, densely ranked (1 = busiest)."""
-    classes = (t.class_session.join(F.broadcast(t.class_type.select("type_id", "type_name")), "type_id")
+    classes = (t.class_session.join(t.class_type.select("type_id", "type_name"), "type_id")
                .select("class_id", "type_name", F.hour("starts_at").alias("hour")))
     per_class = classes.join(confirmed_counts(t.booking), "class_id", "left")
     grid = (per_class.groupBy("type_name", "hour")
@@ -374,3 +395,10 @@ SELECT tr.trainer_id, tr.first_name || ' ' || tr.last_name AS trainer_name,
          / sum(c.capacity) END AS fill_rate
 FROM class_session c JOIN trainer tr ON tr.trainer_id = c.trainer_id
 GROUP BY tr.trainer_id, tr.first_name, tr.last_name, 3"""
+CLASS_LABELS_SQL = """
+SELECT c.class_id, coalesce(c.class_name, '\u2014') AS class_label, coalesce(ty.type_name, '\u2014') AS type_label,
+       coalesce(t.first_name || ' ' || t.last_name, '\u2014') AS trainer_label,
+       coalesce(strftime(c.starts_at, '%d/%m/%Y %H:%M'), '\u2014') AS time_label,
+       coalesce((c.capacity - (SELECT count(*) FROM booking b WHERE b.class_id = c.class_id AND b.status = 'confirmada'))
+                || '/' || c.capacity, '\u2014') AS seats_label
+FROM class_session c JOIN class_type ty ON ty.type_id = c.type_id JOIN trainer t ON t.trainer_id = c.trainer_id"""

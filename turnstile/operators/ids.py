@@ -1,11 +1,12 @@
-"""Exact, partition-independent running ranks and dense ids.
+"""Exact, partition-independent running counts and dense ids.
 
 A global row_number() would pull every row through a single task, and
 monotonically_increasing_id() depends on how the data happens to be split. Instead the
-order column is cut into fixed-width ranges ("buckets"): rows are counted per bucket
-(a small table), running totals of those counts give each bucket's offset, and a
-row_number() inside each bucket finishes the rank. No task ever holds more than one
-bucket, however skewed the grouping key is.
+order column is cut into buckets of a fixed width: rows are counted per bucket, running
+totals of those counts give each bucket's offset, and a window inside each bucket finishes
+the count. The totals run in two levels, over groups of buckets and over the buckets of each
+group, so no task holds more than one bucket or one group's totals, whatever the range of the
+order column and however skewed the grouping key is.
 """
 
 from __future__ import annotations
@@ -15,44 +16,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_WIDTH = 1 << 16
-MAX_BUCKETS = 100_000
+BUCKET_BITS = 16  # a bucket spans 65,536 order values
+GROUP_BITS = 32  # and a group 65,536 buckets
 
 
-def _bucket(order_col: str, width: int) -> Column:
-    return F.floor(F.col(order_col) / F.lit(width)).cast("long")
+def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, flags: dict[str, Column],
+                 bucket_bits: int = BUCKET_BITS, group_bits: int = GROUP_BITS) -> DataFrame:
+    """For each name in `flags`, add a column counting earlier rows of the same key group, in
+    `order_col` order, whose flag is true. Order values are whole numbers, unique within a group."""
+    keys = list(keys)
+    tmp = {name: "_f_" + name for name in flags}
+    tagged = df.withColumns({"_group": F.shiftright(F.col(order_col).cast("long"), group_bits),
+                             "_bucket": F.shiftright(F.col(order_col).cast("long"), bucket_bits)})
+    tagged = tagged.withColumns(
+        {tmp[n]: F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("long") for n, c in flags.items()})
+    per_bucket = tagged.groupBy(*keys, "_group", "_bucket").agg(*[F.sum(c).alias(c) for c in tmp.values()])
+    per_group = per_bucket.groupBy(*keys, "_group").agg(*[F.sum(c).alias(c) for c in tmp.values()])
+    groups = per_group.select(*keys, "_group", *_earlier(tmp, "_g_", Window.partitionBy(*keys).orderBy("_group")))
+    buckets = per_bucket.select(*keys, "_group", "_bucket", *_earlier(
+        tmp, "_b_", Window.partitionBy(*keys, "_group").orderBy("_bucket")))
+    offsets = _join_null_safe(buckets, groups, [*keys, "_group"]).select(
+        *keys, "_bucket", *[(F.col("_g_" + n) + F.col("_b_" + n)).alias("_o_" + n) for n in flags])
+    inside = _earlier(tmp, "_i_", Window.partitionBy(*keys, "_bucket").orderBy(order_col))
+    out = _join_null_safe(tagged, offsets, [*keys, "_bucket"]).select("*", *inside)
+    return (out.withColumns({n: F.col("_o_" + n) + F.col("_i_" + n) for n in flags})
+            .drop("_group", "_bucket", *tmp.values(), *[p + n for n in flags for p in ("_o_", "_i_")]))
 
 
-def bucket_width(df: DataFrame, order_col: str, width: int | None) -> int:
-    """`width` if given; otherwise wide enough that the order range spans at most
-    MAX_BUCKETS buckets (and never below DEFAULT_WIDTH), which keeps every offsets window
-    (one row per bucket, or per key and bucket) bounded. Call it on the raw input whose
-    order column the later steps carry (a one-column scan), not on a derived plan."""
-    if width:
-        return width
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return DEFAULT_WIDTH
-    return max(DEFAULT_WIDTH, -(-(int(hi) - int(lo) + 1) // MAX_BUCKETS))
+def _earlier(tmp: dict[str, str], prefix: str, window) -> list[Column]:
+    """The sums over the rows before the current one."""
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    return [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(prefix + n) for n, c in tmp.items()]
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order_col: str, flag: Column | None = None,
-                  out: str = "earlier", width: int = DEFAULT_WIDTH) -> DataFrame:
+                  out: str = "earlier", **bits: int) -> DataFrame:
     """Add `out`: how many rows of the same key group come before this one in `order_col`
-    order and satisfy `flag` (all rows when flag is None). Order values must be unique
-    within a group."""
-    keys = list(keys)
-    f = (F.lit(1) if flag is None else F.when(flag, F.lit(1)).otherwise(F.lit(0))).cast("long")
-    tagged = df.withColumn("_bucket", _bucket(order_col, width)).withColumn("_flag", f)
-    per_bucket = tagged.groupBy(*keys, "_bucket").agg(F.sum("_flag").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "_bucket",
-                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = (Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return (_join_null_safe(tagged, offsets, [*keys, "_bucket"])
-            .withColumn(out, F.col("_offset") + F.coalesce(F.sum("_flag").over(inside), F.lit(0)))
-            .drop("_bucket", "_flag", "_offset"))
+    order and satisfy `flag` (all rows when flag is None)."""
+    return running_sums(df, keys, order_col, {out: F.lit(True) if flag is None else flag}, **bits)
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,43 +63,16 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond).drop(*["_r_" + k for k in keys])
 
 
-def dense_ids(df: DataFrame, order_col: str, base: int, out: str = "new_id",
-              width: int = DEFAULT_WIDTH) -> DataFrame:
+def dense_ids(df: DataFrame, order_col: str, base: int, out: str = "new_id", **bits: int) -> DataFrame:
     """Add `out` = base + rank of `order_col` (1, 2, 3...) over the whole DataFrame.
 
     Ids are dense, unique and increasing in `order_col`, whatever the partitioning.
-    The bucket-offset window runs over one row per bucket only.
     """
-    tagged = df.withColumn("_bucket", _bucket(order_col, width))
-    per_bucket = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy("_bucket").orderBy(order_col)
-    return (tagged.join(offsets, "_bucket")
-            .withColumn(out, F.lit(base).cast("long") + F.col("_offset") + F.row_number().over(inside))
-            .drop("_bucket", "_offset"))
+    return running_count(df, [], order_col, out=out, **bits).withColumn(
+        out, F.col(out) + F.lit(base + 1).cast("long"))
 
 
 def high_water_mark(df: DataFrame, id_col: str) -> int:
     """Greatest id used so far (0 for an empty table): one scalar brought to the driver."""
     value = df.agg(F.max(id_col)).first()[0]
     return int(value) if value is not None else 0
-
-
-def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, flags: dict[str, Column],
-                 width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Like `running_count`, for several 0/1 flags at once: for each name in `flags`, add a
-    column counting earlier rows of the same key group whose flag is true."""
-    keys = list(keys)
-    tmp = {name: "_f_" + name for name in flags}
-    tagged = df.withColumn("_bucket", _bucket(order_col, width)).withColumns(
-        {tmp[n]: F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("long") for n, c in flags.items()})
-    per_bucket = tagged.groupBy(*keys, "_bucket").agg(*[F.sum(tmp[n]).alias("_n_" + n) for n in flags])
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "_bucket", *[
-        F.coalesce(F.sum("_n_" + n).over(before), F.lit(0)).alias("_o_" + n) for n in flags])
-    inside = (Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    out = _join_null_safe(tagged, offsets, [*keys, "_bucket"]).withColumns({
-        n: F.col("_o_" + n) + F.coalesce(F.sum(tmp[n]).over(inside), F.lit(0)) for n in flags})
-    return out.drop("_bucket", *tmp.values(), *["_o_" + n for n in flags])

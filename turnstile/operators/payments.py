@@ -42,21 +42,19 @@ def payment_history(t: Tables) -> DataFrame:
 def recent_payments(t: Tables, n: int | None = 100) -> DataFrame:
     """The newest n history rows; None gives the whole history.
 
-    The top of the payment table alone is taken first (a map-side top-k, no shuffle of
-    the table), and only those rows are joined. If fewer than n of the newest k payments
-    have their subscription, member and plan, k grows and the step repeats. Any history
-    row outside the newest k payments is older than all of them, so the result is exact.
+    Payments are first cut to those whose subscription, member and plan exist, carrying only
+    their ids and date; names and the other columns are added to the newest n.
     """
-    if not n:
-        return _history(t).select(*HISTORY_COLUMNS).orderBy(*_newest_first())
-    k = n
-    while True:
-        newest = t.payment.orderBy(*_newest_first()).limit(k)
-        joined = _history(t, newest).select(*HISTORY_COLUMNS)
-        found = joined.count()
-        if found >= n or newest.count() < k:
-            return joined.orderBy(*_newest_first()).limit(n)
-        k *= 4
+    rows = t.payment
+    if n:
+        subs = (t.subscription.join(t.gym_member.select("member_id"), "member_id", "left_semi")
+                .join(t.membership_plan.select("plan_id"), "plan_id", "left_semi"))
+        key = ["payment_id", "subscription_id", "paid_on"]
+        newest = (rows.select(*key).join(subs.select("subscription_id"), "subscription_id", "left_semi")
+                  .orderBy(*_newest_first()).limit(n))
+        rows = rows.join(newest, key, "left_semi")
+    history = _history(t, rows).select(*HISTORY_COLUMNS).orderBy(*_newest_first())
+    return history.limit(n) if n else history
 
 
 def payment_filter(t: Tables, as_of: dt.datetime = AS_OF, limit: int | None = 100,

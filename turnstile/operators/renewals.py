@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.dates import add_months_rollover
 from turnstile.model import ACTIVE, AS_OF, SCHEMAS, Tables, WriteResult
-from turnstile.operators.ids import bucket_width, dense_ids, high_water_mark, running_count
+from turnstile.operators.ids import dense_ids, high_water_mark, running_count
 from turnstile.operators.writes import route_payments
 
 RENEWAL_COLUMNS = ["seq", "payment_id", "member_id", "renewed_subscription_id", "subscription_id", "plan_id",
@@ -35,14 +35,12 @@ def renew_on_payment(t: Tables, intake: DataFrame, as_of: dt.datetime = AS_OF) -
     current = t.subscription.select(F.col("subscription_id").alias("renewed_subscription_id"), "plan_id",
                                     F.col("end_date").alias("current_end"))
     months = t.membership_plan.select("plan_id", "months")
-    width = bucket_width(intake, "seq", None)
-    ranked = running_count(paid.join(current, "renewed_subscription_id").join(F.broadcast(months), "plan_id"),
-                           ["member_id"], "seq", out="earlier", width=width)
+    ranked = running_count(paid.join(current, "renewed_subscription_id").join(months, "plan_id"),
+                           ["member_id"], "seq", out="earlier")
     terms = ranked.withColumns({
         "start_date": add_months_rollover("current_end", F.col("months") * F.col("earlier")),
         "end_date": add_months_rollover("current_end", F.col("months") * (F.col("earlier") + 1))})
-    renewals = dense_ids(terms, "seq", high_water_mark(t.subscription, "subscription_id"), out="subscription_id",
-                         width=width)
+    renewals = dense_ids(terms, "seq", high_water_mark(t.subscription, "subscription_id"), out="subscription_id")
     new_subs = renewals.select("subscription_id", "member_id", "plan_id", "start_date", "end_date",
                                F.lit(ACTIVE).alias("status"))
     tables = t.replace(payment=routed.table,

@@ -22,8 +22,8 @@ LISTING_COLUMNS = ["member_id", "subscription_id", "national_id", "full_name", "
 
 
 def plans(t: Tables, *cols: str) -> DataFrame:
-    """The plan catalog is a fixed, small product list: safe to broadcast."""
-    return F.broadcast(t.membership_plan.select("plan_id", *cols))
+    """The plan catalog with some of its columns."""
+    return t.membership_plan.select("plan_id", *cols)
 
 
 def latest_subscription(t: Tables) -> DataFrame:
@@ -134,7 +134,7 @@ def member_status_snapshot(t: Tables, as_of: dt.datetime = AS_OF) -> DataFrame:
     """One row per member row: listed, in the active list, in the inactive list, able to
     book, and the plan of their current subscription."""
     known_plan = t.membership_plan.select("plan_id", F.lit(True).alias("plan_known"))
-    latest = (latest_subscription(t).join(F.broadcast(known_plan), "plan_id", "left")
+    latest = (latest_subscription(t).join(known_plan, "plan_id", "left")
               .withColumn("plan_known", F.coalesce("plan_known", F.lit(False))))
     valid = is_valid(as_of)
     per_latest = latest.groupBy("member_id").agg(

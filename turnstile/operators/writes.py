@@ -16,8 +16,9 @@ from turnstile.functions.text import blank_to_null, strip_ws
 from turnstile.model import (ACTIVE, AS_OF, CANCELLED, COMPLETED, CONFIRMED, EXPIRED, PAYMENT_METHODS, SCHEMAS,
                              SUBSCRIPTION_STATUSES, Tables, WriteResult)
 from turnstile.operators.cleaning import MIN_ID_LENGTH, normalize_records, reasons
-from turnstile.operators.ids import bucket_width, dense_ids, high_water_mark
+from turnstile.operators.ids import dense_ids, high_water_mark
 from turnstile.operators.subscriptions import current_subscription_any_plan, plans
+from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq
 
 
@@ -32,14 +33,14 @@ def _known(df: DataFrame, key: str, name: str, alias: str | None = None) -> Data
 def _finish(checked: DataFrame, id_col: str, base: int) -> tuple[DataFrame, DataFrame]:
     """Split on an empty reason list and number the accepted rows in seq order.
 
-    The checked batch and the numbered rows are checkpointed, so the outcome table, the
-    reject table and the new snapshot all derive from one evaluation (and survive the
-    loss of an executor without recomputing the validation).
+    The checked batch and the numbered rows are written to the shared folder, so the outcome
+    table, the reject table and the new snapshot all derive from one evaluation (and survive
+    the loss of an executor without recomputing the validation).
     """
-    checked = checked.checkpoint()
-    accepted = dense_ids(checked.where(F.size("reasons") == 0), "seq", base, out=id_col,
-                         width=bucket_width(checked, "seq", None))
-    accepted = accepted.withColumn("outcome", F.lit("accepted")).checkpoint()
+    scratch = Scratch(checked.sparkSession, "validated")
+    checked = scratch.keep(checked, "checked")
+    accepted = dense_ids(checked.where(F.size("reasons") == 0), "seq", base, out=id_col)
+    accepted = scratch.keep(accepted.withColumn("outcome", F.lit("accepted")), "accepted")
     rejected = (checked.where(F.size("reasons") > 0).withColumn(id_col, F.lit(None).cast("long"))
                 .withColumn("outcome", F.lit("rejected")))
     return accepted, rejected
@@ -113,10 +114,9 @@ def update_members(t: Tables, forms: DataFrame) -> WriteResult:
               .withColumn("reasons", reasons((F.coalesce("held", F.lit(False))
                                               | (F.col("first_claim") < F.col("seq")), "duplicate"))))
     accepted = judged.where(F.size("reasons") == 0).withColumn("outcome", F.lit("accepted"))
-    losers = checked.join(last_valid, ["member_id", "seq"], "left_anti").withColumn(
+    losers = (checked.where("member_known").join(last_valid, ["member_id", "seq"], "left_anti").withColumn(
         "reasons", reasons((F.col("missing"), "missing_required"), (F.col("bad"), "bad_value"),
-                           (F.col("valid") & ~F.col("member_known"), "missing_parent"),
-                           (F.col("valid") & F.col("member_known"), "superseded")))
+                           (F.col("valid"), "superseded"))))
     rejected = (judged.where(F.size("reasons") > 0).unionByName(losers, allowMissingColumns=True)
                 .withColumn("outcome", F.lit("rejected")))
     edits = accepted.select("member_id", *[F.col(c).alias("_new_" + c) for c in MEMBER_FIELDS if c != "birth_date"],
@@ -277,7 +277,7 @@ def schedule_classes(t: Tables, requests: DataFrame) -> WriteResult:
     """Validate class requests (name, positive minutes and seats, known trainer and type) and
     append accepted classes. Trainer clashes are not checked here."""
     trainers = _known(t.trainer, "trainer_id", "trainer_known")
-    types = F.broadcast(_known(t.class_type, "type_id", "type_known"))
+    types = _known(t.class_type, "type_id", "type_known")
     checked = requests.join(trainers, "trainer_id", "left").join(types, "type_id", "left").withColumn(
         "reasons", reasons(
             (F.col("class_name").isNull() | (F.col("class_name") == ""), "missing_required"),
@@ -323,7 +323,7 @@ def restrict_delete(t: Tables) -> DataFrame:
 
 def cascade_key_update(t: Tables, mapping: DataFrame) -> Tables:
     """Apply (old_id, new_id) plan id changes to the plans and to every subscription."""
-    m = F.broadcast(mapping.select(F.col("old_id").alias("plan_id"), "new_id"))
+    m = mapping.select(F.col("old_id").alias("plan_id"), "new_id")
     plan = t.membership_plan.join(m, "plan_id", "left").withColumn(
         "plan_id", F.coalesce("new_id", "plan_id")).select(*SCHEMAS["membership_plan"].fieldNames())
     subs = t.subscription.join(m, "plan_id", "left").withColumn(

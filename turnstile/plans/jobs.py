@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.model import Tables
-from turnstile.operators import (admission, audits, class_limit, classes, cleaning, dashboard, members, payments,
+from turnstile.model import INTAKE_SCHEMAS, Tables
+from turnstile.operators import (admission, attendance, audits, class_limit, classes, cleaning, dashboard, members, payments,
                                  quality, renewals,
                                  subscriptions, writes)
 from turnstile.plans.session import new_run_dir
@@ -63,15 +63,36 @@ def low_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts split into 'full' (no free seat) and 'low' (1 to 3), each tier's size and its."""
+    """Alerts split into 'full' (no free seat) and 'low' (1 to 3), each tier's size and first classes."""
     return classes.alert_tiers(_t(spark, data_dir))
 
 
 def class_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes whose name, trainer or type contains the term, or whose name or trainer is."""
+    """Classes whose name, trainer or type contains the term, or whose name or trainer is similar."""
     return classes.class_search(_t(spark, data_dir))
 
 
+def class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class list as export-ready text."""
+    return classes.class_labels(_t(spark, data_dir))
+
+
+def check_class_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form rules broken by next week's class requests, before they are scheduled."""
+    requests = writes.next_week_requests(_t(spark, data_dir))
+    return classes.check_class_forms(requests)
+
+
+def record_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark past confirmed bookings from the check-in log; writes the new bookings and unmatched check-ins."""
+    t = _t(spark, data_dir)
+    run = new_run_dir(spark, "record_attendance")
+    table, unmatched = attendance.record_attendance(t, read_table(spark, data_dir, "check_in"))
+    unmatched.write.parquet(os.path.join(run, "unmatched.parquet"))
+    storage.write_tables(spark, {"booking": table}, run)
+    return read_table(spark, run, "booking")
+
+
 def trainer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trainers by last then first name, folding only ASCII capitals."""
     return classes.trainer_directory(_t(spark, data_dir))
@@ -206,7 +227,7 @@ def renewals_due_this_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per member row: listed, in the active list, in the inactive list, able to."""
+    """One row per member row: listed, in the active list, in the inactive list, able to book."""
     return subscriptions.member_status_snapshot(_t(spark, data_dir))
 
 
@@ -320,7 +341,7 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = os.path.join(run, "quarantine")
     found.write.partitionBy("table_name", "rule").parquet(quarantine)
     summary_path = os.path.join(run, "summary.parquet")
-    quality.data_quality_summary(spark.read.parquet(quarantine)).write.parquet(summary_path)
+    quality.data_quality_summary(spark.read.schema(found.schema).parquet(quarantine)).write.parquet(summary_path)
     return spark.read.parquet(summary_path).select("table_name", "rule", "violations")
 
 
@@ -397,13 +418,13 @@ def _write_result(spark: SparkSession, job: str, table: str, result, columns: li
 
 
 def register_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Creation forms in seq order: normalise, validate, reject taken national ids (stored,."""
+    """Creation forms in seq order: normalise, validate, reject taken national ids, append the rest."""
     result = writes.register_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
     return _write_result(spark, "register_members", "gym_member", result, writes.REGISTER_COLUMNS)
 
 
 def update_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edit forms as an upsert of the seven personal fields; the last valid edit per member."""
+    """Edit forms as an upsert of the seven personal fields; the last valid edit per member wins."""
     result = writes.update_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
     run = new_run_dir(spark, "update_members")
     result.rejected.select("seq", "member_id", "national_id", "reasons").write.parquet(
@@ -421,7 +442,7 @@ def soft_delete_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate requests, end date = start + plan months (surplus days carried forward),."""
+    """Validate requests, end date = start + plan months (surplus days carried forward), append."""
     result = writes.create_subscriptions(_t(spark, data_dir), read_table(spark, data_dir, "subscription_request"))
     return _write_result(spark, "create_subscriptions", "subscription", result,
                          writes.SUBSCRIPTION_OUTCOME_COLUMNS)
@@ -436,13 +457,13 @@ def refresh_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def record_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments given by subscription id: clean method and receipt, validate, append the."""
+    """Payments given by subscription id: clean method and receipt, validate, append."""
     result = writes.record_payments(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
     return _write_result(spark, "record_payments", "payment", result, writes.PAYMENT_OUTCOME_COLUMNS)
 
 
 def route_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Desk payments by member: attach each to the member's current subscription, default."""
+    """Desk payments by member: attach each to the member's current subscription."""
     result = writes.route_payments(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
     return _write_result(spark, "route_payments", "payment", result, writes.ROUTE_OUTCOME_COLUMNS)
 
@@ -453,7 +474,7 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate class requests (name, positive minutes and seats, known trainer and type) and."""
+    """Validate class requests (name, positive minutes and seats, known trainer and type), append."""
     t = _t(spark, data_dir)
     result = writes.schedule_classes(t, writes.next_week_requests(t))
     return _write_result(spark, "schedule_classes", "class_session", result, writes.CLASS_OUTCOME_COLUMNS)
@@ -496,7 +517,12 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_intake_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows read, kept, conflicting and quarantined per intake batch."""
+    """Write each intake batch without copies, set rows without seq aside, and report the counts."""
+    run = new_run_dir(spark, "load_intake_batches")
+    for name in INTAKE_SCHEMAS:
+        tables_io.read_intake(spark, data_dir, name).write.parquet(tables_io.table_path(run, name))
+        read_table(spark, data_dir, name).where("seq is null").write.parquet(
+            os.path.join(run, "quarantine", f"{name}.parquet"))
     return tables_io.load_intake_batches(spark, data_dir)
 
 

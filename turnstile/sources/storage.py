@@ -28,6 +28,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table is there as a whole: a folder that a failed write left has no success marker."""
+    if not path_exists(spark, path):
+        return False
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isFile() or path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> str:
     path = table_path(folder, name)
     df.write.mode(mode).parquet(path)
@@ -76,9 +85,9 @@ def publish_dataset(spark: SparkSession, t: Tables, target: str, reset: bool = F
 
     written = {}
     for name, df in t.items():
-        exists = path_exists(spark, table_path(target, name))
+        exists = _is_complete(spark, table_path(target, name))
         if reset or not exists:
-            df.write.mode("overwrite" if reset else "errorifexists").parquet(table_path(target, name))
+            df.write.mode("overwrite").parquet(table_path(target, name))
         written[name] = reset or not exists
     published = Tables.read(spark, target)
     subscriptions.active_members(published).createOrReplaceTempView("active_members")
@@ -100,6 +109,7 @@ def publish_dataset(spark: SparkSession, t: Tables, target: str, reset: bool = F
 def load_if_empty(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     """Append all eight tables to `target`, parents before children, only when the target's
     plan table is missing or empty. A second run loads nothing."""
+    given = {name: df.groupBy().count() for name, df in t.items()}
     plan_path = table_path(target, "membership_plan")
     empty = not path_exists(spark, plan_path) or read_table(spark, target, "membership_plan").isEmpty()
     loaded = {}
@@ -114,9 +124,9 @@ def load_if_empty(spark: SparkSession, t: Tables, target: str) -> DataFrame:
         path = table_path(target, name)
         after = (read_table(spark, target, name).groupBy().count() if path_exists(spark, path)
                  else spark.range(1).select(F.lit(0).cast("long").alias("count")))
-        # rows_loaded is read back from what was appended: the target holds nothing else.
-        parts.append(after.select(F.lit(name).alias("table_name"),
-                                  (F.col("count") if loaded[name] else F.lit(0).cast("long")).alias("rows_loaded"),
+        # The target may have held rows before, so what was loaded is counted in the input.
+        new = given[name] if loaded[name] else spark.range(1).select(F.lit(0).cast("long").alias("count"))
+        parts.append(after.select(F.lit(name).alias("table_name"), F.lit(new.first()[0]).alias("rows_loaded"),
                                   F.col("count").alias("rows_after")))
     out = parts[0]
     for p in parts[1:]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.model import INTAKE_SCHEMAS, SCHEMAS
+from turnstile.model import INTAKE_SCHEMAS, LOG_SCHEMAS, PRIMARY_KEYS, REQUIRED, SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,8 +17,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table or intake batch with its declared schema."""
-    schema = SCHEMAS.get(name) or INTAKE_SCHEMAS[name]
+    """Read one stored table, intake batch or log with its declared schema."""
+    schema = (SCHEMAS | INTAKE_SCHEMAS | LOG_SCHEMAS)[name]
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
@@ -34,9 +34,9 @@ def distinct_seq(df: DataFrame) -> DataFrame:
 
 def _file_schema(spark: SparkSession, path: str) -> T.StructType | None:
     try:
-        return spark.read.parquet(path).schema
-    except Exception as exc:  # a missing path or unreadable footer
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as exc:  # a missing path, an unreadable footer, or parts with different types
+        if any(x in str(exc) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER", "MERGE_SCHEMA")):
             return None
         raise
 
@@ -52,18 +52,25 @@ def schema_matches(actual: T.StructType | None, declared: T.StructType) -> bool:
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Report, per stored table, how many rows were read and whether the columns match.
 
-    The footer schema is compared with the declared one before anything is read, so a
-    missing or mistyped column is flagged instead of turning silently into NULLs.
+    The footers of all parts are compared with the declared schema before anything is read, so a
+    missing or mistyped column is flagged instead of turning silently into NULLs. A part that lacks a
+    required column is found by its having rows but no value there.
     """
     rows = []
     for name, declared in SCHEMAS.items():
         path = table_path(folder, name)
         ok = schema_matches(_file_schema(spark, path), declared)
-        counted = (read_table(spark, folder, name).groupBy().count() if ok
-                   else spark.range(1).select(F.lit(0).cast("long").alias("count")))
+        if ok:
+            needed = (PRIMARY_KEYS[name], *REQUIRED[name])
+            parts = read_table(spark, folder, name).groupBy("_metadata.file_path").agg(
+                F.count("*").alias("n"), F.least(*[F.count(c) for c in needed]).alias("filled"))
+            counted = parts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("count"),
+                                F.coalesce(F.bool_and(F.col("filled") > 0), F.lit(True)).alias("ok"))
+        else:
+            counted = spark.range(1).select(F.lit(0).cast("long").alias("count"), F.lit(False).alias("ok"))
         rows.append(counted.select(F.lit(name).alias("table_name"),
-                                   F.col("count").alias("row_count"),
-                                   F.lit(ok).alias("columns_ok")))
+                                   F.when(F.col("ok"), F.col("count")).otherwise(0).cast("long").alias("row_count"),
+                                   F.col("ok").alias("columns_ok")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

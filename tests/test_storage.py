@@ -86,3 +86,17 @@ def test_rebase_moves_every_temporal_value(spark, small):
     assert len(changes) == 3 + 2
     assert all(r.new_value - r.old_value == dt.timedelta(days=days) for r in changes)
     assert set(SCHEMAS) == {n for n, _ in Tables.items(small)}
+
+
+def test_half_written_table_is_refused(spark, small, scratch_dir):
+    os.makedirs(os.path.join(table_path(scratch_dir, "gym_member"), "_temporary"))
+    with pytest.raises(FileExistsError):
+        storage.publish_dataset(spark, small, scratch_dir)
+
+
+def test_part_without_a_required_column_is_flagged(spark, small, scratch_dir):
+    for name, df in small.items():
+        df.write.parquet(table_path(scratch_dir, name))
+    small.gym_member.drop("national_id").write.mode("append").parquet(table_path(scratch_dir, "gym_member"))
+    got = {r.table_name: r.columns_ok for r in load_tables(spark, scratch_dir).collect()}
+    assert got.pop("gym_member") is False and all(got.values())

@@ -78,16 +78,19 @@ def snapshot_export(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
 def publish_dataset(spark: SparkSession, t: Tables, target: str, reset: bool = False) -> DataFrame:
     """Create the stored dataset in `target` when absent; `reset` replaces every table.
 
-    Without reset an existing table is left exactly as it is. The three report views are
+    Without reset an existing table is left exactly as it is, and a half-written one is refused. The three report views are
     registered over the published tables, and the manifest is written after all tables.
     """
     from turnstile.operators import payments, subscriptions
 
     written = {}
     for name, df in t.items():
-        exists = _is_complete(spark, table_path(target, name))
+        path = table_path(target, name)
+        exists = path_exists(spark, path)
+        if exists and not reset and not _is_complete(spark, path):
+            raise FileExistsError(f"{path} was left by an interrupted write; publish to a new folder, or reset")
         if reset or not exists:
-            df.write.mode("overwrite").parquet(table_path(target, name))
+            df.write.mode("overwrite" if reset else "errorifexists").parquet(path)
         written[name] = reset or not exists
     published = Tables.read(spark, target)
     subscriptions.active_members(published).createOrReplaceTempView("active_members")

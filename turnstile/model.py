@@ -82,6 +82,10 @@ INTAKE_SCHEMAS: dict[str, T.StructType] = {
 # The log of members entering classes.
 LOG_SCHEMAS: dict[str, T.StructType] = {
     "check_in": T.StructType([_f("seq", L), _f("member_id", L), _f("class_id", L), _f("checked_in_at", TS)]),
+    "booking_cancellation": T.StructType([_f("seq", L), _f("booking_id", L), _f("requested_at", TS)]),
+    "class_edit": T.StructType([
+        _f("seq", L), _f("class_id", L), _f("starts_at", TS), _f("trainer_id", L), _f("capacity", I),
+        _f("submitted_at", TS)]),
 }
 
 # Parents before children: the order a bulk load must follow.

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.model import INTAKE_SCHEMAS, Tables
-from turnstile.operators import (admission, attendance, audits, class_limit, classes, cleaning, dashboard, members, payments,
-                                 quality, renewals,
-                                 subscriptions, writes)
+from turnstile.operators import (admission, attendance, audits, changes, class_limit, classes, cleaning, dashboard,
+                                 members, movement, payments, quality, renewals, subscriptions, writes)
 from turnstile.plans.session import new_run_dir
 from turnstile.sources import storage
 from turnstile.sources import tables as tables_io
@@ -93,6 +92,32 @@ def record_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, run, "booking")
 
 
+def cancel_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide requests to cancel bookings; writes the new bookings and the refused requests."""
+    t = _t(spark, data_dir)
+    run = new_run_dir(spark, "cancel_bookings")
+    path = os.path.join(run, "decisions.parquet")
+    changes.decide_cancellations(t, read_table(spark, data_dir, "booking_cancellation")).write.parquet(path)
+    decisions = spark.read.parquet(path)
+    decisions.where("outcome != 'accepted'").write.parquet(os.path.join(run, "refused.parquet"))
+    storage.write_tables(spark, {"booking": changes.without_cancelled(t, decisions)}, run)
+    return decisions
+
+
+def edit_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change the start, trainer or capacity of classes; writes the new classes and the rejected edits."""
+    run = new_run_dir(spark, "edit_classes")
+    table, rejected = changes.edit_classes(_t(spark, data_dir), read_table(spark, data_dir, "class_edit"))
+    rejected.write.parquet(os.path.join(run, "rejected.parquet"))
+    storage.write_tables(spark, {"class_session": table}, run)
+    return read_table(spark, run, "class_session")
+
+
+def membership_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who joined, came back and left in each month up to the last full one."""
+    return movement.membership_movement(_t(spark, data_dir))
+
+
 def trainer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trainers by last then first name, folding only ASCII capitals."""
     return classes.trainer_directory(_t(spark, data_dir))

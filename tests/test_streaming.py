@@ -6,10 +6,12 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.builders import TS, frame, request
 from tests.test_admission import random_world
 from turnstile.operators import admission
+from turnstile.plans import jobs
 from turnstile.streaming import admission as stream_admission
 from turnstile.streaming import requests as req_stream
 
@@ -103,3 +105,26 @@ def test_windows_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(r.window_start for r in got) == sorted(r["requested_at"].replace(minute=0) for r in rows)
+
+
+def test_jobs_resume_in_their_stream_folder(spark):
+    root = tempfile.mkdtemp(prefix="turnstile-stream-")
+    source, kept = os.path.join(root, "booking_request.parquet"), os.path.join(root, "kept")
+    rows = [request(s, s % 7, s % 3, TS(2025, 11, 1) + dt.timedelta(hours=s)) for s in range(200)]
+    for k, part in enumerate(_split(rows, 4)):
+        _write_file(source, k, part)
+        if k in (1, 3):
+            days = jobs.daily_activity_stream(spark, root, stream_dir=kept, files_per_batch=1).collect()
+    assert sorted(tuple(r) for r in days) == [
+        (dt.date(2025, 11, 1 + d), min(24, 200 - 24 * d), 7) for d in range(9)]
+    closed = spark.read.parquet(os.path.join(kept, "daily_requests"))
+    assert 0 < closed.count() == closed.select("day").distinct().count() < 9
+
+
+def test_admission_refuses_requests_out_of_order(spark):
+    t, rows = random_world(spark, 5)[:2]
+    handler = stream_admission.StreamAdmission(spark, t, tempfile.mkdtemp(prefix="turnstile-stream-"), AS_OF)
+    handler(frame(spark, "booking_request", [request(8, 1, 1), request(9, 2, 1)]), 0)
+    handler(frame(spark, "booking_request", [request(8, 1, 1), request(10, 2, 1)]), 1)  # a late copy does no harm
+    with pytest.raises(ValueError, match="request 7 came after request 10"):
+        handler(frame(spark, "booking_request", [request(7, 3, 1)]), 2)

@@ -617,32 +617,52 @@ def _stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def daily_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests and members per day of request time, kept by a streaming query."""
-    run = new_run_dir(spark, "daily_activity_stream")
+def _requests(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    return requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"), files_per_batch)
+
+
+def _all_windows(spark: SparkSession, job: str, result: DataFrame) -> DataFrame:
+    """Write closed and open windows as one table in a folder of its own."""
+    path = os.path.join(new_run_dir(spark, job), "windows.parquet")
+    result.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def daily_activity_stream(spark: SparkSession, data_dir: str, stream_dir: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Requests and members per day of request time, kept by a streaming query.
+
+    Called again with the same `stream_dir`, it goes on after the last finished batch; so do the jobs below.
+    """
+    run = stream_dir or new_run_dir(spark, "daily_activity_stream")
     out = os.path.join(run, "daily_requests")
-    stream = requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"))
+    stream = _requests(spark, data_dir, files_per_batch)
     requests_stream.run_to_table(requests_stream.daily_requests(stream), out, os.path.join(run, "checkpoint"))
-    return requests_stream.daily_result(spark, out, read_table(spark, data_dir, "booking_request"))
+    return _all_windows(spark, "daily_activity", requests_stream.daily_result(
+        spark, out, read_table(spark, data_dir, "booking_request")))
 
 
-def class_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_demand_stream(spark: SparkSession, data_dir: str, stream_dir: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Requests and members per class and hour of request time, kept by a streaming query."""
-    run = new_run_dir(spark, "class_demand_stream")
+    run = stream_dir or new_run_dir(spark, "class_demand_stream")
     out = os.path.join(run, "class_demand")
-    stream = requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"))
+    stream = _requests(spark, data_dir, files_per_batch)
     requests_stream.run_to_table(requests_stream.hourly_class_demand(stream), out, os.path.join(run, "checkpoint"))
-    return requests_stream.hourly_result(spark, out, read_table(spark, data_dir, "booking_request"))
+    return _all_windows(spark, "class_demand", requests_stream.hourly_result(
+        spark, out, read_table(spark, data_dir, "booking_request")))
 
 
-def admit_bookings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def admit_bookings_stream(spark: SparkSession, data_dir: str, stream_dir: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
     """First-come admission applied micro-batch by micro-batch to the request stream."""
     t = _t(spark, data_dir)
-    run = new_run_dir(spark, "admit_bookings_stream")
+    run = stream_dir or new_run_dir(spark, "admit_bookings_stream")
     state = os.path.join(run, "state")
-    stream = requests_stream.request_stream(spark, _stream_source(spark, data_dir, "booking_request"))
+    stream = _requests(spark, data_dir, files_per_batch)
     stream_admission.run_admission_stream(spark, t, stream, state, os.path.join(run, "checkpoint"))
-    storage.write_tables(spark, {"booking": stream_admission.booking_table(spark, t, state)}, run)
+    storage.write_tables(spark, {"booking": stream_admission.booking_table(spark, t, state)},
+                         new_run_dir(spark, "admitted_bookings"))
     return stream_admission.admission_results(spark, state)
 
 

@@ -65,7 +65,10 @@ class StreamAdmission:
         # Seat counts and stored pairs matter only for the classes this batch asks for.
         asked = rows.select("class_id").distinct()
         bookings = bookings.join(asked, "class_id", "left_semi")
-        base = self._high_water(batch_id)
+        base, last_seq = self._high_water(batch_id)
+        low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+        if low is not None and low < last_seq:
+            raise ValueError(f"request {low} came after request {last_seq} was decided; requests must arrive by seq")
         scratch = Scratch(self.spark, "stream_admission")
         outcomes = admit_bookings(self.t.replace(booking=bookings), rows, self.as_of, base_id=base, scratch=scratch)
         out_path = os.path.join(self.state_dir, OUTCOMES, f"batch_id={batch_id}")
@@ -73,18 +76,17 @@ class StreamAdmission:
         written = self.spark.read.parquet(out_path)
         new_bookings(written, self.as_of).write.mode("overwrite").parquet(
             os.path.join(self.state_dir, ACCEPTED, f"batch_id={batch_id}"))
-        # The greatest id handed out so far, so the next batch need not scan every booking.
+        # The greatest id and seq handled so far, so the next batch need not scan every booking.
         top = written.agg(F.max("booking_id")).first()[0]
-        self.spark.createDataFrame([(max(base, top or 0),)], "booking_id long").write.mode("overwrite").parquet(
+        self.spark.createDataFrame([(max(base, top or 0), max(last_seq, high or last_seq))], "booking_id long, seq long").write.mode("overwrite").parquet(
             os.path.join(self.state_dir, HIGH_WATER, f"batch_id={batch_id}"))
         scratch.drop()
 
-    def _high_water(self, batch_id: int) -> int:
+    def _high_water(self, batch_id: int) -> tuple[int, int]:
+        """The greatest booking_id and the greatest seq of earlier batches."""
         earlier = self._earlier(HIGH_WATER, batch_id)
-        if earlier is None:
-            return self.stored_high
-        last = earlier.orderBy(F.desc("batch_id")).select("booking_id").first()
-        return self.stored_high if last is None else max(self.stored_high, last[0])
+        last = earlier and earlier.orderBy(F.desc("batch_id")).select("booking_id", "seq").first()
+        return (max(self.stored_high, last[0]), last[1]) if last else (self.stored_high, -(2**63))
 
 
 def run_admission_stream(spark: SparkSession, t: Tables, stream: DataFrame, state_dir: str,

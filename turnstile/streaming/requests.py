@@ -11,12 +11,13 @@ change.
 
 from __future__ import annotations
 
+import datetime as dt
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import hour_start, instant_day, instant_hour_ntz, wall_clock_instant
+from turnstile.functions.dates import as_of_ts, hour_start, instant_day, instant_hour_ntz, wall_clock_instant
 from turnstile.model import INTAKE_SCHEMAS
 
 LATENESS = "48 hours"
@@ -103,14 +104,14 @@ def hourly_class_demand_batch(requests: DataFrame) -> DataFrame:
 
 
 def _closed_plus_open(spark: SparkSession, closed_path: str, schema: str, time_col: str,
-                      requests: DataFrame, batch_fn, window_of) -> DataFrame:
+                      requests: DataFrame, batch_fn, width: dt.timedelta) -> DataFrame:
     closed = spark.read.schema(schema).parquet(closed_path)
     last = closed.agg(F.max(time_col)).first()[0]
     if last is None:
         return closed.unionByName(batch_fn(requests))
-    # A zone-free bound must stay zone-free: a bare datetime literal would take the session zone.
-    bound = F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz") if hasattr(last, "hour") else F.lit(last)
-    pending = requests.where(window_of > bound)
+    # Comparing the stored column itself lets the scan skip closed windows.
+    end = dt.datetime.combine(last, last.time() if isinstance(last, dt.datetime) else dt.time()) + width
+    pending = requests.where(F.col("requested_at") >= as_of_ts(end))
     return closed.unionByName(batch_fn(pending))
 
 
@@ -119,15 +120,14 @@ def daily_result(spark: SparkSession, closed_path: str, requests: DataFrame) ->
     days still inside the lateness allowance of the newest row, counted from `requests`
     (the same rows the stream read). A closed day is never recounted."""
     return _closed_plus_open(spark, closed_path, "day date, requests bigint, members bigint", "day", requests,
-                             daily_requests_batch, F.to_date("requested_at"))
+                             daily_requests_batch, dt.timedelta(days=1))
 
 
 def hourly_result(spark: SparkSession, closed_path: str, requests: DataFrame) -> DataFrame:
     """Whole-input result of the hourly class demand, as `daily_result` does for days."""
     return _closed_plus_open(spark, closed_path,
                              "class_id bigint, window_start timestamp_ntz, requests bigint, members bigint",
-                             "window_start", requests, hourly_class_demand_batch,
-                             hour_start("requested_at"))
+                             "window_start", requests, hourly_class_demand_batch, dt.timedelta(hours=1))
 
 
 DAILY_ACTIVITY_STREAM_SQL = """

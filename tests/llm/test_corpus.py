@@ -152,6 +152,40 @@ def test_repeated_passages_stay_in_one_place(spark):
     assert got == {None: ("a\nb\nc", 0), 1: ("a\nb\nc\nd", 0), 2: ("x\ny", 1), 3: ("b\nc", 0), 4: (None, 0), 5: ("", 0)}
 
 
+def test_repeated_words_go_wherever_they_begin(spark):
+    # Made-up words; a passage has 51 of them or more.
+    say = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    long, short = say("é", 51), say("s", 50)
+    rows = [(1, f"one {long} two"), (2, long), (3, f"  start {long} end\nnext"), (4, f"x\n{long.replace(' ', chr(10), 1)}\n\ny"),
+            (5, short), (6, f"{short} z"), (7, " ".join(["ha"] * 120)), (8, f"{say('t', 60)} and {say('t', 60)}"),
+            (9, f"{say('u', 30)} {say('v', 70)}"), (10, f"{say('v', 70)} {say('u', 30)}")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in drop_repeated_lines(df).collect()}
+    assert got == {**dict(rows), 2: "", 3: "  start end\nnext", 4: "x\n\ny", 7: " ".join(["ha"] * 51),
+                   8: f"{say('t', 60)} and", 10: say("u", 30)}
+
+
+def test_repeated_words_match_brute_force(spark):
+    rnd = random.Random(3)
+    base = [f"w{rnd.randrange(500)}" for _ in range(3000)]
+    rows = []
+    for k in range(150):  # made-up texts that share pieces of all lengths
+        cuts = [(a := rnd.randrange(2900), a + rnd.randrange(20, 100)) for _ in range(rnd.randrange(5))]
+        rows.append((k, " ".join(w for a, b in cuts for w in [f"own{k}-{a}", *base[a:b]])))
+    seen, want = {}, {}
+    for k, text in rows:
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - 50):
+            doc, first = seen.setdefault(tuple(words[i:i + 51]), (k, i))
+            if (doc, first) != (k, i):
+                gone.update(range(max(i, first + 51) if doc == k else i, i + 51))
+        want[k] = " ".join(w for i, w in enumerate(words) if i not in gone)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(df).collect()} == want
+    assert sum(len(t) for _, t in rows) > sum(map(len, want.values()))
+
+
 def test_shards_stay_put_when_one_leaves(spark):
     before, after = lookup_table([f"s{k}" for k in range(10)], 1009), lookup_table([f"s{k}" for k in range(9)], 1009)
     assert sum(a != b for a, b in zip(before, after, strict=True) if a != "s9") < 100

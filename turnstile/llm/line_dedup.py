@@ -1,7 +1,13 @@
-"""Removing passages that occurred before, found by windows of three lines."""
+"""Removing passages that occurred before: three lines in a row, or more than 50 words anywhere.
+
+Runs of 51 words are compared wherever they begin. Most of them occur once, so a first pass finds those
+that can't repeat: of the 20-word runs inside, the one with the smallest hash would have to repeat too, and
+neighbouring runs share it, so there are few to count. Only the others are compared.
+"""
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,68 +17,156 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.sources.scratch import Scratch
+from turnstile.llm.shingles import joined_texts, run_hashes, word_hashes
 
 WINDOW = 3
+WORDS = 51
+SPREAD = 32  # 20-word runs in one of 51 words; a power of two
+FILTER_BITS = 27
+PAGE_BITS = 15  # of the filter in one row, as bitmap_construct_agg has it
 
 
 def line_windows(text: str, lines: int = WINDOW) -> Iterator[tuple[int, int, str]]:
-    """First line, last line and content of every run of `lines` lines, blank lines left out."""
-    full = [(k, line) for k, line in enumerate(text.split("\n")) if line.strip()]
+    """First byte, end and content of every run of `lines` lines, blank lines left out."""
+    full, at = [], 0
+    for line in text.split("\n"):
+        end = at + len(line.encode())
+        if line.strip():
+            full.append((at, end, line))
+        at = end + 1
     for k in range(len(full) - lines + 1):
         run = full[k:k + lines]
-        yield run[0][0], run[-1][0], "\n".join(line for _, line in run)
+        yield run[0][0], run[-1][1], "\n".join(line for *_, line in run)
+
+
+def _spread(x: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """The smallest or largest of every SPREAD values in a row."""
+    step = 1
+    while step < SPREAD:
+        x = pick(x[:-step], x[step:])
+        step *= 2
+    return x
+
 
+def _word_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words' starts, ends, hashes and texts; hashes of 20-word runs; where 51 words lie in one text, and their least."""
+    starts, ends, hashes = word_hashes(data)
+    text = np.searchsorted(bounds, starts, "right") - 1
+    short = run_hashes(hashes, WORDS - SPREAD + 1)
+    whole = text[:1 - WORDS] == text[WORDS - 1:]
+    return starts, ends, hashes, text, short, whole, _spread(short, np.minimum)
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["high", "low", "doc_id", "first", "last"]
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of every 20-word run that is the least in some run of 51 words."""
     for batch in batches:
-        for part in (batch.slice(k, 1000) for k in range(0, len(batch), 1000)):
-            keys, ids, firsts, lasts = [], [], [], []
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                for first, last, content in line_windows(text or ""):
-                    keys.append(xxhash.xxh3_128_digest(content))
-                    ids.append(doc_id)
-                    firsts.append(first)
-                    lasts.append(last)
-            key = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(key[:, 0]), pa.array(key[:, 1]), pa.array(ids, pa.int64()),
-                                              pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], names)
-
-
-def _without(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
-    """Drop the lines that any of a text's spans covers."""
-    out = []
-    for t, a, b in zip(text, firsts, lasts, strict=True):
-        if t is not None and a is not None:
-            lines = t.split("\n")
-            depth = np.zeros(len(lines) + 1, np.int64)
-            np.add.at(depth, a, 1)
-            np.add.at(depth, np.asarray(b) + 1, -1)
-            t = "\n".join(line for line, d in zip(lines, np.cumsum(depth), strict=False) if not d)
-        out.append(t)
-    return pd.Series(out, dtype=object)
+        for data, bounds in joined_texts(batch.column("text")):
+            *_, short, whole, least = _word_runs(data, bounds)
+            if len(whole):
+                edge = np.zeros(SPREAD - 1, np.uint64)
+                chosen = short == _spread(np.concatenate([edge, np.where(whole, least, np.uint64(0)), edge]), np.maximum)
+                yield pa.RecordBatch.from_arrays([pa.array(short[chosen].view(np.int64))], ["anchor"])
+
+
+def _repeated_anchors(docs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the last bits of every anchor with several places."""
+    bit = F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)
+    pages = (docs.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
+             .groupBy(F.shiftright(bit, PAGE_BITS).alias("page"))
+             .agg(F.bitmap_construct_agg(bit.bitwiseAND((1 << PAGE_BITS) - 1)).alias("bits")))
+    out = np.zeros((1 << FILTER_BITS - PAGE_BITS, 1 << PAGE_BITS - 3), np.uint8)
+    for page, bits in pages.collect():
+        out[page] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
+
+
+def _windows(texts: pa.Array, repeated: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each text, keys (two columns), places, first bytes and ends of every three lines and every 51 words.
+
+    Runs of words that can't repeat are left out. Those of lines have places below zero.
+    """
+    for data, bounds in joined_texts(texts):
+        starts, ends, hashes, text, _, whole, least = _word_runs(data, bounds)
+        at = np.zeros(0, np.int64)
+        if len(whole):
+            bit = least & np.uint64((1 << FILTER_BITS) - 1)
+            at = np.flatnonzero(whole & (repeated[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1))
+        key = run_hashes(hashes, WORDS)[at].view(np.int64)
+        first, last = starts[at], ends[at + WORDS - 1] if len(at) else at
+        cuts = np.searchsorted(text[at], np.arange(len(bounds)))
+        for k, (a, b) in enumerate(itertools.pairwise(cuts)):
+            lines = list(line_windows(data[bounds[k]:bounds[k + 1] - 1].tobytes().decode()))
+            keys = np.zeros((len(lines) + b - a, 2), np.int64)
+            keys[:len(lines)] = np.frombuffer(b"".join(xxhash.xxh3_128_digest(x) for *_, x in lines), np.int64).reshape(-1, 2)
+            keys[len(lines):, 0] = key[a:b]
+            spans = np.array([x[:2] for x in lines], np.int64).reshape(-1, 2)
+            firsts = np.concatenate([spans[:, 0], first[a:b] - bounds[k]])
+            places = firsts.copy()
+            places[:len(lines)] -= 1 << 31
+            yield keys, places, firsts, np.concatenate([spans[:, 1], last[a:b] - bounds[k]])
+
+
+def _cut(text: str, firsts: np.ndarray, lasts: np.ndarray) -> str:
+    """Drop the bytes from each first to its last, and lines of which nothing is left."""
+    data = text.encode()
+    n = len(data) + 2
+    gone = np.cumsum(np.bincount(firsts, minlength=n) - np.bincount(lasts, minlength=n)) > 0
+    out, at = [], 0
+    for line in data.split(b"\n"):
+        own = gone[at:at + max(1, len(line))]
+        if not own.any():
+            out.append(line)
+        elif not own.all():
+            edges = np.flatnonzero(np.diff(own, prepend=True, append=True)).tolist()
+            left = b" ".join(x for a, b in zip(edges[::2], edges[1::2], strict=True) if (x := line[a:b].strip()))
+            if left:
+                out.append(left if own[0] else line[:len(line) - len(line.lstrip())] + left)
+        at += len(line) + 1
+    return b"\n".join(out).decode()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id: integer, text: string, others) with each repeated passage left in one place.
 
-    Every three lines in a row count as a passage, blank lines left out. The first place by doc_id and
-    line keeps it; every later one, in the same document too, loses the lines that such passages cover.
-    So each line stays somewhere among the same neighbours. Texts of fewer than three lines, null texts and
-    rows without a doc_id stay as they are, and so do other columns. Rows that repeat as a whole share
-    their place, so they are treated alike. A new column windows_removed says how many passages a text lost.
+    Every three lines in a row count as a passage, blank lines left out, and so does every run of 51 words,
+    wherever in a line it begins and however it is wrapped. The first place by doc_id and position keeps it;
+    every later one, in the same document too, loses what such passages cover, save what the first place
+    itself has of it. So each word stays somewhere among the same neighbours. Null texts and rows without a
+    doc_id stay as they are, and so do other columns. Rows that repeat as a whole share their place, so they
+    are treated alike. A new column windows_removed says how many such runs of lines or words a text lost.
     """
-    scratch = Scratch(docs.sparkSession, "lines")
-    windows = scratch.keep(docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long"), "text").mapInArrow(_windows, "high long, low long, doc_id long, first int, last int"), "windows")
-    repeated = (windows.groupBy("high", "low")
-                .agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
-    later = windows.join(repeated, ["high", "low"]).where("doc_id != origin.doc_id or first != origin.first")
-    spans = later.distinct().groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list("first").alias("_firsts"), F.collect_list("last").alias("_lasts"))
-    marked = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return (marked.withColumn("text", F.pandas_udf(_without, "string")("text", "_firsts", "_lasts"))
-            .withColumn("windows_removed", F.coalesce(F.when(F.col("_id").isNotNull(), F.size("_firsts")), F.lit(0)))
+    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(known))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
+                keys, places, *_ = zip(*_windows(part.column("text"), shared.value), strict=True)
+                key, ids = np.concatenate(keys), np.repeat(part.column("doc_id").to_numpy(), [len(x) for x in places])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[:, 0]), pa.array(key[:, 1]), pa.array(ids), pa.array(np.concatenate(places).astype(np.int32))],
+                    ["high", "low", "doc_id", "place"])
+
+    def without(text: pd.Series, kept: pd.Series) -> pd.DataFrame:
+        out, removed = [], []
+        for t, own, (keys, places, firsts, lasts) in zip(
+                text, kept, _windows(pa.array(text, pa.string()), shared.value), strict=True):
+            later = np.zeros(0, bool) if own is None else ~np.isin(places, own)
+            if later.any():
+                _, origin, which = np.unique(keys[:, 0], return_index=True, return_inverse=True)
+                origin = origin[which]  # the first place in this text
+                firsts = np.where(later & ~later[origin], np.maximum(firsts, lasts[origin]), firsts)
+                t = _cut(t, firsts[later], lasts[later])
+            out.append(t)
+            removed.append(int(later.sum()))
+        return pd.DataFrame({"text": pd.Series(out, dtype=object), "removed": pd.Series(removed, dtype="int32")})
+
+    # Only first places travel back to the texts; all other windows found there again are later ones.
+    origins = (known.mapInArrow(windows, "high long, low long, doc_id long, place int").groupBy("high", "low")
+               .agg(F.min(F.struct("doc_id", "place")).alias("origin")).select("origin.*")
+               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("place").alias("_kept")))
+    marked = docs.join(origins, F.col("doc_id") == F.col("_id"), "left")
+    kept = F.when(F.col("doc_id").isNotNull(), F.coalesce("_kept", F.array().cast("array<int>")))
+    left = marked.withColumn("_left", F.pandas_udf(without, "text string, removed int")("text", kept))
+    return (left.withColumn("text", F.col("_left.text")).withColumn("windows_removed", F.col("_left.removed"))
             .select(*docs.columns, "windows_removed"))

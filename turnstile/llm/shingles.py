@@ -35,18 +35,26 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word in a buffer of bytes."""
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word in a buffer of bytes."""
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data] + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, len(data) + 1)[starts])
+    np.cumsum((data + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
+    return starts, ends, mix((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, len(data) + 1)[starts])
+
+
+def run_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The hash of every run of `words` words, from running sums over the words' hashes."""
+    n = len(hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _powers(BASE, n), out=sums[1:])
+    return mix((sums[words:] - sums[:-words]) * _powers(BASE_INVERSE, n + 1)[:max(0, n + 1 - words)])
 
 
 def _sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text; bounds are the texts' ends in data."""
-    starts, hashes = _words(data)
+    starts, _, hashes = word_hashes(_LOWER[data])
     first = np.searchsorted(starts, bounds)
     rolled = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):
@@ -63,15 +71,18 @@ def _sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[np.ndarr
             yield np.zeros(0, np.uint64)
 
 
-def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """One sorted array of distinct 64-bit shingle hashes per text, in order (null: empty)."""
+def joined_texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' bytes, a bounded number at a time or one long text, with a space after each text.
+
+    With them come the places where texts start, and the end. A null is an empty text.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     k, n = 0, len(texts)
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + n + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    while k < n:  # a bounded number of bytes at a time, or one long text
+    while k < n:
         m = max(k + 1, int(np.searchsorted(ends, ends[k] + CHUNK_BYTES, "right")) - 1)
-        part = np.full(ends[m] - ends[k] + m - k, 32, np.uint8)  # a space after each text
+        part = np.full(ends[m] - ends[k] + m - k, 32, np.uint8)
         bounds = ends[k:m + 1] - ends[k] + np.arange(m - k + 1)
         if m - k == 1:
             part[:-1] = data[ends[k]:ends[m]]
@@ -79,5 +90,11 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             keep = np.ones(len(part), bool)
             keep[bounds[1:] - 1] = False
             part[keep] = data[ends[k]:ends[m]]
-        yield from _sets(part, bounds, words)
+        yield part, bounds
         k = m
+
+
+def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """One sorted array of distinct 64-bit shingle hashes per text, in order (null: empty)."""
+    for part, bounds in joined_texts(texts):
+        yield from _sets(part, bounds, words)

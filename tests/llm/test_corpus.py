@@ -228,6 +228,19 @@ def test_main_text_of_a_page():
     assert default_model().main_text(None) == "" and default_model().main_text("<div") == ""
 
 
+@pytest.mark.parametrize("start,end", [("<article>", "</article>"), ("<main>", "</main>"), ("<div class=content>", "</div>")])
+def test_main_text_keeps_linked_blocks(start, end):
+    # A made-up article with linked headings, list items and references, between menus of links.
+    page = f"""<nav><a href=/>Home</a> <a href=/n>News</a></nav>{start}<h1><a href=/a>Tides</a></h1>
+      <p>The sea rises twice a day, and the boats wait for it.</p><h2><a href=/b>Moon</a></h2><p>It pulls the water.</p>
+      <ul><li><a href=/c>Spring tide</a></li><li><a href=/d>Neap tide</a></li></ul><h2>References</h2>
+      <ol><li><a href=/e>Smith, On the tides of the northern coast, 1998</a></li></ol>{end}
+      <aside class=sidebar><ul><li><a href=/g>Most read</a></li></ul></aside><footer><a href=/i>Imprint</a></footer>"""
+    assert default_model().main_text(page).split("\n\n") == [
+        "Tides", "The sea rises twice a day, and the boats wait for it.", "Moon", "It pulls the water.", "Spring tide",
+        "Neap tide", "References", "Smith, On the tides of the northern coast, 1998"]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert jaccard_components(none).count() == 0 and mix_sources(none).count() == 0

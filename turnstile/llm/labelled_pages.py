@@ -34,6 +34,13 @@ BODIES = (
     "<h1>News</h1><p>{0}</p><div class='ad advert' data-extra>Buy two tickets and save.</div><p>{2}</p>",
     "<p>{4}</p><aside class='related' data-extra><a href='x'>Read also: the tunnel</a></aside><p>{0}</p>",
     "<h1>News</h1><div class='share social' data-extra><a href='x'>Share</a></div><p>{2}</p><p>{1}</p>",
+    "<h1><a href='x'>A new bridge</a></h1><p>{0}</p><h2><a href='x'>The cost</a></h2><p>{2}</p><ul><li><a href='x'>The "
+    "council's plan</a></li><li><a href='x'>Roads without lights</a></li><li><a href='x'>Ferry</a></li></ul><p>{4}</p>",
+    "<h2><a href='x'>Getting there</a></h2><p>{2}</p><p><a href='x'>{1}</a></p><h3>References</h3><ol><li><a href='x'>Report on "
+    "the old bridge, 2019</a></li><li><a href='x'>Town council: minutes of May.</a></li><li>Harbour office, <a href='x'>"
+    "Timetable of all ferries</a></li></ol>",
+    "<p>{2}</p><p>{0}</p><p>{4}</p>", "<p>{0}</p><p>{2}</p>", "<p>{4}</p><p>{1}</p>", "{4}<br>{0}",
+    "<p>{2}</p><p>{4}</p><p>{0}</p>", "<p>{0}</p><p>{4}</p>",
 )
 
 BEFORE = (
@@ -58,13 +65,13 @@ AFTER = (
 )
 
 
-def labelled_pages(count: int = 330) -> list[str]:
+def labelled_pages(count: int = 570) -> list[str]:
     """Pages that combine every layout with every kind of article and surroundings in turn."""
     pages = []
     for k in range(count):
         text = SENTENCES[k % 5:] + SENTENCES[:k % 5]
         before = islice(cycle(BEFORE), k * 3 % 10, k * 3 % 10 + k % 4)
         after = islice(cycle(AFTER), k * 5 % 11, k * 5 % 11 + (k // 2) % 4)
-        article = WRAPPERS[k % 10].format(BODIES[k % 11])
+        article = WRAPPERS[k % 10].format(BODIES[k % 19])
         pages.append(f"<html><body>{''.join(before)}{article}{''.join(after)}</body></html>".format(*text))
     return pages

@@ -9,9 +9,10 @@ The distance is a metric, so a few measured distances say much about the rest:
 2. Regions of a few points are joined outright. Every larger one takes its most typical point
    as pivot, the distances to the pivots are measured, and linked points merge. Regions within
    one component are finished; the others go on without their pivots.
-3. What is left of a region is joined to the end in cells of bounded size. A point reaches
-   every cell pair that can hold its partners, and triangle-inequality windows around the
-   cell's pivots skip points whose distances to a pivot differ by too much.
+3. What is left of a region is joined to the end in cells of bounded size. A hash deals its
+   points into parts, and every two parts make a cell, so each point meets all others of the
+   region. Within a cell, triangle-inequality windows around its pivots skip points whose
+   distances to a pivot differ by too much.
 """
 
 from __future__ import annotations

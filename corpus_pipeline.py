@@ -19,8 +19,13 @@ from turnstile.sources.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language (null texts, or texts without letters); fill in missing languages."""
-    found = identify_language(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents in no language (null texts, or texts without letters); fill in missing languages.
+
+    Without any labelled text to learn from, the others stay and their language is `und`.
+    """
+    model = fit_languages(docs)
+    kept = F.col("lang_pred") != UNKNOWN if model.languages else F.col("text").rlike(r"\p{L}")
+    found = identify_language(docs, model).where(kept)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from turnstile.llm.embedding_dedup import link_embeddings
 from turnstile.llm.html_text import default_model
 from turnstile.llm.jaccard_join import jaccard_components
@@ -114,6 +115,13 @@ def test_perfect_hash_uses_every_slot_once():
         assert sorted(perfect_hash(np.arange(n) * 977 - 5)[1].tolist()) == list(range(n))
 
 
+def test_documents_stay_without_any_known_language(spark):
+    rows = [(1, "Some words.", None), (2, None, None), (3, "12 !", None), (4, "été", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: (r.text, r.lang) for r in keep_known_languages(spark, df, "").collect()}
+    assert got == {1: ("Some words.", "und"), 4: ("été", "und")}
+
+
 def test_languages_on_held_out_texts(spark):
     # Invented words from the letter pairs of two made-up languages.
     rnd = random.Random(1)

@@ -18,7 +18,7 @@ from turnstile.llm.line_dedup import drop_repeated_lines
 from turnstile.llm.mixing import fit_budget, mix_sources, share_budget
 from turnstile.llm.packing import pack, plan_slots, token_pieces
 from turnstile.llm.sharding import assign_shards, lookup_table
-from turnstile.llm.token_files import perfect_hash, read_token_files, write_token_files
+from turnstile.llm.token_files import TokenFile, _index, perfect_hash, read_token_files, write_token_files
 from turnstile.llm.tokens import WordEncoder
 from turnstile.llm.vector_search import top_matches
 
@@ -115,6 +115,17 @@ def test_perfect_hash_uses_every_slot_once():
         assert sorted(perfect_hash(np.arange(n) * 977 - 5)[1].tolist()) == list(range(n))
 
 
+def test_reading_all_documents_goes_through_the_index():
+    keys = [-4, 3, 3, 3, 8, 2**40]
+    content = bytes(2 * len(keys)) + _index(keys, [1] * len(keys), 2)
+    assert TokenFile(content, 0).all_places().tolist() == list(range(6))
+    assert TokenFile(content, 0).find(np.array([8, 5, 3])).tolist() == [4, -1, 1]
+    damaged = TokenFile(content, 0)
+    damaged.places = np.roll(damaged.places, 1)
+    with pytest.raises(ValueError):
+        damaged.all_places()
+
+
 def test_documents_stay_without_any_known_language(spark):
     rows = [(1, "Some words.", None), (2, None, None), (3, "12 !", None), (4, "été", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -53,8 +53,8 @@ def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds, slots
 
 
-def _slots(hashes: np.ndarray, seed: int, n: int) -> np.ndarray:
-    return (mix(hashes ^ mix(np.array([seed + 1], np.uint64))) % np.uint64(n)).astype(np.int64)
+def _slots(hashes: np.ndarray, seeds: int | np.ndarray, n: int) -> np.ndarray:
+    return (mix(hashes ^ mix(np.atleast_1d(seeds + 1).astype(np.uint64))) % np.uint64(n)).astype(np.int64)
 
 
 def _index(keys: list[int], sizes: list[int], width: int) -> bytes:
@@ -92,13 +92,21 @@ class TokenFile:
     def document(self, place: int) -> np.ndarray:
         return self.ids[self.starts[place]:self.starts[place + 1]]
 
-    def find(self, key: int) -> int | None:
-        """A document's place by its key, in constant time; None if the file hasn't got it."""
-        h = mix(np.array([key], np.int64).astype(np.uint64))
-        seed = int(self.seeds[int(h[0] % np.uint64(len(self.seeds)))])
-        slot = -seed - 1 if seed < 0 else int(_slots(h, seed, self.slots)[0])
-        place = int(self.places[slot])
-        return place if self.prints[slot] == h[0] >> np.uint64(32) and self.keys[place] == key else None
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Documents' places by their keys, in constant time each; -1 where the file hasn't got one."""
+        h = mix(keys.astype(np.uint64))
+        seeds = self.seeds[(h % np.uint64(len(self.seeds))).astype(np.int64)]
+        slots = np.where(seeds < 0, -seeds - 1, _slots(h, seeds, self.slots))
+        places = self.places[slots]
+        return np.where((self.prints[slots] == h >> np.uint64(32)) & (self.keys[places] == keys), places, -1)
+
+    def all_places(self) -> np.ndarray:
+        """Every document's place as the index gives it; those that share a key follow the first."""
+        first = np.searchsorted(self.keys, self.keys)
+        places = self.find(self.keys)
+        if (places != first).any():
+            raise ValueError("the index of a file of token ids doesn't lead to its documents")
+        return places + np.arange(len(first)) - first
 
 
 def _width(tokenizer: str, end_id: int) -> int:
@@ -141,7 +149,8 @@ def read_token_files(spark: SparkSession, folder: str, keys: list[int] | None =
     """Documents from files that write_token_files wrote: file, doc_id, start, n_tokens, ids.
 
     start counts the ids of the file before the document, ids are binary with four bytes each.
-    With `keys` only those are looked up, each in constant time per file.
+    Every document is reached through its file's index. With `keys` only those are looked up, each in
+    constant time per file.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["file", "doc_id", "start", "n_tokens", "ids"]
@@ -151,8 +160,8 @@ def read_token_files(spark: SparkSession, folder: str, keys: list[int] | None =
                 if not len(content.as_buffer()):
                     continue
                 file = TokenFile(content.as_buffer(), 1)
-                places = range(len(file.keys)) if keys is None else [
-                    p for p in map(file.find, keys) if p is not None]
+                places = file.all_places() if keys is None else file.find(np.array(keys, np.int64))
+                places = places[places >= 0]
                 for k in range(0, len(places), 500):
                     rows = [(path.as_py(), file.keys[p], file.starts[p], len(x := file.document(p)),
                              x.astype("<u4").tobytes()) for p in places[k:k + 500]]

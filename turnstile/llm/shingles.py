@@ -14,12 +14,12 @@ import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -37,7 +37,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every word in a buffer of bytes."""
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
@@ -52,25 +52,35 @@ def run_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
     return mix((sums[words:] - sums[:-words]) * _powers(BASE_INVERSE, n + 1)[:max(0, n + 1 - words)])
 
 
-def _sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text; bounds are the texts' ends in data."""
-    starts, _, hashes = word_hashes(_LOWER[data])
-    first = np.searchsorted(starts, bounds)
+def _rolled(hashes: np.ndarray, words: int) -> np.ndarray:
+    """The shingle of every run of `words` words."""
     rolled = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
     for k in range(words):
         rolled = mix(rolled * BASE + hashes[k:k + len(rolled)])
+    return rolled
+
+
+def _sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text; bounds are the texts' ends in data."""
+    starts, _, hashes = word_hashes(LOWER[data])
+    first = np.searchsorted(starts, bounds)
+    rolled = _rolled(hashes, words)
     for a, b in zip(first[:-1], first[1:], strict=True):
         if b - a >= words:
             yield np.unique(rolled[a:b - words + 1])
         elif b > a:  # too few words: the whole sequence is the one shingle
-            whole = np.array([b - a], np.uint64)
-            for h in hashes[a:b]:
-                whole = mix(whole * BASE + h)
-            yield whole
+            yield _rolled_whole(hashes[a:b])
         else:
             yield np.zeros(0, np.uint64)
 
 
+def _rolled_whole(hashes: np.ndarray) -> np.ndarray:
+    whole = np.array([len(hashes)], np.uint64)
+    for h in hashes:
+        whole = mix(whole * BASE + h)
+    return whole
+
+
 def joined_texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts' bytes, a bounded number at a time or one long text, with a space after each text.
 
@@ -94,7 +104,43 @@ def joined_texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         k = m
 
 
+def pieces(data: np.ndarray, words: int, gaps: np.ndarray = SPACE) -> Iterator[tuple[int, int]]:
+    """Where to cut one text so that each run of `words` words lies in exactly one piece, as start and end.
+
+    So the first `words` - 1 words of a later piece end the one before it. `gaps` says which bytes part words.
+    Pieces have about the size of a chunk, unless their words are longer than that.
+    """
+    at, size = 0, CHUNK_BYTES
+    while len(data) - at > 2 * size:
+        gap = gaps[data[at:at + size]]
+        last = size - 1 - int(np.argmax(gap[::-1])) if gap.any() else 0
+        starts = np.flatnonzero(np.diff(gap[:last], prepend=True) & ~gap[:last])
+        if len(starts) <= words:
+            size *= 2
+            continue
+        yield at, at + last
+        at, size = at + (int(starts[1 - words]) if words > 1 else last), CHUNK_BYTES
+    yield at, len(data)
+
+
+def text_parts(texts: pa.Array, words: int, gaps: np.ndarray = SPACE) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
+    """As joined_texts, but a long text comes in pieces that hold each run of `words` words once.
+
+    With bytes and bounds come the number of the first text, and where in it the bytes begin.
+    """
+    k = 0
+    for data, bounds in joined_texts(texts):
+        for a, b in pieces(data, words, gaps) if len(bounds) == 2 else [(0, len(data))]:
+            yield data[a:b], bounds if b - a == len(data) else np.array([0, b - a]), k, a
+        k += len(bounds) - 1
+
+
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """One sorted array of distinct 64-bit shingle hashes per text, in order (null: empty)."""
-    for part, bounds in joined_texts(texts):
-        yield from _sets(part, bounds, words)
+    for data, bounds in joined_texts(texts):
+        cuts = list(pieces(data, words)) if len(bounds) == 2 else []
+        if len(cuts) > 1:
+            yield np.unique(np.concatenate([
+                np.unique(_rolled(word_hashes(LOWER[data[a:b]])[2], words)) for a, b in cuts]))
+        else:
+            yield from _sets(data, bounds, words)

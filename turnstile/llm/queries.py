@@ -18,6 +18,8 @@ from turnstile.llm.language import fit_languages, identify_language
 from turnstile.llm.line_dedup import drop_repeated_lines
 from turnstile.llm.mixing import mix_sources
 from turnstile.llm.packing import pack, token_pieces
+from turnstile.llm.resampling import resample
+from turnstile.llm.secret_scan import BASE, find_secrets, span_text
 from turnstile.llm.sharding import assign_shards
 from turnstile.llm.token_files import read_token_files, write_token_files
 from turnstile.llm.vector_search import top_matches
@@ -99,3 +101,16 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that stand in an earlier place."""
     return drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of all documents with 20 words or more, drawn by their likeness to the benchmark's texts."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, how many have a known shape, and a digest of the places of those."""
+    known = F.filter("spans", lambda s: s["kind"].isin(*BASE))
+    return find_secrets(_table(spark, data_dir, "documents")).select(
+        "doc_id", *(F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE),
+        F.sha2(span_text(known), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))

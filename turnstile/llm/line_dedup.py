@@ -7,6 +7,7 @@ neighbouring runs share it, so there are few to count. Only the others are compa
 
 from __future__ import annotations
 
+import array
 import itertools
 from collections.abc import Iterator
 
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.shingles import joined_texts, run_hashes, word_hashes
+from turnstile.llm.shingles import run_hashes, text_parts, word_hashes
 
 WINDOW = 3
 WORDS = 51
@@ -60,7 +61,7 @@ def _word_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of every 20-word run that is the least in some run of 51 words."""
     for batch in batches:
-        for data, bounds in joined_texts(batch.column("text")):
+        for data, bounds, *_ in text_parts(batch.column("text"), WORDS):
             *_, short, whole, least = _word_runs(data, bounds)
             if len(whole):
                 edge = np.zeros(SPREAD - 1, np.uint64)
@@ -85,7 +86,12 @@ def _windows(texts: pa.Array, repeated: np.ndarray) -> Iterator[tuple[np.ndarray
 
     Runs of words that can't repeat are left out. Those of lines have places below zero.
     """
-    for data, bounds in joined_texts(texts):
+    done = 0
+    parts: list[tuple[np.ndarray, ...]] = []  # of the text after those that are done
+    for data, bounds, number, offset in text_parts(texts, WORDS):
+        if number > done:
+            yield _with_lines(texts[done], parts)
+            done, parts = number, []
         starts, ends, hashes, text, _, whole, least = _word_runs(data, bounds)
         at = np.zeros(0, np.int64)
         if len(whole):
@@ -95,22 +101,40 @@ def _windows(texts: pa.Array, repeated: np.ndarray) -> Iterator[tuple[np.ndarray
         first, last = starts[at], ends[at + WORDS - 1] if len(at) else at
         cuts = np.searchsorted(text[at], np.arange(len(bounds)))
         for k, (a, b) in enumerate(itertools.pairwise(cuts)):
-            lines = list(line_windows(data[bounds[k]:bounds[k + 1] - 1].tobytes().decode()))
-            keys = np.zeros((len(lines) + b - a, 2), np.int64)
-            keys[:len(lines)] = np.frombuffer(b"".join(xxhash.xxh3_128_digest(x) for *_, x in lines), np.int64).reshape(-1, 2)
-            keys[len(lines):, 0] = key[a:b]
-            spans = np.array([x[:2] for x in lines], np.int64).reshape(-1, 2)
-            firsts = np.concatenate([spans[:, 0], first[a:b] - bounds[k]])
-            places = firsts.copy()
-            places[:len(lines)] -= 1 << 31
-            yield keys, places, firsts, np.concatenate([spans[:, 1], last[a:b] - bounds[k]])
+            if k:
+                yield _with_lines(texts[done], parts)
+                done, parts = done + 1, []
+            parts.append((key[a:b], first[a:b] - bounds[k] + offset, last[a:b] - bounds[k] + offset))
+    if parts:
+        yield _with_lines(texts[done], parts)
+
+
+def _with_lines(text: pa.StringScalar, runs: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """A text's runs of lines, and then of words."""
+    key, first, last = (np.concatenate(x) for x in zip(*runs, strict=True))
+    digests, spans = bytearray(), array.array("q")
+    for a, b, content in line_windows(text.as_py() or ""):
+        digests += xxhash.xxh3_128_digest(content)
+        spans.extend((a, b))
+    lines = np.array(spans, np.int64).reshape(-1, 2)
+    keys = np.zeros((len(lines) + len(key), 2), np.int64)
+    keys[:len(lines)] = np.frombuffer(digests, np.int64).reshape(-1, 2)
+    keys[len(lines):, 0] = key
+    firsts = np.concatenate([lines[:, 0], first])
+    places = firsts.copy()
+    places[:len(lines)] -= 1 << 31
+    return keys, places, firsts, np.concatenate([lines[:, 1], last])
 
 
 def _cut(text: str, firsts: np.ndarray, lasts: np.ndarray) -> str:
     """Drop the bytes from each first to its last, and lines of which nothing is left."""
     data = text.encode()
-    n = len(data) + 2
-    gone = np.cumsum(np.bincount(firsts, minlength=n) - np.bincount(lasts, minlength=n)) > 0
+    order = np.argsort(firsts)
+    firsts, lasts = firsts[order], np.maximum.accumulate(lasts[order])
+    new = np.append(True, firsts[1:] > lasts[:-1])  # spans that touch are one
+    gone = np.zeros(len(data) + 2, bool)
+    for a, b in zip(firsts[new].tolist(), lasts[np.append(new[1:], True)].tolist(), strict=True):
+        gone[a:b] = True
     out, at = [], 0
     for line in data.split(b"\n"):
         own = gone[at:at + max(1, len(line))]

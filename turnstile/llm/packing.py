@@ -113,15 +113,17 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each row of `pieces` a place: adds sequence_id and offset (long) to its columns.
 
     `pieces` has a column `length` from 1 to `capacity`; its other columns are carried along,
-    token ids among them if wanted. Rows that share a sequence_id fill it from offset 0 without
+    whatever their names, token ids among them if wanted. Rows that share a sequence_id fill it from offset 0 without
     gaps and never beyond `capacity`. Rows that repeat are packed as often as they occur. An
     empty table gives an empty one.
     """
     spark = pieces.sparkSession
     scratch = Scratch(spark, "packing")
-    own = ["rank_in_part", "part"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    ranked = scratch.keep(pieces.mapInArrow(_ranked, f"{schema}, rank_in_part long, part int"), "pieces")
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    # One column holds all others, so their names can't clash. Written first, as two Python steps in a row take twice the memory.
+    pieces = scratch.keep(pieces.select("length", F.struct(*columns).alias("row")), "pieces")
+    ranked = scratch.keep(pieces.mapInArrow(
+        _ranked, f"length long, row {pieces.schema['row'].dataType.simpleString()}, rank_in_part long, part int"), "ranked")
     counts = scratch.keep(ranked.groupBy("length", "part").agg(F.count("*").alias("n")), "counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = F.broadcast(spark.createDataFrame(plan_slots(histogram, capacity), PLAN))  # its size follows `capacity` only
@@ -132,4 +134,4 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                 "length = planned and rank between first_rank and last_rank"))
             .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
             .withColumn("offset", F.expr("first_offset + (rank - first_rank) % per_sequence * length"))
-            .select(*[c for c in pieces.columns if c not in own], "sequence_id", "offset"))
+            .select("row.*", "sequence_id", "offset"))

@@ -1,17 +1,21 @@
 """Corpus operators against brute force, on small made-up rows with odd ones among them."""
 
 import itertools
+import math
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
+from turnstile.llm import embedding_dedup, jaccard_join, vector_search
 from turnstile.llm.embedding_dedup import link_embeddings
-from turnstile.llm.html_text import default_model
+from turnstile.llm.html_text import default_model, extract_text, parse
 from turnstile.llm.jaccard_join import jaccard_components
 from turnstile.llm.language import fit_languages, identify_language
 from turnstile.llm.line_dedup import drop_repeated_lines
@@ -260,9 +264,128 @@ def test_main_text_keeps_linked_blocks(start, end):
         "Neap tide", "References", "Smith, On the tides of the northern coast, 1998"]
 
 
+# Made-up pages: blocks of an article with names that mean menus or comments elsewhere, and real ones inside it.
+SEA = "<p>The sea rises twice a day, and the boats wait for it.</p>"
+
+
+@pytest.mark.parametrize("name", ["top", "section-top", "menu-of-the-day", "recipe-notice", "search-results", "comment-by-author"])
+@pytest.mark.parametrize("start,end", [("<article>", "</article>"), ("<div class=content>", "</div>")])
+def test_main_text_keeps_blocks_with_ambiguous_names(name, start, end):
+    page = f"<nav><a href=/>Home</a></nav>{start}<h1>Tides</h1>{SEA}<div class='{name}'><p>Bring cash, since the harbour has no " \
+           f"bank.</p></div>{SEA}{end}<footer>x</footer>"
+    sea = SEA[3:-4]
+    assert default_model().main_text(page).split("\n\n") == ["Tides", sea, "Bring cash, since the harbour has no bank.", sea]
+
+
+@pytest.mark.parametrize("inner", [
+    "<section class='comments'><h3>Comments</h3><p>I went there last week and liked it.</p></section>",
+    "<nav><p>Go on reading about the harbour here.</p></nav>",
+    "<div class=comments><div class=comment><p>Nice text, thank you very much.</p></div></div>"])
+def test_main_text_leaves_out_what_readers_wrote(inner):
+    assert default_model().main_text(f"<article><h1>Tides</h1>{SEA}{SEA}{inner}</article>").count("\n\n") == 2
+
+
+@pytest.mark.parametrize("part", ["<a", "<a '", '<a "', "<div>", "</script", "<!", "<ul><li>x", "<p>x"])
+def test_broken_pages_take_time_in_proportion(part):
+    took = []
+    for n in (20_000, 80_000):
+        start = time.process_time()
+        default_model().main_text(part * n)
+        took.append(time.process_time() - start)
+    assert took[1] < 8 * took[0] + 0.5
+
+
+def test_main_text_of_a_small_tree_matches_all_states():
+    """Marginals from messages equal those from summing over every combination of states."""
+    model = default_model()
+    tree = parse("<div class=menu><p>Home</p></div><article><p>The boats wait for it.</p></article>")
+    weights = [[math.prod(model.chances[f][s] for f in features if f in model.chances) for s in range(3)] for features in tree.features]
+    total, content = 0.0, [0.0] * len(weights)
+    for states in itertools.product(range(3), repeat=len(weights)):
+        p = math.prod(w[s] for w, s in zip(weights, states)) * math.prod(
+            model.moves[states[parent]][s] for parent, s in list(zip(tree.parents, states))[1:])
+        total += p
+        content = [c + p * (s == 1) for c, s in zip(content, states)]
+    assert model.content_chances(tree) == pytest.approx([c / total for c in content])
+
+
+def test_blocks_of_equal_vectors_and_large_scores(spark, monkeypatch):
+    """Several blocks, a large group of equal vectors, and scores beyond 2^52."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 40)
+    monkeypatch.setattr(vector_search, "CANDIDATES", 30)
+    monkeypatch.setattr(vector_search, "QUERIES", 2)
+    rng = np.random.default_rng(1)
+    x = np.concatenate([np.ones((70, 4)), rng.normal(size=(60, 4))])
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95 - 1e-12
+    got = {r.vec_id: r for r in link_embeddings(df).collect()}
+    assert [got[k].n_links for k in range(130)] == (close.sum(axis=1) - 1).tolist()
+    assert {k: r.component_id for k, r in got.items()} == reachable(range(130), np.argwhere(close).tolist())
+    whole = rng.integers(-2**27, 2**27, size=(100, 3))
+    numbers = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(whole)], "vec_id long, embedding array<long>")
+    best = top_matches(numbers, F.col("vec_id") % 20 == 0, 5).collect()
+    for q in range(0, 100, 20):
+        want = sorted((-int(whole[q] @ whole[k]), k) for k in range(100) if k != q)[:5]
+        assert [(-r.score, r.vec_id) for r in sorted(best, key=lambda r: r["rank"]) if r.query_id == q] == want
+
+
+def test_clashing_names_and_odd_ids(spark):
+    words = " ".join(f"w{k}" for k in range(40))
+    rows = [(1, words), (1, f"other {words[:60]}"), (2, f"other {words[:60]}"), (3, words), (None, words), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.component_id) for r in jaccard_components(docs).collect()), key=repr)
+    assert got == sorted([(0, None), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (4, 4)], key=repr)
+    names = ["budget", "last", "whole", "bin", "key", "rank", "before", "offset", "sequence_id", "part", "row", "copies", "n", "planned"]
+    own = docs.withColumn("source", F.lit("a")).withColumns({c: F.lit("own") for c in names})
+    mixed = mix_sources(own).collect()
+    assert len(mixed) == 7 and all(r[c] == "own" for r in mixed for c in names if c != "copies")
+    pieces = own.withColumn("length", F.lit(3)).drop("text")
+    packed = pack(pieces, 8).collect()
+    assert len(packed) == 7 and all(r[c] == "own" for r in packed for c in names if c not in ("offset", "sequence_id"))
+    assert sorted(packed[0].asDict()) == sorted({*pieces.columns})
+    cut = drop_repeated_lines(own).where("doc_id = 3").first()
+    assert cut["part"] == "own" and cut["n"] == "own"
+
+
+def test_regions_in_several_cells_match_all_pairs(docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_SHINGLES", 300)
+    monkeypatch.setattr(jaccard_join, "FEW", 2)
+    test_similar_documents_match_all_pairs(docs, 2, 60)
+
+
+def test_shards_take_turns():
+    """The table equals one filled slot by slot, each shard claiming its best free slot when its turn comes."""
+    shards, size = ["a", "b", "c"], 7
+    places = [(xxhash.xxh64_intdigest(s) % size, xxhash.xxh64_intdigest(s, 1) % (size - 1) + 1) for s in shards]
+    wanted = [[(start + k * step) % size for k in range(size)] for start, step in places]
+    table = [None] * size
+    for turn in range(size):
+        k = turn % len(shards)
+        table[next(p for p in wanted[k] if table[p] is None)] = shards[k]
+    assert lookup_table(shards, size) == table
+
+
+def test_budget_is_met_as_well_as_any_subset_can():
+    """After every length has given its share, no subset of the documents left comes nearer from below."""
+    rnd = random.Random(9)
+    for _ in range(40):
+        sizes = [rnd.randrange(1, 30) for _ in range(11)]
+        lengths, counts = np.unique(sizes, return_counts=True)
+        budget = rnd.randrange(sum(sizes))
+        shares = [c * budget // sum(sizes) for c in counts.tolist()]
+        left = [n for n, c, s in zip(lengths.tolist(), counts.tolist(), shares) for _ in range(c - s)]
+        rest = budget - int(lengths @ shares)
+        sums = {sum(x) for n in range(len(left) + 1) for x in itertools.combinations(left, n)}
+        assert abs(int(fit_budget(lengths, counts, budget) @ lengths) - budget) <= min(rest - s for s in sums if s <= rest)
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert jaccard_components(none).count() == 0 and mix_sources(none).count() == 0
     assert drop_repeated_lines(none).count() == 0 and pack(token_pieces(none, TOKENIZER, 8), 8).count() == 0
     vectors = none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))
+    pages = none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("html"))
+    assert extract_text(pages).count() == 0 and assign_shards(none, ["a"]).count() == 0
+    assert identify_language(none, fit_languages(none.withColumn("lang", F.col("text")))).count() == 0
     assert link_embeddings(vectors).count() == 0 and top_matches(vectors, F.lit(True)).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,8 @@ from turnstile.llm.vectors import blocks, is_complete, matrix
 from turnstile.sources.scratch import Scratch
 
 BLOCK = 8192
-STRIP = 1024
+STRIP = 256
+PAIRS = 1 << 15  # computed in full at a time
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -22,8 +25,8 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return small, scale[:, 0], np.linalg.norm(unit - small * scale, axis=1) + 1e-12
 
 
-def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of two matrices whose cosine is at least `cosine`.
+def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of two matrices whose cosine is at least `cosine`, some at a time.
 
     Products of the 8-bit components come first. With v = v' + e and w = w' + f, the product v·w differs
     from v'·w' by at most |e| + |f| (1 + |e|), so only pairs within that of the threshold are computed in
@@ -33,7 +36,6 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np
     a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (left, right))
     (qa, sa, ea), (qb, sb, eb) = quantise(a), quantise(b)
     qb = qb.astype(np.float32).T
-    rows, columns = [], []
     for k in range(0, len(a), STRIP):
         strip = slice(k, k + STRIP)
         near = qa[strip].astype(np.float32) @ qb
@@ -42,12 +44,10 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np
         low = ((cosine - worst - eb * (1 + worst) - 1e-6) / sb).astype(np.float32)
         near *= sa[strip, None].astype(np.float32)
         x, y = np.nonzero(near >= low)
-        for m in range(0, len(x), 1 << 17):
-            p, q = x[m:m + (1 << 17)] + k, y[m:m + (1 << 17)]
+        for m in range(0, len(x), PAIRS):
+            p, q = x[m:m + PAIRS] + k, y[m:m + PAIRS]
             keep = np.einsum("ij,ij->i", a[p], b[q]) >= cosine
-            rows.append(p[keep])
-            columns.append(q[keep])
-    return np.concatenate([*rows, np.zeros(0, np.int64)]), np.concatenate([*columns, np.zeros(0, np.int64)])
+            yield p[keep], q[keep]
 
 
 def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -72,15 +72,18 @@ def _links(cosine: float):
         vectors = matrix(cell["embedding"])
         low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
         left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-        a, b = linked_pairs(vectors[left], vectors[right], cosine)
-        a, b = left[a], right[b]
-        if low == high:
-            a, b = a[a != b], b[a != b]
-        links = np.bincount(a, minlength=len(ids))
-        if low != high:
-            links += np.bincount(b, minlength=len(ids))
+        links, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for a, b in linked_pairs(vectors[left], vectors[right], cosine):
+            a, b = left[a], right[b]
+            if low == high:
+                a, b = a[a != b], b[a != b]
+            links += np.bincount(a, minlength=len(ids))
+            if low != high:
+                links += np.bincount(b, minlength=len(ids))
+            new = group[a] != group[b]  # links within a group add nothing to it
+            if new.any():
+                group = smallest_reachable(len(ids), np.append(group, a[new]), np.append(np.arange(len(ids)), b[new]))
         own = np.flatnonzero(links)
-        group = smallest_reachable(len(ids), a, b)
         return pa.table({"vec_id": ids[own], "links": links[own], "group": ids[group[own]]})
     return join
 

@@ -12,8 +12,8 @@ import functools
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -31,7 +31,8 @@ HIDDEN = frozenset("iframe noscript object script select style svg template text
 ENDS = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th", "tr table"),
         "th": ("td th", "tr table"), "tr": ("tr", "table"), "option": ("option", "form")}
 ENDS = {k: (a.split(), b.split()) for k, (a, b) in ENDS.items()}
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^>])*+)>|<[!?/][^>]*>""", re.S)
+TAG = re.compile(r"<(?:!--|(/?)([a-zA-Z][^\s/>]*)|[!?/])")
+ATTRIBUTES = re.compile(r"""(?>[^>"']+|"[^"]*"|'[^']*'|["'])*+""")
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
 FRAME, CONTENT, CLUTTER = range(3)
@@ -61,10 +62,62 @@ def _looks(text: str, linked: int) -> tuple[str, ...]:
             f"rights {'©' in text}")
 
 
+def _named(names: list[str]) -> list[str]:
+    """The words in an element's names; a word with others in one name says less than one by itself."""
+    return sorted({f"{'name' if x.isalpha() else 'part'} {w}" for x in names for w in WORD.findall(x)})
+
+
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Where each tag starts and ends, whether it closes an element, its name in lower case, and its attributes.
+
+    Hidden elements and comments are one tag as a whole. Each place of the page is looked at a fixed number of times: once
+    a quote has no end, quotes don't matter any more, and once nothing ends a tag, the rest is text.
+    """
+    at, quotes = 0, True
+    while tag := TAG.search(page, at):
+        name = (tag[2] or "").lower()
+        if tag[0] == "<!--":
+            end = page.find("-->", tag.end()) + 3
+            end = end if end > 2 else len(page)
+        else:
+            end = ATTRIBUTES.match(page, tag.end()).end() if quotes and name else page.find(">", tag.end())
+            if end == len(page):
+                quotes, end = False, page.find(">", tag.end())
+            if end < 0:
+                return
+            end += 1
+        attributes = page[tag.end():end - 1] if name else ""
+        if name in HIDDEN and not tag[1]:
+            close = re.compile(rf"</{name}\b", re.I).search(page, end)
+            end = page.find(">", close.end()) + 1 if close else 0
+            end = end or len(page)
+        yield tag.start(), end, bool(tag[1]), name, attributes
+        at = end
+
+
+class OpenElements:
+    """The open block elements of a page, with the places of each name among them."""
+
+    def __init__(self, root: int):
+        self.stack = [("", root)]
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, name: str, node: int) -> None:
+        self.places[name].append(len(self.stack))
+        self.stack.append((name, node))
+
+    def close(self, names: Sequence[str], limits: Sequence[str] = ()) -> None:
+        """End the nearest element of one of the names, and those inside it, unless a limit is nearer."""
+        nearest = max((self.places[x][-1] for x in names if self.places[x]), default=0)
+        if nearest and all(self.places[x][-1] < nearest for x in limits if self.places[x]):
+            while len(self.stack) > nearest:
+                self.places[self.stack.pop()[0]].pop()
+
+
 def parse(page: str) -> Tree:
     """Build the tree of block elements and text runs; white space in a run becomes single blanks."""
     tree = Tree()
-    stack = [("", tree.add(-1, ("tag root",)))]
+    open_ = OpenElements(tree.add(-1, ("tag root",)))
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -73,48 +126,38 @@ def parse(page: str) -> Tree:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
-                tree.add(stack[-1][1], _looks(text, linked), text=text)
+                tree.add(open_.stack[-1][1], _looks(text, linked), text=text)
         parts.clear()
         linked, in_link = 0, False
 
-    while at < len(page):
-        tag = TAG.search(page, at)
-        text = page[at:tag.start() if tag else len(page)]
+    def add_text(text: str) -> None:
+        nonlocal linked
         if text:
             parts.append(text)
             linked += len(text) * in_link
-        if not tag:
-            break
-        at = tag.end()
-        closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
-        if name in HIDDEN and not closing:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif name == "a":
+
+    for start, end, closing, name, attributes in tags(page):
+        add_text(page[at:start])
+        at = end
+        if name == "a":
             in_link = not closing
         elif name == "br":
             parts.append(" ")
         elif name in BLOCKS:
             end_run()
-            open_names = [x for x, _ in stack]
             if closing:
-                if name in open_names:
-                    del stack[len(stack) - 1 - open_names[::-1].index(name):]
+                open_.close([name])
                 continue
-            if open_names[-1] == "p":
-                stack.pop()
+            if open_.stack[-1][0] == "p":
+                open_.close(["p"])
             elif name in ENDS:
-                own, limits = ENDS[name]
-                for k in range(len(stack) - 1, 0, -1):
-                    if open_names[k] in own:
-                        del stack[k:]
-                    if open_names[k] in own or open_names[k] in limits:
-                        break
-            words = {w for m in NAMES.finditer(attributes) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+                open_.close(*ENDS[name])
+            names = " ".join(m[1] or m[2] or m[3] or "" for m in NAMES.finditer(attributes)).lower().split()
             mark = "main" if "data-main" in attributes else "extra" if "data-extra" in attributes else ""
-            node = tree.add(stack[-1][1], (f"tag {name}", *(f"name {w}" for w in sorted(words))), mark)
+            node = tree.add(open_.stack[-1][1], (f"tag {name}", *_named(names)), mark)
             if name not in EMPTY:
-                stack.append((name, node))
+                open_.push(name, node)
+    add_text(page[at:])
     end_run()
     return tree
 

@@ -216,7 +216,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     `percent` in a hundred of their union. component_id is the smallest doc_id that links
     reach, the document itself included. A text with fewer words is one shingle as a whole; a
     null or blank text has none and links with nothing. Repeated rows come back repeated, and
-    texts under one doc_id count as one document's. Other columns of `docs` aren't read.
+    texts under one doc_id count as one document's. A row without a doc_id links with nothing and has no
+    component_id. Other columns of `docs` aren't read.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "jaccard")
@@ -228,9 +229,11 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     counts = np.frombuffer(b"".join(pieces[k] for k in sorted(pieces)) or bytes(8 * COUNTERS), np.int64)
     profiles = profiles.where("piece is null")
     points = profiles.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("point"))
-    point_of = profiles.join(points, "digest").select("doc_id", "point")
+    point_of = profiles.where("doc_id is not null").join(points, "digest").select("doc_id", "point")
+    own = point_of.groupBy("doc_id").agg(F.min("point").alias("own"))  # texts under one id are linked
+    same = point_of.join(own, "doc_id").where("point != own").select(F.col("point").alias("a"), F.col("own").alias("b"))
 
-    postings = scratch.keep(docs.mapInArrow(
+    postings = scratch.keep(docs.where("doc_id is not null").mapInArrow(
         _postings(words, percent, spark.sparkContext.broadcast(counts)),
         "shingle long, doc_id long, size long, place long"), "postings")
     shared = postings.groupBy("shingle").count().where("count > 1").select("shingle")
@@ -273,11 +276,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
              .join(sets, "doc_id"))
     found = cells.groupBy("shingle", "low", "high").applyInPandas(
         lambda cell: join_cell(cell, percent), "a long, b long")
-    components = connected_components(found.unionByName(links), scratch, "all")
-    return (profiles.join(point_of.distinct(), "doc_id", "left")
-            .join(components.withColumnRenamed("id", "point"), "point", "left")
+    components = connected_components(found.unionByName(links).unionByName(same), scratch, "all")
+    return (profiles.join(own, "doc_id", "left").join(components.withColumnRenamed("id", "own"), "own", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
-                    F.coalesce("component", "point", "doc_id").alias("component_id")))
+                    F.coalesce("component", "own", "doc_id").alias("component_id")))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ WRAPPERS = (
     "<div id='content'><div class='post-body' data-main>{}</div></div>", "<div class='entry-content' data-main>{}</div>",
     "<section class='story article-text' data-main>{}</section>", "<div><div data-main>{}</div></div>",
     "<div class='wrapper'><article class='post' data-main>{}</article></div>",
-    "<table><tr><td data-main>{}</td></tr></table>", "<div data-main>{}</div>",
+    "<table><tr><td data-main>{}</td></tr></table>", "<div data-main>{}</div>", "<div class='content' data-main>{}</div>",
 )
 
 BODIES = (
@@ -39,10 +39,21 @@ BODIES = (
     "<h2><a href='x'>Getting there</a></h2><p>{2}</p><p><a href='x'>{1}</a></p><h3>References</h3><ol><li><a href='x'>Report on "
     "the old bridge, 2019</a></li><li><a href='x'>Town council: minutes of May.</a></li><li>Harbour office, <a href='x'>"
     "Timetable of all ferries</a></li></ol>",
+    "<h1>News</h1><p>{0}</p><div class='NAME'><p>{2}</p></div><p>{4}</p>", "<p>{2}</p><div class='NAME'><p>{1}</p><p>{0}</p></div>",
+    "<p>{4}</p><section class='NAME'><h2>The cost</h2><p>{0}</p></section>", "<h1>News</h1><div class='NAME'>{4}</div><p>{2}</p>",
+    "<p>{0}</p><p>{2}</p><section class='comments' data-extra><h3>Comments</h3><p>{1}</p><p>{4}</p></section>",
+    "<h1>News</h1><p>{2}</p><div id='comments' data-extra><div class='comment'><p>{0}</p></div></div>",
+    "<p>{4}</p><p>{0}</p><nav data-extra><p>{1}</p><a href='x'>Next</a></nav>", "<nav data-extra><p>{2}</p></nav><h1>News</h1><p>{0}</p>",
+    "<h1>News</h1><p>{4}</p><ul><li><a href='x'>The cost</a></li><li><a href='x'>Ferry</a></li></ul><p>{2}</p>",
+    "<p>{1}</p><div class='NAME'><p>{4}</p></div>",
     "<p>{2}</p><p>{0}</p><p>{4}</p>", "<p>{0}</p><p>{2}</p>", "<p>{4}</p><p>{1}</p>", "{4}<br>{0}",
     "<p>{2}</p><p>{4}</p><p>{0}</p>", "<p>{0}</p><p>{4}</p>",
 )
 
+# Class names of blocks in articles, for NAME above. Their words name menus, notices and the like elsewhere.
+NAMES = ("section-top", "top", "menu-of-the-day", "recipe-notice", "search-results", "comment-by-author", "ad-hoc", "related-work",
+         "header-image", "footer-note", "banner-text", "share-price", "social-history", "legal-basis", "form-of-government", "top")
+
 BEFORE = (
     "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li><li><a href='/c'>Contact</a></li></ul></nav>",
     "<header><div class='logo'>The Daily Town</div><a href='/'>Home</a></header>",
@@ -65,13 +76,13 @@ AFTER = (
 )
 
 
-def labelled_pages(count: int = 570) -> list[str]:
+def labelled_pages(count: int = 1160) -> list[str]:
     """Pages that combine every layout with every kind of article and surroundings in turn."""
     pages = []
     for k in range(count):
         text = SENTENCES[k % 5:] + SENTENCES[:k % 5]
         before = islice(cycle(BEFORE), k * 3 % 10, k * 3 % 10 + k % 4)
         after = islice(cycle(AFTER), k * 5 % 11, k * 5 % 11 + (k // 2) % 4)
-        article = WRAPPERS[k % 10].format(BODIES[k % 19])
+        article = WRAPPERS[k % 11].format(BODIES[k % 29]).replace("NAME", NAMES[k // 29 % len(NAMES)])
         pages.append(f"<html><body>{''.join(before)}{article}{''.join(after)}</body></html>".format(*text))
     return pages

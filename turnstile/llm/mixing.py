@@ -100,8 +100,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
     taken alike. Documents without words never matter to a target and are taken like their source's others,
     without the extra copy. The sources are listed on the driver, so there should be thousands at most.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    added = ["size", "source_size", "target", "copies"]
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                        F.struct(*[c for c in docs.columns if c not in added]).alias("row"))
     key = F.xxhash64(F.lit(seed), "doc_id")
     own_bin, own_key = F.shiftrightunsigned(key, 54), key.bitwiseAND(F.lit((1 << 54) - 1))
     rows = Scratch(docs.sparkSession, "mixing").keep(
@@ -133,9 +134,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, repeats: in
     mixed = _with(_with(sized, goals, "source"), last, "source", "size", how="left")
     extra = F.coalesce((own_bin < F.col("last_bin")) | (own_bin == F.col("last_bin")) & (own_key <= F.col("last")),
                        F.lit(False))
-    added = ["size", "source_size", "target", "copies"]
-    return mixed.withColumn("copies", F.col("whole") + extra.cast("long")).select(
-        *[c for c in docs.columns if c not in added], *added)
+    return mixed.withColumn("copies", F.col("whole") + extra.cast("long")).select("row.*", *added)
 
 
 def _with(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:

@@ -121,7 +121,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     scratch = Scratch(spark, "packing")
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     # One column holds all others, so their names can't clash. Written first, as two Python steps in a row take twice the memory.
-    pieces = scratch.keep(pieces.select("length", F.struct(*columns).alias("row")), "pieces")
+    pieces = scratch.keep(pieces.select(F.col("length").cast("long"), F.struct(*columns).alias("row")), "pieces")
     ranked = scratch.keep(pieces.mapInArrow(
         _ranked, f"length long, row {pieces.schema['row'].dataType.simpleString()}, rank_in_part long, part int"), "ranked")
     counts = scratch.keep(ranked.groupBy("length", "part").agg(F.count("*").alias("n")), "counts")

@@ -92,8 +92,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch.root}/files"
     write_token_files(_table(spark, data_dir, "documents"), folder, word_tokenizer(), end_id=2)
     rows = scratch.keep(read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "rows")
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n")).selectExpr(  # one row a file
-        "file", "sum(n) over (order by file) - n as before")
+    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first")).selectExpr(
+        "file", "sum(n) over (order by first) - n as before")  # one row a file
     return rows.join(files, "file").select(
         "doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -35,7 +35,11 @@ def best_scores(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, k:
         for term in np.flatnonzero(query):
             places, weights = postings[term]
             scores[places] += query[term] * weights
-        keys = scores.astype(np.int64) * (count + 1) + order
+        if bound * (count + 1) < 2**62:
+            keys = scores.astype(np.int64) * (count + 1) + order
+        else:  # places in the order of score and place, counted from the end
+            keys = np.empty(count, np.int64)
+            keys[np.lexsort((order, scores))] = np.arange(count)
         if skip >= 0:
             keys[skip] = -np.iinfo(np.int64).max
         wanted = min(k, count - int(skip >= 0))

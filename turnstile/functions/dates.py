@@ -85,3 +85,16 @@ def hour_start(c: Column | str) -> Column:
     """A zone-free time truncated to the hour, staying zone-free."""
     t = F.col(c) if isinstance(c, str) else c
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def minutes_between(start: Column | str, end: Column | str) -> Column:
+    """Whole minutes from one zone-free time to a later one, whatever the session time zone."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return (end - start).cast("interval minute").cast("long")
+
+
+def time_label(c: Column | str) -> Column:
+    """A zone-free time as dd/MM/yyyy HH:mm, whatever the session time zone (NULL stays NULL)."""
+    t = F.col(c) if isinstance(c, str) else c
+    parts = (F.dayofmonth(t), F.month(t), F.year(t), F.hour(t), F.minute(t))
+    return F.when(t.isNotNull(), F.format_string("%02d/%02d/%04d %02d:%02d", *parts))

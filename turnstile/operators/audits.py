@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import hour_start
+from turnstile.functions.dates import hour_start, minutes_between
 from turnstile.model import CANCELLED, CONFIRMED, Tables
 from turnstile.operators.subscriptions import plans
 
@@ -61,7 +61,7 @@ def trainer_clash_audit(t: Tables) -> DataFrame:
         "trainer_id",
         F.least("a_class_id", "b_class_id").alias("first_class"),
         F.greatest("a_class_id", "b_class_id").alias("second_class"),
-        F.timestamp_diff("MINUTE", F.col("b_starts_at"), F.least("a_ends_at", "b_ends_at")).cast("int")
+        minutes_between("b_starts_at", F.least("a_ends_at", "b_ends_at")).cast("int")
         .alias("overlap_minutes"),
     ).orderBy("first_class", "second_class")
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions.dates import as_of_ts, day_start, today
+from turnstile.functions.dates import as_of_ts, day_start, time_label, today
 from turnstile.functions.similarity import fuzzy_match
 from turnstile.functions.text import full_name, nocase, strip_ws
 from turnstile.model import AS_OF, CONFIRMED, Tables
@@ -59,7 +59,7 @@ def class_labels(t: Tables) -> DataFrame:
     return _with_free_seats(rows, t.booking).select(
         "class_id", text(F.col("class_name")).alias("class_label"), text(F.col("type_name")).alias("type_label"),
         text(F.col("trainer_name")).alias("trainer_label"),
-        text(F.date_format("starts_at", "dd/MM/yyyy HH:mm")).alias("time_label"), text(seats).alias("seats_label"))
+        text(time_label("starts_at")).alias("time_label"), text(seats).alias("seats_label"))
 
 
 def check_class_forms(requests: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.text import full_name, mask_left, nocase, present, strip_ws
-from turnstile.model import Tables
+from turnstile.model import MONEY, Tables
 
 MEMBER_COLUMNS = ["member_id", "national_id", "first_name", "last_name", "second_last_name",
                   "birth_date", "phone", "address"]
@@ -59,6 +59,30 @@ def masked_member_listing(t: Tables) -> DataFrame:
 
 
 _FOLD = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+def member_timeline(t: Tables) -> DataFrame:
+    """Every stored member's memberships, payments and booked classes, newest first.
+
+    A payment belongs to the member of its subscription. What a missing plan or class would tell is null.
+    """
+    plans = t.membership_plan.select("plan_id", F.col("plan_name").alias("title"))
+    subs = t.subscription.select("subscription_id", "member_id", "plan_id")
+    classes = t.class_session.select("class_id", "starts_at", F.col("class_name").alias("title"))
+    none = F.lit(None)
+
+    def entries(rows: DataFrame, kind: str, key: str, at: str, amount: Column = none, attended: Column = none) -> DataFrame:
+        return rows.select("member_id", F.lit(kind).alias("kind"), F.col(key).alias("record_id"),
+                           F.col(at).cast("timestamp_ntz").alias("happened_at"), "title", "status",
+                           amount.cast(MONEY).alias("amount"), attended.cast("boolean").alias("attended"))
+
+    rows = (entries(t.subscription.join(plans, "plan_id", "left"), "membership", "subscription_id", "start_date")
+            .unionByName(entries(t.payment.join(subs, "subscription_id").join(plans, "plan_id", "left"),
+                                 "payment", "payment_id", "paid_on", amount=F.col("amount")))
+            .unionByName(entries(t.booking.join(classes, "class_id", "left"), "class", "booking_id", "starts_at",
+                                 attended=F.col("attended"))))
+    return rows.join(t.gym_member.select("member_id"), "member_id", "left_semi").orderBy(
+        "member_id", F.desc_nulls_last("happened_at"), "kind", "record_id")
+
+
 MEMBER_DIRECTORY_SQL = f"""
 SELECT member_id, national_id, first_name, last_name, second_last_name, birth_date, phone, address
 FROM gym_member WHERE active
@@ -88,3 +112,16 @@ FROM gym_member
 WHERE national_id IN (SELECT regexp_replace(national_id, {_WS}, '', 'g') FROM member_form
                       WHERE national_id IS NOT NULL)
   AND national_id <> ''"""
+
+MEMBER_TIMELINE_SQL = """
+WITH r AS (
+  SELECT member_id, 'membership' AS kind, subscription_id AS record_id, start_date::TIMESTAMP AS happened_at,
+    plan_name AS title, status, NULL::DECIMAL(10,2) AS amount, NULL::BOOLEAN AS attended
+  FROM subscription LEFT JOIN membership_plan USING (plan_id)
+  UNION ALL
+  SELECT s.member_id, 'payment', payment_id, paid_on::TIMESTAMP, plan_name, p.status, amount, NULL
+  FROM payment p JOIN subscription s USING (subscription_id) LEFT JOIN membership_plan USING (plan_id)
+  UNION ALL
+  SELECT member_id, 'class', booking_id, starts_at, class_name, status, NULL, attended
+  FROM booking LEFT JOIN class_session USING (class_id))
+SELECT * FROM r WHERE member_id IN (SELECT member_id FROM gym_member)"""

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.model import INTAKE_SCHEMAS, Tables
-from turnstile.operators import (admission, attendance, audits, changes, class_limit, classes, cleaning, dashboard,
-                                 members, movement, payments, quality, renewals, subscriptions, writes)
+from turnstile.operators import (admission, attendance, audits, availability, changes, class_limit, classes, cleaning,
+                                 dashboard, forecast, intake_week, members, merging, movement, payments, quality,
+                                 renewals, subscriptions, writes)
 from turnstile.plans.session import new_run_dir
 from turnstile.sources import storage
 from turnstile.sources import tables as tables_io
@@ -118,6 +119,48 @@ def membership_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.membership_movement(_t(spark, data_dir))
 
 
+def trainer_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each trainer is free over the next seven days."""
+    return availability.trainer_availability(_t(spark, data_dir))
+
+
+def renewal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewals and income to expect this month per plan, from how often it was renewed over the past year."""
+    return forecast.renewal_forecast(_t(spark, data_dir))
+
+
+def member_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's memberships, payments and booked classes, newest first."""
+    return members.member_timeline(_t(spark, data_dir))
+
+
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge people registered more than once; writes the report and the three new tables."""
+    run = new_run_dir(spark, "merge_duplicate_members")
+    report, after = merging.merge_duplicate_members(_t(spark, data_dir))
+    path = os.path.join(run, "merged.parquet")
+    report.write.parquet(path)
+    storage.write_tables(spark, {n: after.get(n) for n in ("gym_member", "subscription", "booking")}, run)
+    return spark.read.parquet(path)
+
+
+def apply_intake_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply a week's intake as one change: five new tables, complete once their manifest is there, and the refused rows."""
+    t = _t(spark, data_dir)
+    run = new_run_dir(spark, "apply_intake_week")
+    scratch = Scratch(spark, "apply_intake_week")
+    after, refused = intake_week.apply_intake(t, lambda name: read_table(spark, data_dir, name), scratch)
+    for step, rows in refused.items():
+        rows.write.parquet(os.path.join(run, "refused", f"{step}.parquet"))
+    storage.write_tables(spark, {name: after.get(name) for name in intake_week.CHANGED}, run)
+    scratch.drop()
+    written = storage.read_snapshot(spark, run)
+    changes_path = os.path.join(run, "changes.parquet")
+    for name in intake_week.CHANGED:
+        intake_week.count_changes(name, t.get(name), written.get(name)).write.mode("append").parquet(changes_path)
+    return spark.read.parquet(changes_path)
+
+
 def trainer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trainers by last then first name, folding only ASCII capitals."""
     return classes.trainer_directory(_t(spark, data_dir))

@@ -20,7 +20,7 @@ from turnstile.llm.jaccard_join import jaccard_components
 from turnstile.llm.language import fit_languages, identify_language
 from turnstile.llm.line_dedup import drop_repeated_lines
 from turnstile.llm.mixing import fit_budget, mix_sources, share_budget
-from turnstile.llm.packing import pack, plan_slots, token_pieces
+from turnstile.llm.packing import pack, pack_texts, plan_slots, token_pieces
 from turnstile.llm.sharding import assign_shards, lookup_table
 from turnstile.llm.token_files import TokenFile, _index, perfect_hash, read_token_files, write_token_files
 from turnstile.llm.tokens import WordEncoder
@@ -75,6 +75,9 @@ def test_packing_fills_sequences_without_gaps(docs):
     pieces = token_pieces(docs, TOKENIZER, 64)
     rows = pack(pieces, 64).collect()
     assert len(rows) == pieces.count()
+    same = pack_texts(docs, TOKENIZER, 64, ids=F.crc32("ids").alias("crc")).collect()
+    assert {(r.doc_id, r.piece, r.crc) for r in same} == {(r.doc_id, r.piece, zlib.crc32(r.ids)) for r in rows}
+    assert len({(r.sequence_id, r.offset) for r in same}) == len(rows)
     by_sequence = {}
     for r in rows:
         by_sequence.setdefault(r.sequence_id, []).append((r.offset, r.length))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import connected_components
-from turnstile.llm.shingles import shingle_sets
+from turnstile.llm.shingles import in_slices, shingle_sets
 from turnstile.sources.scratch import Scratch
 
 COUNTERS = 1 << 20  # shingles are counted by the first 20 bits of their hash: 8 MB in all
@@ -65,7 +65,7 @@ def _profiles(words: int) -> Callable[[Batches], Batches]:
     """Per document the size and a digest of its set; at the end the partition's shingle counts."""
     def run(batches: Batches) -> Batches:
         counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, digests, sketches = [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
@@ -93,7 +93,7 @@ def _postings(words: int, percent: int, frequency) -> Callable[[Batches], Batche
     def run(batches: Batches) -> Batches:
         seen: set[int] = set()
         counts = frequency.value
-        for batch in batches:
+        for batch in in_slices(batches):
             out: list[list[np.ndarray]] = [[], [], [], []]
             for doc_id, s in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words),
                                  strict=True):
@@ -120,7 +120,7 @@ def _mark(rows: pd.DataFrame) -> pd.DataFrame:
 def _as_sets(words: int, bitmap) -> Callable[[Batches], Batches]:
     """The sets of the marked documents, and of the few that share a slot with one."""
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             slot = np.asarray(batch.column("slot"))
             marks = bitmap.value[slot % PIECES, slot // PIECES // 8]
             batch = batch.filter(pa.array(marks >> (7 - slot // PIECES % 8) & 1 == 1))
@@ -145,7 +145,7 @@ def _sets_of(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
 def _likely_pairs(percent: int) -> Callable[[Batches], Batches]:
     """Keep the pairs (a, b) whose sketches x and y allow a link."""
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             keep = [may_link(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8), n, percent)
                     for x, y, n in zip(batch.column("x"), batch.column("y"), batch.column("sizes").to_pylist(),
                                        strict=True)]
@@ -156,7 +156,7 @@ def _likely_pairs(percent: int) -> Callable[[Batches], Batches]:
 def _linked_pairs(percent: int) -> Callable[[Batches], Batches]:
     """Keep the pairs (a, b) whose sets x and y are similar enough."""
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in in_slices(batches):
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)

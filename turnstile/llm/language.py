@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.shingles import in_slices
+
 LENGTHS = (1, 2, 3, 4)
 FEATURES = 1 << 13  # hashed n-grams
 LANDMARKS = 384
@@ -157,9 +159,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x for k in range(0, len(batch), 1000)
-                     for x in shared.value.predict(batch.column("text").slice(k, 1000).to_pylist())]
+        for batch in in_slices(batches):
+            found = shared.value.predict(batch.column("text").to_pylist())
             yield batch.append_column("lang_pred", pa.array([x for x, _ in found], pa.string())).append_column(
                 "score", pa.array([s for _, s in found], pa.float64()))
 

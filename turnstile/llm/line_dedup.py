@@ -12,13 +12,13 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from turnstile.llm.shingles import run_hashes, text_parts, word_hashes
+from turnstile.llm.shingles import in_slices, run_hashes, text_parts, word_hashes
 
 WINDOW = 3
 WORDS = 51
@@ -60,7 +60,7 @@ def _word_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of every 20-word run that is the least in some run of 51 words."""
-    for batch in batches:
+    for batch in in_slices(batches):
         for data, bounds, *_ in text_parts(batch.column("text"), WORDS):
             *_, short, whole, least = _word_runs(data, bounds)
             if len(whole):
@@ -163,27 +163,31 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(known))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                keys, places, *_ = zip(*_windows(part.column("text"), shared.value), strict=True)
-                key, ids = np.concatenate(keys), np.repeat(part.column("doc_id").to_numpy(), [len(x) for x in places])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[:, 0]), pa.array(key[:, 1]), pa.array(ids), pa.array(np.concatenate(places).astype(np.int32))],
-                    ["high", "low", "doc_id", "place"])
-
-    def without(text: pd.Series, kept: pd.Series) -> pd.DataFrame:
-        out, removed = [], []
-        for t, own, (keys, places, firsts, lasts) in zip(
-                text, kept, _windows(pa.array(text, pa.string()), shared.value), strict=True):
-            later = np.zeros(0, bool) if own is None else ~np.isin(places, own)
-            if later.any():
-                _, origin, which = np.unique(keys[:, 0], return_index=True, return_inverse=True)
-                origin = origin[which]  # the first place in this text
-                firsts = np.where(later & ~later[origin], np.maximum(firsts, lasts[origin]), firsts)
-                t = _cut(t, firsts[later], lasts[later])
-            out.append(t)
-            removed.append(int(later.sum()))
-        return pd.DataFrame({"text": pd.Series(out, dtype=object), "removed": pd.Series(removed, dtype="int32")})
+        for part in in_slices(batches, 500):
+            keys, places, *_ = zip(*_windows(part.column("text"), shared.value), strict=True)
+            key, ids = np.concatenate(keys), np.repeat(part.column("doc_id").to_numpy(), [len(x) for x in places])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[:, 0]), pa.array(key[:, 1]), pa.array(ids), pa.array(np.concatenate(places).astype(np.int32))],
+                ["high", "low", "doc_id", "place"])
+
+    def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_slices(batches, 500):
+            out, removed, texts = [], [], part.column("text")
+            for t, own, (keys, places, firsts, lasts) in zip(
+                    texts, part.column("_kept"), _windows(texts, shared.value), strict=True):
+                t, later = t.as_py(), np.zeros(0, bool)
+                if own.is_valid:
+                    later = ~np.isin(places, own.values.to_numpy())
+                if later.any():
+                    _, origin, which = np.unique(keys[:, 0], return_index=True, return_inverse=True)
+                    origin = origin[which]  # the first place in this text
+                    firsts = np.where(later & ~later[origin], np.maximum(firsts, lasts[origin]), firsts)
+                    t = _cut(t, firsts[later], lasts[later])
+                out.append(t)
+                removed.append(int(later.sum()))
+            new = {"text": pa.array(out, pa.string()), "windows_removed": pa.array(removed, pa.int32())}
+            names = [f.name for f in schema]
+            yield pa.RecordBatch.from_arrays([new[c] if c in new else part.column(c) for c in names], names)
 
     # Only first places travel back to the texts; all other windows found there again are later ones.
     origins = (known.mapInArrow(windows, "high long, low long, doc_id long, place int").groupBy("high", "low")
@@ -191,6 +195,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("place").alias("_kept")))
     marked = docs.join(origins, F.col("doc_id") == F.col("_id"), "left")
     kept = F.when(F.col("doc_id").isNotNull(), F.coalesce("_kept", F.array().cast("array<int>")))
-    left = marked.withColumn("_left", F.pandas_udf(without, "text string, removed int")("text", kept))
-    return (left.withColumn("text", F.col("_left.text")).withColumn("windows_removed", F.col("_left.removed"))
-            .select(*docs.columns, "windows_removed"))
+    schema = T.StructType([f for f in docs.schema if f.name != "windows_removed"]).add("windows_removed", T.IntegerType())
+    return marked.select(*docs.columns, kept.alias("_kept")).mapInArrow(without, schema)

@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import bisect
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.shingles import in_slices
 from turnstile.llm.tokens import encoder
 from turnstile.sources.scratch import Scratch
 
 PLAN = "length int, first_rank long, last_rank long, first_sequence long, per_sequence int, first_offset int"
+RANK = "rank_in_part long, part int"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -68,6 +72,24 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
+PIECE = "doc_id long, piece int, start long, length long, ids binary"
+
+
+def _cut(tokenizer: str, capacity: int, end_id: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        encode = encoder(tokenizer)
+        for some in in_slices(batches, 200):
+            rows = []
+            for doc_id, text in zip(some.column("doc_id").to_pylist(), some.column("text"), strict=True):
+                ids = np.append(np.frombuffer(encode.encode(text.as_py()), encode.type), end_id).astype("<u4")
+                rows += [(doc_id, k, start, len(part := ids[start:start + capacity]), part.tobytes())
+                         for k, start in enumerate(range(0, len(ids), capacity))]
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                             ["doc_id", "piece", "start", "length", "ids"])
+    return run
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Cut each text's token ids, with end_id after them, into pieces of at most `capacity`.
 
@@ -76,27 +98,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     A null or empty text is the end id alone. `tokenizer` is a file of the tokenizers library that
     every executor can read.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
-        for batch in batches:
-            for some in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                rows = []
-                for doc_id, text in zip(some.column("doc_id").to_pylist(), some.column("text").to_pylist(),
-                                        strict=True):
-                    ids = np.append(np.frombuffer(encode.encode(text), encode.type), end_id).astype("<u4")
-                    rows += [(doc_id, k, start, len(part := ids[start:start + capacity]), part.tobytes())
-                             for k, start in enumerate(range(0, len(ids), capacity))]
-                columns = zip(*rows, strict=True)
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                                 ["doc_id", "piece", "start", "length", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
-
-
-def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each length's pieces within the partition, which gets its name from the task."""
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(tokenizer, capacity, end_id), PIECE)
+
+
+def _ranked(batches: Batches) -> Batches:
+    """Number each length's pieces within the partition, whose number is added too."""
     from pyspark import TaskContext
 
     part, seen = TaskContext.get().partitionId(), defaultdict(int)
@@ -113,17 +119,35 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each row of `pieces` a place: adds sequence_id and offset (long) to its columns.
 
     `pieces` has a column `length` from 1 to `capacity`; its other columns are carried along,
-    whatever their names, token ids among them if wanted. Rows that share a sequence_id fill it from offset 0 without
+    whatever their names. Rows that share a sequence_id fill it from offset 0 without
     gaps and never beyond `capacity`. Rows that repeat are packed as often as they occur. An
     empty table gives an empty one.
     """
-    spark = pieces.sparkSession
-    scratch = Scratch(spark, "packing")
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    # One column holds all others, so their names can't clash. Written first, as two Python steps in a row take twice the memory.
-    pieces = scratch.keep(pieces.select(F.col("length").cast("long"), F.struct(*columns).alias("row")), "pieces")
-    ranked = scratch.keep(pieces.mapInArrow(
-        _ranked, f"length long, row {pieces.schema['row'].dataType.simpleString()}, rank_in_part long, part int"), "ranked")
+    # One column holds all others, so their names can't clash. A table in between, as two Python steps in a row take twice
+    # the memory.
+    pieces = Scratch(pieces.sparkSession, "packing").keep(
+        pieces.select(F.col("length").cast("long"), F.struct(*columns).alias("row")), "pieces")
+    schema = f"length long, row {pieces.schema['row'].dataType.simpleString()}, {RANK}"
+    return _place(pieces.mapInArrow(_ranked, schema), capacity)
+
+
+def pack_texts(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, ids: Column | None = None) -> DataFrame:
+    """The pieces of token_pieces with their places as pack gives them, made in one pass over the texts.
+
+    `ids` says what to keep of a piece's ids, such as a checksum; all of them unless given.
+    """
+    cut = _cut(tokenizer, capacity, end_id)
+    ranked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: _ranked(cut(batches)), f"{PIECE}, {RANK}")
+    row = F.struct("doc_id", "piece", "start", "length", F.col("ids") if ids is None else ids)
+    return _place(ranked.select("length", row.alias("row"), "rank_in_part", "part"), capacity)
+
+
+def _place(ranked: DataFrame, capacity: int) -> DataFrame:
+    """Plan all places by the number of pieces of each length, and join the pieces to theirs."""
+    spark = ranked.sparkSession
+    scratch = Scratch(spark, "packing")
+    ranked = scratch.keep(ranked, "ranked")
     counts = scratch.keep(ranked.groupBy("length", "part").agg(F.count("*").alias("n")), "counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = F.broadcast(spark.createDataFrame(plan_slots(histogram, capacity), PLAN))  # its size follows `capacity` only

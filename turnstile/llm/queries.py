@@ -17,7 +17,7 @@ from turnstile.llm.jaccard_join import jaccard_components
 from turnstile.llm.language import fit_languages, identify_language
 from turnstile.llm.line_dedup import drop_repeated_lines
 from turnstile.llm.mixing import mix_sources
-from turnstile.llm.packing import pack, token_pieces
+from turnstile.llm.packing import pack_texts
 from turnstile.llm.resampling import resample
 from turnstile.llm.secret_scan import BASE, find_secrets, span_text
 from turnstile.llm.sharding import assign_shards
@@ -39,8 +39,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = token_pieces(_table(spark, data_dir, "documents"), word_tokenizer(), SEQUENCE)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+    return pack_texts(_table(spark, data_dir, "documents"), word_tokenizer(), SEQUENCE, ids=F.crc32("ids").alias("ids_crc32"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.shingles import LOWER, text_parts
+from turnstile.llm.shingles import LOWER, in_slices, text_parts
 from turnstile.sources.scratch import Scratch
 
 BUCKETS = 10_000
@@ -75,7 +75,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BUCKETS, np.int64)
-    for batch in batches:
+    for batch in in_slices(batches):
         for _, buckets, _ in _features(batch.column("text")):
             counts += np.bincount(buckets, minlength=BUCKETS)
     used = np.flatnonzero(counts)
@@ -164,7 +164,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     gains = docs.sparkSession.sparkContext.broadcast(bucket_gains(bucket_counts(docs), bucket_counts(target)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sums, features, words = np.zeros((3, len(batch)), np.int64)
             for text, buckets, word_text in _features(batch.column("text")):
                 np.add.at(sums, text, gains.value[buckets])

@@ -81,6 +81,12 @@ def _rolled_whole(hashes: np.ndarray) -> np.ndarray:
     return whole
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, so that what is made of one slice takes little memory."""
+    for batch in batches:
+        yield from (batch.slice(k, rows) for k in range(0, len(batch), rows))
+
+
 def joined_texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts' bytes, a bounded number at a time or one long text, with a space after each text.
 

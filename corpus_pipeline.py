@@ -13,7 +13,7 @@ from turnstile.llm.jaccard_join import jaccard_components
 from turnstile.llm.language import UNKNOWN, fit_languages, identify_language
 from turnstile.llm.line_dedup import drop_repeated_lines
 from turnstile.llm.mixing import mix_sources
-from turnstile.llm.packing import pack, token_pieces
+from turnstile.llm.packing import pack_texts
 from turnstile.llm.queries import SEQUENCE, word_tokenizer
 from turnstile.sources.scratch import Scratch
 
@@ -49,7 +49,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids cut into pieces, each with its place in a training sequence of 2048 tokens."""
-    return pack(token_pieces(docs, word_tokenizer(), SEQUENCE), SEQUENCE)
+    return pack_texts(docs, word_tokenizer(), SEQUENCE)
 
 
 STAGES = [

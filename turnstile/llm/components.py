@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 from turnstile.sources.scratch import Scratch
 
 
+ROWS = 1 << 20  # of a narrow table in each of its files
+
+
+def in_few_parts(table: DataFrame, rows: int) -> DataFrame:
+    """A table of at most `rows` narrow rows in as many parts as these need, however many a shuffle made.
+
+    So a small table is written in few files, each of which costs the storage several requests.
+    """
+    return table.coalesce(rows // ROWS + 1)
+
+
 def local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one partition's links (a, b) by one link from each node to its smallest relative."""
     parent: dict[int, int] = {}
@@ -63,8 +74,9 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
     """
     links = links.select("a", "b").mapInArrow(local_forest, "a long, b long")
     links, k = scratch.keep(links, f"{name}-0"), 0
+    nodes = 2 * links.count()  # each has one link at the end, and seldom more on the way
     while not _settled(links):
         k += 1
         links = _to_smallest_parent(_to_smallest_neighbour(links).distinct()).distinct()
-        links = scratch.keep(links, f"{name}-{k}")
+        links = scratch.keep(in_few_parts(links, nodes), f"{name}-{k}")
     return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.components import connected_components
+from turnstile.llm.components import connected_components, in_few_parts
 from turnstile.llm.shingles import in_slices, shingle_sets
 from turnstile.sources.scratch import Scratch
 
@@ -241,6 +241,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                .select("shingle", F.col("point").alias("doc_id"), "size", "place").distinct())
     regions = scratch.keep(_with_partners(regions, percent), "regions")
 
+    entries = regions.count()
     points = regions.groupBy("shingle").count()
     few = regions.join(points.where(F.col("count") <= FEW), "shingle").drop("count")
     other = few.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "place")))
@@ -250,7 +251,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                          (F.col("size") + F.col("other_size")).alias("sizes")).distinct()
     pairs = scratch.keep(_with_both(pairs, profiles.select("doc_id", "sketch")).mapInArrow(
         _likely_pairs(percent), "a long, b long"), "pairs")
-    regions = scratch.keep(regions.join(points.where(F.col("count") > FEW), "shingle").drop("count"), "large-regions")
+    regions = scratch.keep(in_few_parts(
+        regions.join(points.where(F.col("count") > FEW), "shingle").drop("count"), entries), "large-regions")
     needed = regions.select("doc_id").union(pairs.select("a")).union(pairs.select("b")).distinct()
     sets = scratch.keep(_sets_of(docs, needed, words), "sets")
 
@@ -266,7 +268,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         links = connected_components(found.unionByName(links), scratch, f"round-{k}")
         links = links.select(F.col("id").alias("a"), F.col("component").alias("b"))
         regions = regions.select("shingle", "doc_id", "size", "place")
-        regions = scratch.keep(_unfinished(_with_partners(regions, percent), links), f"regions-{k}")
+        regions = scratch.keep(in_few_parts(_unfinished(_with_partners(regions, percent), links), entries), f"regions-{k}")
 
     cells = regions.groupBy("shingle").agg(F.ceil(F.sum("size") / CELL_SHINGLES).alias("parts"))
     cells = (regions.join(cells, "shingle")

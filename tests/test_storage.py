@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import D, TS, frame, member, plan, sub, tables
 from turnstile.model import SCHEMAS, Tables
+from turnstile.plans import jobs
 from turnstile.sources import storage
 from turnstile.sources.tables import load_intake_batches, load_tables, table_path
 
@@ -34,6 +35,27 @@ def test_snapshot_without_manifest_is_refused(spark, small, scratch_dir):
         storage.read_snapshot(spark, scratch_dir)
 
 
+def test_appending_writes_only_the_new_rows(spark, small, scratch_dir):
+    stored, first, second = (os.path.join(scratch_dir, x) for x in ("stored", "first", "second"))
+    storage.snapshot_export(spark, small, stored)
+    new = lambda *ids: frame(spark, "gym_member", [member(i) for i in ids])
+    storage.append_rows(spark, stored, "gym_member", new(3, 4), first)
+    storage.append_rows(spark, first, "gym_member", new(5), second)
+    own = lambda folder: sorted(r[0] for r in spark.read.parquet(table_path(folder, "gym_member")).select("member_id").collect())
+    whole = lambda folder: sorted(r.member_id for r in storage.read_snapshot(spark, folder).gym_member.collect())
+    assert (own(first), own(second)) == ([3, 4], [5])
+    assert (whole(stored), whole(first), whole(second)) == ([1, 2, 2], [1, 2, 2, 3, 4], [1, 2, 2, 3, 4, 5])
+
+
+def test_jobs_that_append_leave_stored_rows_in_place(spark, data_root, monkeypatch, scratch_dir):
+    source, run = os.path.join(data_root, "odd"), os.path.join(scratch_dir, "run")
+    monkeypatch.setattr(jobs, "new_run_dir", lambda *_: run)
+    accepted = {r.payment_id for r in jobs.record_payments(spark, source).where("outcome = 'accepted'").collect()}
+    assert accepted and {r.payment_id for r in spark.read.parquet(table_path(run, "payment")).collect()} == accepted
+    stored = spark.read.parquet(table_path(source, "payment")).count()
+    assert storage.read_snapshot(spark, run).payment.count() == stored + len(accepted)
+
+
 def test_load_if_empty_loads_once(spark, small, scratch_dir):
     first = {r.table_name: (r.rows_loaded, r.rows_after) for r in storage.load_if_empty(spark, small, scratch_dir).collect()}
     second = {r.table_name: (r.rows_loaded, r.rows_after) for r in storage.load_if_empty(spark, small, scratch_dir).collect()}

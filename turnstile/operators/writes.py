@@ -80,7 +80,7 @@ def register_members(t: Tables, forms: DataFrame) -> WriteResult:
     new_rows = accepted.select("member_id", "national_id", "first_name", "last_name", "second_last_name",
                                F.col("birth").alias("birth_date"), "phone", "address",
                                F.lit(True).alias("active"))
-    return WriteResult(t.gym_member.unionByName(new_rows), accepted, rejected)
+    return WriteResult(t.gym_member.unionByName(new_rows), accepted, rejected, {"added": new_rows})
 
 
 REGISTER_COLUMNS = ["seq", "outcome", "member_id", "national_id", "reasons"]
@@ -157,7 +157,7 @@ def create_subscriptions(t: Tables, requests: DataFrame) -> WriteResult:
     accepted = accepted.withColumn("end_date", add_months_rollover("start_date", "months"))
     rejected = rejected.withColumn("end_date", F.lit(None).cast("date"))
     new_rows = accepted.select(*SCHEMAS["subscription"].fieldNames())
-    return WriteResult(t.subscription.unionByName(new_rows), accepted, rejected)
+    return WriteResult(t.subscription.unionByName(new_rows), accepted, rejected, {"added": new_rows})
 
 
 SUBSCRIPTION_OUTCOME_COLUMNS = ["seq", "outcome", "subscription_id", "member_id", "plan_id", "start_date",
@@ -202,7 +202,8 @@ def record_payments(t: Tables, intake: DataFrame, as_of: dt.datetime = AS_OF) ->
         (F.col("subscription_id").isNotNull() & F.col("sub_known").isNull(), "missing_parent")))
     accepted, rejected = _finish(checked, "payment_id", high_water_mark(t.payment, "payment_id"))
     accepted, rejected = _stamp_payments(accepted, rejected, as_of)
-    return WriteResult(t.payment.unionByName(accepted.select(*SCHEMAS["payment"].fieldNames())), accepted, rejected)
+    new_rows = accepted.select(*SCHEMAS["payment"].fieldNames())
+    return WriteResult(t.payment.unionByName(new_rows), accepted, rejected, {"added": new_rows})
 
 
 PAYMENT_OUTCOME_COLUMNS = ["seq", "outcome", "payment_id", "subscription_id", "paid_on", "amount", "method",
@@ -227,7 +228,8 @@ def route_payments(t: Tables, intake: DataFrame, as_of: dt.datetime = AS_OF) ->
                                 .otherwise(reasons((bad, "bad_value"))))
     accepted, rejected = _finish(checked, "payment_id", high_water_mark(t.payment, "payment_id"))
     accepted, rejected = _stamp_payments(accepted, rejected, as_of)
-    return WriteResult(t.payment.unionByName(accepted.select(*SCHEMAS["payment"].fieldNames())), accepted, rejected)
+    new_rows = accepted.select(*SCHEMAS["payment"].fieldNames())
+    return WriteResult(t.payment.unionByName(new_rows), accepted, rejected, {"added": new_rows})
 
 
 ROUTE_OUTCOME_COLUMNS = ["seq", "outcome", "payment_id", "member_id", "subscription_id", "amount", "method",
@@ -285,8 +287,8 @@ def schedule_classes(t: Tables, requests: DataFrame) -> WriteResult:
              "bad_value"),
             (F.col("trainer_known").isNull() | F.col("type_known").isNull(), "missing_parent")))
     accepted, rejected = _finish(checked, "class_id", high_water_mark(t.class_session, "class_id"))
-    return WriteResult(t.class_session.unionByName(accepted.select(*SCHEMAS["class_session"].fieldNames())),
-                       accepted, rejected)
+    new_rows = accepted.select(*SCHEMAS["class_session"].fieldNames())
+    return WriteResult(t.class_session.unionByName(new_rows), accepted, rejected, {"added": new_rows})
 
 
 CLASS_OUTCOME_COLUMNS = ["seq", "outcome", "class_id", "starts_at", "reasons"]

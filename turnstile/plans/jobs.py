@@ -442,7 +442,7 @@ def _admission_run(spark: SparkSession, data_dir: str) -> str:
     scratch.drop()
     outcomes = spark.read.parquet(outcomes_path)
     outcomes.where(F.col("outcome") != "accepted").write.parquet(os.path.join(run, "rejected.parquet"))
-    storage.write_tables(spark, {"booking": t.booking.unionByName(admission.new_bookings(outcomes))}, run)
+    storage.append_rows(spark, data_dir, "booking", admission.new_bookings(outcomes), run)
     return outcomes_path
 
 
@@ -475,20 +475,21 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Validated writes
-def _write_result(spark: SparkSession, job: str, table: str, result, columns: list[str]) -> DataFrame:
+def _write_result(spark: SparkSession, data_dir: str, job: str, table: str, result, columns: list[str]) -> DataFrame:
+    """Write outcomes and rejected rows, and a new snapshot that adds the accepted rows to the stored ones."""
     run = new_run_dir(spark, job)
     outcome_path = os.path.join(run, "outcomes.parquet")
     (result.accepted.select(*columns).unionByName(result.rejected.select(*columns))
      .write.parquet(outcome_path))
     result.rejected.select(*columns).write.parquet(os.path.join(run, "rejected.parquet"))
-    storage.write_tables(spark, {table: result.table}, run)
+    storage.append_rows(spark, data_dir, table, result.extra["added"], run)
     return spark.read.parquet(outcome_path)
 
 
 def register_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation forms in seq order: normalise, validate, reject taken national ids, append the rest."""
     result = writes.register_members(_t(spark, data_dir), read_table(spark, data_dir, "member_form"))
-    return _write_result(spark, "register_members", "gym_member", result, writes.REGISTER_COLUMNS)
+    return _write_result(spark, data_dir, "register_members", "gym_member", result, writes.REGISTER_COLUMNS)
 
 
 def update_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,7 +513,7 @@ def soft_delete_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate requests, end date = start + plan months (surplus days carried forward), append."""
     result = writes.create_subscriptions(_t(spark, data_dir), read_table(spark, data_dir, "subscription_request"))
-    return _write_result(spark, "create_subscriptions", "subscription", result,
+    return _write_result(spark, data_dir, "create_subscriptions", "subscription", result,
                          writes.SUBSCRIPTION_OUTCOME_COLUMNS)
 
 
@@ -527,13 +528,13 @@ def refresh_subscription_status(spark: SparkSession, data_dir: str) -> DataFrame
 def record_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments given by subscription id: clean method and receipt, validate, append."""
     result = writes.record_payments(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
-    return _write_result(spark, "record_payments", "payment", result, writes.PAYMENT_OUTCOME_COLUMNS)
+    return _write_result(spark, data_dir, "record_payments", "payment", result, writes.PAYMENT_OUTCOME_COLUMNS)
 
 
 def route_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Desk payments by member: attach each to the member's current subscription."""
     result = writes.route_payments(_t(spark, data_dir), read_table(spark, data_dir, "payment_intake"))
-    return _write_result(spark, "route_payments", "payment", result, writes.ROUTE_OUTCOME_COLUMNS)
+    return _write_result(spark, data_dir, "route_payments", "payment", result, writes.ROUTE_OUTCOME_COLUMNS)
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,7 +546,7 @@ def schedule_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate class requests (name, positive minutes and seats, known trainer and type), append."""
     t = _t(spark, data_dir)
     result = writes.schedule_classes(t, writes.next_week_requests(t))
-    return _write_result(spark, "schedule_classes", "class_session", result, writes.CLASS_OUTCOME_COLUMNS)
+    return _write_result(spark, data_dir, "schedule_classes", "class_session", result, writes.CLASS_OUTCOME_COLUMNS)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -644,7 +645,7 @@ def admit_bookings_with_class_limit(spark: SparkSession, data_dir: str) -> DataF
                                                 scratch=scratch).write.parquet(outcomes_path)
     scratch.drop()
     outcomes = spark.read.parquet(outcomes_path)
-    storage.write_tables(spark, {"booking": t.booking.unionByName(admission.new_bookings(outcomes))}, run)
+    storage.append_rows(spark, data_dir, "booking", admission.new_bookings(outcomes), run)
     return outcomes
 
 

@@ -18,6 +18,7 @@ from turnstile.model import LOAD_ORDER, PRIMARY_KEYS, SCHEMAS, Tables
 from turnstile.sources.tables import read_table, table_path
 
 MANIFEST = "_manifest.parquet"
+PARTS = "_parts.parquet"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -61,11 +62,34 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
     return write_manifest(spark, folder, list(tables))
 
 
+def append_rows(spark: SparkSession, source: str, name: str, rows: DataFrame, folder: str) -> None:
+    """A new snapshot in `folder` of a table of `source` with more rows, of which only the new ones are written.
+
+    A list of parts names where the other rows lie: the table in `source`, or its own parts if it was made this way. They
+    must stay where they are. The manifest counts the new rows and comes last.
+    """
+    write_table(rows, folder, name)
+    parts = [*_parts(spark, source).get(name, [table_path(source, name)]), table_path(folder, name)]
+    spark.createDataFrame([(name, k, p) for k, p in enumerate(parts)], "table_name string, place int, path string").coalesce(
+        1).write.parquet(os.path.join(folder, PARTS))
+    write_manifest(spark, folder, [name])
+
+
+def _parts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Where the parts of a snapshot's tables lie, for those that were appended to."""
+    path, out = os.path.join(folder, PARTS), {}
+    if path_exists(spark, path):
+        for r in sorted(spark.read.parquet(path).collect()):
+            out.setdefault(r["table_name"], []).append(r["path"])
+    return out
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> Tables:
-    """Read a written snapshot; refuse one whose manifest is missing."""
+    """Read a written snapshot with all parts of its tables; refuse one whose manifest is missing."""
     if not path_exists(spark, os.path.join(folder, MANIFEST)):
         raise FileNotFoundError(f"no manifest in {folder}: the snapshot is incomplete")
-    return Tables.read(spark, folder)
+    return Tables.read(spark, folder).replace(**{
+        name: spark.read.schema(SCHEMAS[name]).parquet(*parts) for name, parts in _parts(spark, folder).items()})
 
 
 def snapshot_export(spark: SparkSession, t: Tables, folder: str) -> DataFrame:

@@ -29,10 +29,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_KNOWN_POWERS: dict[np.uint64, np.ndarray] = {}
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """The first n powers of a base. Those for a chunk of usual size are kept, as every chunk needs them."""
+    known = _KNOWN_POWERS.get(base)
+    if known is None or len(known) < n:
+        known = np.full(((n >> 16) + 1) << 16, base, np.uint64)
+        known[0] = 1
+        np.multiply.accumulate(known, out=known)
+        if n < 3 * CHUNK_BYTES:
+            _KNOWN_POWERS[base] = known
+    return known[:n]
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,7 +49,9 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(SPACE[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
+    np.add(data, np.uint64(1), out=sums[1:])
+    sums[1:] *= _powers(BASE, len(data))
+    np.cumsum(sums, out=sums)
     return starts, ends, mix((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, len(data) + 1)[starts])
 
 

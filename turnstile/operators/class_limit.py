@@ -2,21 +2,17 @@
 
 With the limit, a request's fate depends on earlier acceptances both in its class (seats)
 and in its member's month (slots), and those depend on other classes in turn, so there
-is no single-pass bulk form. The batch is resolved exactly in rounds instead. For every
-still-open candidate, with `acc` = earlier accepted and `open` = earlier still open:
+is no single-pass bulk form. Taking the earliest request first is a stable matching, though,
+and the batch is resolved exactly as one, in rounds over the requests not yet turned away:
 
-* accepted when acc + open leaves room in both the class and the member's month, since
-  even if every earlier open request were accepted there would still be room;
-* rejected when acc alone already fills the class or the month;
-* otherwise it stays open.
+* each member's month asks for its earliest requests, as many as it has slots;
+* a class with earlier askers for all its seats turns a request away for good, whether that one
+  asked yet or not, because the askers of a class only ever get earlier.
 
-The earliest open candidate always resolves, so every round makes progress, and the rounds go
-on until nothing is open. Open rows carry their counts of earlier acceptances along, so a round
-only adds what the last one accepted, in classes and member-months that still hold an open row.
-Before the first round, candidates whose class and member-month both have room for every
-candidate they hold are accepted outright. Each round's state is written as a table on the
-shared folder and read back, which keeps every round's plan as small as the first. Rejected
-requests take no seat and no monthly slot.
+Each turned-away request moves a later one of its month up, which the next round looks at. When no
+class turns anyone away, those who ask are in. Chains of such moves are short, so a few rounds settle
+large batches; each round's requests are written as a table on the shared folder and read
+back, which keeps every round's plan as small as the first.
 """
 
 from __future__ import annotations
@@ -36,8 +32,6 @@ from turnstile.operators.subscriptions import current_subscription_any_plan, pla
 from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq
 
-OPEN, ACCEPTED, REJECTED = range(3)
-
 
 def _static(t: Tables, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     req = distinct_seq(requests).select("seq", "member_id", "class_id")
@@ -64,41 +58,23 @@ def _static(t: Tables, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     return out.withColumn("candidate", F.col("eligible") & F.col("known") & F.col("fresh"))
 
 
-def _earlier(open_: DataFrame, fresh: DataFrame, keys: list[str], suffix: str) -> DataFrame:
-    """Per open row: earlier rows of its group that the last round accepted, and that are open."""
-    rows = (open_.select("seq", *keys, F.lit(False).alias("accepted"))
-            .unionByName(fresh.select("seq", *keys, F.lit(True).alias("accepted"))))
-    busy = rows.join(open_.select(*keys).distinct(), keys, "left_semi")
-    counted = running_sums(busy, keys, "seq", {f"new_{suffix}": F.col("accepted"), f"open_{suffix}": ~F.col("accepted")})
-    return counted.where(~F.col("accepted")).select("seq", f"new_{suffix}", f"open_{suffix}")
-
-
-def _round(open_: DataFrame, fresh: DataFrame) -> DataFrame:
-    """New state for the open rows, which carry their counts of earlier acceptances from round
-    to round; only the rows accepted last (`fresh`) are added."""
-    counted = (open_.join(_earlier(open_, fresh, ["class_id"], "c"), "seq")
-               .join(_earlier(open_, fresh, ["member_id", "month"], "m"), "seq")
-               .withColumns({"acc_c": F.col("acc_c") + F.col("new_c"), "acc_m": F.col("acc_m") + F.col("new_m")}))
-    no_limit = F.col("slots").isNull()
-    sure_yes = ((F.col("acc_c") + F.col("open_c") < F.col("seats"))
-                & (no_limit | (F.col("acc_m") + F.col("open_m") < F.col("slots"))))
-    sure_no = (F.col("acc_c") >= F.col("seats")) | (~no_limit & (F.col("acc_m") >= F.col("slots")))
-    state = F.when(sure_no, F.lit(REJECTED)).when(sure_yes, F.lit(ACCEPTED)).otherwise(F.lit(OPEN))
-    return counted.withColumn("state", state).drop("new_c", "open_c", "new_m", "open_m")
+def _round(left: DataFrame) -> DataFrame:
+    """Add whether each request is among those that its member's month asks for, and whether its class turns it away."""
+    ranked = running_sums(left, ["member_id", "month"], "seq", {"before": F.lit(True)})
+    asking = ranked.withColumn("asks", F.col("slots").isNull() | (F.col("before") < F.col("slots"))).drop("before")
+    return (running_sums(asking, ["class_id"], "seq", {"ahead": F.col("asks")})
+            .withColumn("turned_away", F.col("ahead") >= F.col("seats")).drop("ahead"))
 
 
-def _initial_state(static: DataFrame) -> DataFrame:
-    """Candidates with OPEN state, except those whose class and member-month are
-    uncontested (room for all their candidates), which are ACCEPTED at once."""
-    cands = static.where(F.col("candidate")).select("seq", "member_id", "class_id", "month", "seats", "slots")
-    per_class = cands.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_class"))
-    per_month = cands.groupBy("member_id", "month").agg(F.count(F.lit(1)).alias("n_month"))
-    roomy = ((F.col("n_class") <= F.col("seats"))
-             & (F.col("slots").isNull() | (F.col("n_month") <= F.col("slots"))))
-    return (cands.join(per_class, "class_id").join(per_month, ["member_id", "month"])
-            .withColumn("state", F.when(roomy, F.lit(ACCEPTED)).otherwise(F.lit(OPEN)))
-            .withColumns({"acc_c": F.lit(0).cast("long"), "acc_m": F.lit(0).cast("long")})
-            .drop("n_class", "n_month"))
+def _settle(candidates: DataFrame, scratch: Scratch) -> DataFrame:
+    """The seq of every accepted candidate."""
+    left, rounds = candidates.select("seq", "member_id", "class_id", "month", "seats", "slots"), 0
+    while True:
+        rounds += 1
+        step = scratch.keep(_round(left), f"round-{rounds}")
+        if step.where("turned_away").isEmpty():
+            return step.where("asks").select("seq")
+        left = step.where("not turned_away").drop("asks", "turned_away")
 
 
 def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
@@ -107,16 +83,11 @@ def admit_bookings_with_class_limit(t: Tables, requests: DataFrame, as_of: dt.da
     class_limit or accepted, with booking ids for the accepted."""
     scratch = scratch or Scratch(requests.sparkSession, "class_limit_admission")
     static = scratch.keep(_static(t, requests, as_of), "static")
-    step, rounds = scratch.keep(_initial_state(static), "round-0"), 0
-    settled = scratch.append(step.where(F.col("state") != OPEN), "settled")
-    while not (open_ := step.where(F.col("state") == OPEN)).isEmpty():
-        rounds += 1
-        step = scratch.keep(_round(open_, step.where(F.col("state") == ACCEPTED)), f"round-{rounds}")
-        settled = scratch.append(step.where(F.col("state") != OPEN), "settled")
-    final = static.join(settled.select("seq", "state"), "seq", "left")
+    accepted = _settle(static.where("candidate"), scratch).withColumn("accepted", F.lit(True))
+    final = static.join(accepted, "seq", "left").withColumn("accepted", F.col("accepted").isNotNull())
     counted = running_sums(
-        running_sums(final, ["class_id"], "seq", {"acc_c": F.col("state") == ACCEPTED}),
-        ["member_id", "month"], "seq", {"acc_m": F.col("state") == ACCEPTED})
+        running_sums(final, ["class_id"], "seq", {"acc_c": F.col("accepted")}),
+        ["member_id", "month"], "seq", {"acc_m": F.col("accepted")})
     outcome = (F.when(~F.col("eligible"), "no_subscription")
                .when(~F.col("known"), "missing_parent")
                .when(F.col("acc_c") >= F.col("seats"), "class_full")

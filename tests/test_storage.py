@@ -73,6 +73,19 @@ def test_publish_keeps_existing_tables_unless_reset(spark, small, scratch_dir):
     assert out["gym_member"] == (True, 3)
 
 
+def test_an_interrupted_reset_leaves_the_old_tables(spark, small, scratch_dir):
+    storage.publish_dataset(spark, small, scratch_dir)
+    one = small.replace(gym_member=small.gym_member.limit(1))
+    failing = one.replace(subscription=small.subscription.withColumn("status", F.raise_error(F.lit("lost")).cast("string")))
+    with pytest.raises(Exception, match="lost"):
+        storage.publish_dataset(spark, failing, scratch_dir, reset=True)
+    assert storage.read_snapshot(spark, scratch_dir).gym_member.count() == 3
+    storage.publish_dataset(spark, one, scratch_dir, reset=True)
+    assert storage.read_snapshot(spark, scratch_dir).gym_member.count() == 1
+    again = storage.publish_dataset(spark, small, scratch_dir).collect()
+    assert not any(r.written for r in again) and storage.read_snapshot(spark, scratch_dir).gym_member.count() == 1
+
+
 def test_load_tables_flags_a_mistyped_column(spark, small, scratch_dir):
     for name, df in small.items():
         if name == "gym_member":

@@ -43,12 +43,6 @@ class Scratch:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Add rows to an intermediate table and return the whole table."""
-        path = os.path.join(self.root, name)
-        df.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
-
     def drop(self) -> None:
         """Remove this run's own folder (never anything it did not create)."""
         jvm = self.spark.sparkContext._jvm

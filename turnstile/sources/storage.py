@@ -19,6 +19,7 @@ from turnstile.sources.tables import read_table, table_path
 
 MANIFEST = "_manifest.parquet"
 PARTS = "_parts.parquet"
+VERSIONS = "versions"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +39,25 @@ def _is_complete(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isFile() or path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the versions begun under a published folder, finished or not."""
+    path = os.path.join(folder, VERSIONS)
+    if not path_exists(spark, path):
+        return []
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(f.getPath().getName()) for f in fs.listStatus(p))
+
+
+def published_folder(spark: SparkSession, folder: str) -> str:
+    """Where the tables published last lie: in the newest version with a whole manifest, or in the folder itself."""
+    for k in reversed(_versions(spark, folder)):
+        version = os.path.join(folder, VERSIONS, str(k))
+        if _is_complete(spark, os.path.join(version, MANIFEST)):
+            return version
+    return folder
+
+
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> str:
     path = table_path(folder, name)
     df.write.mode(mode).parquet(path)
@@ -86,6 +106,7 @@ def _parts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
 
 def read_snapshot(spark: SparkSession, folder: str) -> Tables:
     """Read a written snapshot with all parts of its tables; refuse one whose manifest is missing."""
+    folder = published_folder(spark, folder)
     if not path_exists(spark, os.path.join(folder, MANIFEST)):
         raise FileNotFoundError(f"no manifest in {folder}: the snapshot is incomplete")
     return Tables.read(spark, folder).replace(**{
@@ -102,25 +123,27 @@ def snapshot_export(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
 def publish_dataset(spark: SparkSession, t: Tables, target: str, reset: bool = False) -> DataFrame:
     """Create the stored dataset in `target` when absent; `reset` replaces every table.
 
-    Without reset an existing table is left exactly as it is, and a half-written one is refused. The three report views are
-    registered over the published tables, and the manifest is written after all tables.
+    Without reset an existing table is left exactly as it is, and a half-written one is refused. A reset writes a new version
+    under `target`, which counts from the moment its manifest is whole; until then, and after a run that stopped
+    half-way, `read_snapshot` gives the tables from before. Old versions stay. The three report views are registered over
+    the published tables, and the manifest is written after all tables.
     """
     from turnstile.operators import payments, subscriptions
 
+    if reset:
+        folder = os.path.join(target, VERSIONS, str(max(_versions(spark, target), default=0) + 1))
+    else:
+        folder = published_folder(spark, target)
     written = {}
     for name, df in t.items():
-        path = table_path(target, name)
+        path = table_path(folder, name)
         exists = path_exists(spark, path)
-        if exists and not reset and not _is_complete(spark, path):
+        if exists and not _is_complete(spark, path):
             raise FileExistsError(f"{path} was left by an interrupted write; publish to a new folder, or reset")
-        if reset or not exists:
-            df.write.mode("overwrite" if reset else "errorifexists").parquet(path)
-        written[name] = reset or not exists
-    published = Tables.read(spark, target)
-    subscriptions.active_members(published).createOrReplaceTempView("active_members")
-    subscriptions.inactive_members(published).createOrReplaceTempView("inactive_members")
-    payments.payment_history(published).createOrReplaceTempView("payment_history")
-    manifest_path = os.path.join(target, MANIFEST)
+        if not exists:
+            write_table(df, folder, name)
+        written[name] = not exists
+    published = Tables.read(spark, folder)
     counts = []
     for name in SCHEMAS:
         counts.append(published.get(name).groupBy().count().select(
@@ -129,13 +152,20 @@ def publish_dataset(spark: SparkSession, t: Tables, target: str, reset: bool = F
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    out.coalesce(1).write.mode("overwrite").parquet(manifest_path)
-    return spark.read.parquet(manifest_path)
+    manifest_path = os.path.join(folder, MANIFEST)
+    if any(written.values()) or not _is_complete(spark, manifest_path):
+        out.coalesce(1).write.mode("overwrite").parquet(manifest_path)
+        out = spark.read.parquet(manifest_path)
+    subscriptions.active_members(published).createOrReplaceTempView("active_members")
+    subscriptions.inactive_members(published).createOrReplaceTempView("inactive_members")
+    payments.payment_history(published).createOrReplaceTempView("payment_history")
+    return out
 
 
 def load_if_empty(spark: SparkSession, t: Tables, target: str) -> DataFrame:
     """Append all eight tables to `target`, parents before children, only when the target's
     plan table is missing or empty. A second run loads nothing."""
+    target = published_folder(spark, target)
     given = {name: df.groupBy().count() for name, df in t.items()}
     plan_path = table_path(target, "membership_plan")
     empty = not path_exists(spark, plan_path) or read_table(spark, target, "membership_plan").isEmpty()

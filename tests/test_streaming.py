@@ -128,3 +128,15 @@ def test_admission_refuses_requests_out_of_order(spark):
     handler(frame(spark, "booking_request", [request(8, 1, 1), request(10, 2, 1)]), 1)  # a late copy does no harm
     with pytest.raises(ValueError, match="request 7 came after request 10"):
         handler(frame(spark, "booking_request", [request(7, 3, 1)]), 2)
+
+
+def test_window_state_is_kept_on_disk(spark):
+    root = tempfile.mkdtemp(prefix="turnstile-state-")
+    source, out, ck = (os.path.join(root, x) for x in ("source", "out", "ck"))
+    _write_file(source, 0, [request(s, s, 1, TS(2025, 11, 15) + dt.timedelta(hours=s)) for s in range(60)])
+    names = [*req_stream.STATE_ON_DISK, "spark.sql.shuffle.partitions"]
+    before = [spark.conf.get(name, None) for name in names]
+    req_stream.run_to_table(req_stream.hourly_class_demand(req_stream.request_stream(spark, source)), out, ck)
+    with open(os.path.join(ck, "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert [spark.conf.get(name, None) for name in names] == before

@@ -24,7 +24,7 @@ from turnstile.model import AS_OF, Tables
 from turnstile.operators.admission import admit_bookings, new_bookings
 from turnstile.sources.scratch import Scratch
 from turnstile.sources.storage import path_exists
-from turnstile.streaming.requests import state_partitions
+from turnstile.streaming.requests import state_settings
 
 OUTCOMES = "outcomes"
 ACCEPTED = "accepted"
@@ -93,7 +93,7 @@ def run_admission_stream(spark: SparkSession, t: Tables, stream: DataFrame, stat
                          checkpoint: str, as_of: dt.datetime = AS_OF) -> None:
     """Admit everything available on the stream, then stop (resumable from `checkpoint`)."""
     handler = StreamAdmission(spark, t, state_dir, as_of)
-    with state_partitions(spark):
+    with state_settings(spark):
         query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -96,3 +96,10 @@ def test_one_far_off_seq_leaves_ids_dense(spark):
     df = spark.createDataFrame([(s,) for s in [3, 10**13, 1, 70_000, 2]], "seq long")
     ids = {r.seq: r.new_id for r in dense_ids(df, "seq", 7).collect()}
     assert ids == {1: 8, 2: 9, 3: 10, 70_000: 11, 10**13: 12}
+
+
+def test_running_counts_with_large_small_and_null_keys(spark):
+    rows = [(s, None if s % 5 == 0 else (1 if s % 5 < 4 else s)) for s in range(60)]
+    df = spark.createDataFrame(rows, "seq long, k long")
+    counts = {r.seq: r.earlier for r in running_count(df, ["k"], "seq", bucket_bits=2, group_bits=4).collect()}
+    assert counts == {s: len([x for x, other in rows if other == k and x < s]) for s, k in rows}

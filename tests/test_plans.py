@@ -61,3 +61,15 @@ def test_tables_open_only_what_a_job_uses(spark, t, tmp_path):
     t.class_type.write.parquet(table_path(str(tmp_path), "class_type"))
     only_types = Tables.read(spark, str(tmp_path))
     assert classes.class_type_catalog(only_types).count() == t.class_type.count()
+
+
+def test_running_count_deals_rows_once(spark):
+    import re
+
+    from turnstile.operators.ids import running_count
+
+    df = spark.createDataFrame([(s, s % 9, "x") for s in range(99)], "seq long, class_id long, note string")
+    text = running_count(df, ["class_id"], "seq")._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    dealt = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert len([columns for columns in dealt if "note" in columns]) == 1

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.dates import as_of_ts
@@ -37,35 +37,41 @@ def _flag(df: DataFrame, key: list[str], name: str) -> DataFrame:
     return df.select(*key).distinct().withColumn(name, F.lit(True))
 
 
+def with_stored_bookings(t: Tables, requests: DataFrame) -> DataFrame:
+    """The distinct requests, and the stored bookings as rows without a seq and with their `stored_status`."""
+    stored = t.booking.select("member_id", "class_id", F.coalesce("status", F.lit("")).alias("stored_status"))
+    return (distinct_seq(requests).select("seq", "member_id", "class_id")
+            .unionByName(stored, allowMissingColumns=True))
+
+
+def first_of_its_pair() -> Column:
+    """Whether no stored booking and no earlier request has the same member and class."""
+    pair = Window.partitionBy("member_id", "class_id")
+    return (F.count("stored_status").over(pair) == 0) & (F.col("seq") == F.min("seq").over(pair))
+
+
 def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
                       scratch: Scratch | None = None) -> DataFrame:
-    """Per distinct seq: eligibility, parent existence, stored pair and first-of-pair flags,
+    """Per distinct seq: eligibility, parent existence, whether the pair is new,
     the class's capacity and confirmed count, and `earlier` = earlier candidates in the class.
 
     The flagged requests are written once to `scratch` (when given): the running count
     reads them twice, and recomputing six joins for each read would double the work.
     """
-    req = distinct_seq(requests).select("seq", "member_id", "class_id")
     eligible = valid_subscription_counts(t, as_of).select("member_id", F.lit(True).alias("eligible"))
     members = _flag(t.gym_member, ["member_id"], "member_known")
     classes = (t.class_session.select("class_id", "capacity")
                .join(confirmed_counts(t.booking), "class_id", "left")
                .withColumn("class_known", F.lit(True)))
-    stored_pairs = _flag(t.booking, ["member_id", "class_id"], "pair_stored")
-    first_of_pair = req.groupBy("member_id", "class_id").agg(F.min("seq").alias("first_seq"))
-    flagged = (req.join(eligible, "member_id", "left").join(members, "member_id", "left")
-               .join(classes, "class_id", "left").join(stored_pairs, ["member_id", "class_id"], "left")
-               .join(first_of_pair, ["member_id", "class_id"], "left")
+    # A member's rows are brought together once, for the member's own flags and for those of the pairs.
+    flagged = (with_stored_bookings(t, requests).repartition("member_id")
+               .join(eligible, "member_id", "left").join(members, "member_id", "left")
+               .withColumn("fresh", first_of_its_pair()).where("seq is not null").join(classes, "class_id", "left")
                .select("seq", "member_id", "class_id",
                        F.coalesce("eligible", F.lit(False)).alias("eligible"),
-                       F.coalesce("member_known", F.lit(False)).alias("member_known"),
-                       F.coalesce("class_known", F.lit(False)).alias("class_known"),
-                       F.coalesce("pair_stored", F.lit(False)).alias("pair_stored"),
-                       (F.col("seq") == F.col("first_seq")).alias("first_of_pair"),
-                       "capacity", F.coalesce("confirmed", F.lit(0)).alias("confirmed")))
-    candidate = (F.col("eligible") & F.col("member_known") & F.col("class_known")
-                 & ~F.col("pair_stored") & F.col("first_of_pair"))
-    flagged = flagged.withColumn("candidate", candidate)
+                       (F.coalesce("member_known", F.lit(False)) & F.coalesce("class_known", F.lit(False))).alias("known"),
+                       "fresh", "capacity", F.coalesce("confirmed", F.lit(0)).alias("confirmed")))
+    flagged = flagged.withColumn("candidate", F.col("eligible") & F.col("known") & F.col("fresh")).drop("fresh")
     if scratch is not None:
         flagged = scratch.keep(flagged, "flagged")
     return running_count(flagged, ["class_id"], "seq", flag=F.col("candidate"), out="earlier")
@@ -83,7 +89,7 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
     c = classify_requests(t, requests, as_of, scratch)
     taken = F.col("confirmed") + F.col("earlier")
     outcome = (F.when(~F.col("eligible"), "no_subscription")
-               .when(~(F.col("member_known") & F.col("class_known")), "missing_parent")
+               .when(~F.col("known"), "missing_parent")
                .when(taken >= F.col("capacity"), "class_full")
                .when(~F.col("candidate"), "duplicate")
                .otherwise("accepted"))

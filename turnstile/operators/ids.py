@@ -6,7 +6,8 @@ order column is cut into buckets of a fixed width: rows are counted per bucket,
 totals of those counts give each bucket's offset, and a window inside each bucket finishes
 the count. The totals run in two levels, over groups of buckets and over the buckets of each
 group, so no task holds more than one bucket or one group's totals, whatever the range of the
-order column and however skewed the grouping key is.
+order column and however skewed the grouping key is. A key with no more rows than one bucket
+can hold needs no totals: its rows are a single bucket.
 """
 
 from __future__ import annotations
@@ -26,21 +27,31 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, flags: dict
     `order_col` order, whose flag is true. Order values are whole numbers, unique within a group."""
     keys = list(keys)
     tmp = {name: "_f_" + name for name in flags}
-    tagged = df.withColumns({"_group": F.shiftright(F.col(order_col).cast("long"), group_bits),
-                             "_bucket": F.shiftright(F.col(order_col).cast("long"), bucket_bits)})
-    tagged = tagged.withColumns(
+    tagged = df.withColumns(
         {tmp[n]: F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("long") for n, c in flags.items()})
-    per_bucket = tagged.groupBy(*keys, "_group", "_bucket").agg(*[F.sum(c).alias(c) for c in tmp.values()])
+    place = F.col(order_col).cast("long")
+    split = F.lit(True)
+    if keys:
+        # At most one key for every bucket's worth of rows, so this side stays small.
+        large = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_large")).where(F.col("_large") > (1 << bucket_bits)))
+        tagged = _join_null_safe(tagged, F.broadcast(large), keys, "left")
+        split = F.col("_large").isNotNull()
+    tagged = tagged.withColumns({"_group": F.when(split, F.shiftright(place, group_bits)),
+                                 "_bucket": F.when(split, F.shiftright(place, bucket_bits))}).drop("_large")
+    per_bucket = (tagged.where(F.col("_bucket").isNotNull()).groupBy(*keys, "_group", "_bucket")
+                  .agg(*[F.sum(c).alias(c) for c in tmp.values()]))
     per_group = per_bucket.groupBy(*keys, "_group").agg(*[F.sum(c).alias(c) for c in tmp.values()])
     groups = per_group.select(*keys, "_group", *_earlier(tmp, "_g_", Window.partitionBy(*keys).orderBy("_group")))
     buckets = per_bucket.select(*keys, "_group", "_bucket", *_earlier(
         tmp, "_b_", Window.partitionBy(*keys, "_group").orderBy("_bucket")))
+    # Each bucket's offset goes ahead of its rows as one more row, so the rows are dealt out only once.
     offsets = _join_null_safe(buckets, groups, [*keys, "_group"]).select(
-        *keys, "_bucket", *[(F.col("_g_" + n) + F.col("_b_" + n)).alias("_o_" + n) for n in flags])
-    inside = _earlier(tmp, "_i_", Window.partitionBy(*keys, "_bucket").orderBy(order_col))
-    out = _join_null_safe(tagged, offsets, [*keys, "_bucket"]).select("*", *inside)
-    return (out.withColumns({n: F.col("_o_" + n) + F.col("_i_" + n) for n in flags})
-            .drop("_group", "_bucket", *tmp.values(), *[p + n for n in flags for p in ("_o_", "_i_")]))
+        *keys, "_bucket", *[(F.col("_g_" + n) + F.col("_b_" + n)).alias(c) for n, c in tmp.items()],
+        F.lit(0).alias("_is_row"))
+    rows = tagged.drop("_group").withColumn("_is_row", F.lit(1)).unionByName(offsets, allowMissingColumns=True)
+    inside = _earlier(tmp, "", Window.partitionBy(*keys, "_bucket").orderBy("_is_row", order_col))
+    return (rows.select(*[c for c in df.columns if c not in flags], "_is_row", *inside)
+            .where(F.col("_is_row") == 1).drop("_is_row"))
 
 
 def _earlier(tmp: dict[str, str], prefix: str, window) -> list[Column]:
@@ -56,11 +67,11 @@ def running_count(df: DataFrame, keys: Sequence[str], order_col: str, flag: Colu
     return running_sums(df, keys, order_col, {out: F.lit(True) if flag is None else flag}, **bits)
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on `keys` where NULL keys match each other (a NULL group is still a group)."""
     renamed = right.select(*[F.col(c).alias("_r_" + c) if c in keys else F.col(c) for c in right.columns])
     cond = [left[k].eqNullSafe(renamed["_r_" + k]) for k in keys]
-    return left.join(renamed, cond).drop(*["_r_" + k for k in keys])
+    return left.join(renamed, cond, how).drop(*["_r_" + k for k in keys])
 
 
 def dense_ids(df: DataFrame, order_col: str, base: int, out: str = "new_id", **bits: int) -> DataFrame:

@@ -140,3 +140,19 @@ def test_window_state_is_kept_on_disk(spark):
     with open(os.path.join(ck, "offsets", "0")) as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert [spark.conf.get(name, None) for name in names] == before
+
+
+def test_stream_admission_works_in_the_callers_session(spark, monkeypatch):
+    t, reqs, _ = random_world(spark, 13, n_requests=20)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "3")
+    batch = own.createDataFrame([tuple(r) for r in reqs.collect()], reqs.schema)
+    used = []
+
+    def admit(t, rows, *args, **kw):
+        used.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return admission.admit_bookings(t, rows, *args, **kw)
+
+    monkeypatch.setattr(stream_admission, "admit_bookings", admit)
+    stream_admission.StreamAdmission(spark, t, tempfile.mkdtemp(prefix="turnstile-session-"), AS_OF)(batch, 0)
+    assert used == [spark.conf.get("spark.sql.shuffle.partitions")] != ["3"]

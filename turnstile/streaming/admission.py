@@ -49,9 +49,13 @@ class StreamAdmission:
         return df.where(F.col("batch_id") < batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("seq", "member_id", "class_id").dropDuplicates(["seq"])
+        # Read back, the batch belongs to the caller's session, which fits the number of tasks to the rows; a stream's own
+        # session has a fixed number of them.
+        scratch = Scratch(self.spark, "stream_admission")
+        rows = scratch.keep(batch.select("seq", "member_id", "class_id"), "batch").dropDuplicates(["seq"])
         first_seq = rows.agg(F.min("seq")).first()[0]
         if first_seq is None:
+            scratch.drop()
             return
         prior = self._earlier(OUTCOMES, batch_id)
         accepted = self._earlier(ACCEPTED, batch_id)
@@ -69,7 +73,6 @@ class StreamAdmission:
         low, high = rows.agg(F.min("seq"), F.max("seq")).first()
         if low is not None and low < last_seq:
             raise ValueError(f"request {low} came after request {last_seq} was decided; requests must arrive by seq")
-        scratch = Scratch(self.spark, "stream_admission")
         outcomes = admit_bookings(self.t.replace(booking=bookings), rows, self.as_of, base_id=base, scratch=scratch)
         out_path = os.path.join(self.state_dir, OUTCOMES, f"batch_id={batch_id}")
         outcomes.write.mode("overwrite").parquet(out_path)

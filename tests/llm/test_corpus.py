@@ -191,6 +191,15 @@ def test_repeated_words_go_wherever_they_begin(spark):
                    8: f"{say('t', 60)} and", 10: say("u", 30)}
 
 
+@pytest.mark.parametrize("far", [0, 1 << 40])
+def test_first_places_are_found_whatever_the_ids(spark, far):
+    rows = [(far, "b\nc\nd"), (-5, "x\na\nb\nc"), (-7, "a\nb\nc\nb\nc\nd")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {far: "", -5: "x", -7: "a\nb\nc\nb\nc\nd"}
+    plan = got._jdf.queryExecution().explainString(got.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    assert far or "SortAggregate" not in plan  # sorting all passages takes most of the time
+
+
 def test_repeated_words_match_brute_force(spark):
     rnd = random.Random(3)
     base = [f"w{rnd.randrange(500)}" for _ in range(3000)]

@@ -149,6 +149,20 @@ def _cut(text: str, firsts: np.ndarray, lasts: np.ndarray) -> str:
     return b"\n".join(out).decode()
 
 
+def _first_places(found: DataFrame, least: int | None, most: int | None) -> DataFrame:
+    """The smallest doc_id and place of every passage (high, low), given the least and the largest doc_id.
+
+    As one number they are compared in a hash table. Ids too far apart for that are compared as pairs, which takes sorting.
+    """
+    passages = found.groupBy("high", "low")
+    if least is None or most - least >= 1 << 31:
+        return passages.agg(F.min(F.struct("doc_id", "place")).alias("origin")).select("origin.*")
+    number = (F.col("doc_id") - least) * (1 << 32) + F.col("place") + (1 << 31)
+    return passages.agg(F.min(number).alias("origin")).select(
+        (F.shiftright("origin", 32) + least).alias("doc_id"),
+        (F.col("origin").bitwiseAND((1 << 32) - 1) - (1 << 31)).cast("int").alias("place"))
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` (doc_id: integer, text: string, others) with each repeated passage left in one place.
 
@@ -190,9 +204,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([new[c] if c in new else part.column(c) for c in names], names)
 
     # Only first places travel back to the texts; all other windows found there again are later ones.
-    origins = (known.mapInArrow(windows, "high long, low long, doc_id long, place int").groupBy("high", "low")
-               .agg(F.min(F.struct("doc_id", "place")).alias("origin")).select("origin.*")
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("place").alias("_kept")))
+    found = known.mapInArrow(windows, "high long, low long, doc_id long, place int")
+    origins = _first_places(found, *known.agg(F.min("doc_id"), F.max("doc_id")).first()).groupBy(
+        F.col("doc_id").alias("_id")).agg(F.collect_list("place").alias("_kept"))
     marked = docs.join(origins, F.col("doc_id") == F.col("_id"), "left")
     kept = F.when(F.col("doc_id").isNotNull(), F.coalesce("_kept", F.array().cast("array<int>")))
     schema = T.StructType([f for f in docs.schema if f.name != "windows_removed"]).add("windows_removed", T.IntegerType())

@@ -1,5 +1,7 @@
 """Merged members, free trainers, expected renewals, timelines and a week's intake, with values worked out by hand."""
 
+import os
+
 import pytest
 
 from tests.builders import D, TS, booking, ctype, frame, klass, member, pay, plan, sub, tables, trainer
@@ -10,7 +12,9 @@ from turnstile.operators.forecast import renewal_forecast
 from turnstile.operators.intake_week import apply_intake, count_changes
 from turnstile.operators.members import member_timeline
 from turnstile.operators.merging import merge_duplicate_members
+from turnstile.plans.jobs import apply_intake_week
 from turnstile.sources.scratch import Scratch
+from turnstile.sources.storage import read_snapshot
 
 
 def rows(df, *columns):
@@ -110,10 +114,27 @@ def test_each_step_of_a_week_sees_the_ones_before(spark, week):
         "register_members": [3], "route_payments": [2], "edit_classes": [1], "admit_bookings": [2]}
 
 
+def test_a_week_writes_only_new_payments(spark, week, tmp_path):
+    stored, intake = week
+    for name in ("gym_member", "membership_plan", "subscription", "trainer", "class_type", "class_session", "booking", "payment"):
+        stored.get(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name in ("member_form", "subscription_request", "payment_intake", "booking_request", "booking_cancellation", "class_edit"):
+        intake(name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    frame(spark, "payment", [pay(7, 2, D(2025, 11, 1), 5, "webpay")]).write.mode("append").parquet(str(tmp_path / "payment.parquet"))
+    result = apply_intake_week(spark, str(tmp_path))
+    assert rows(result) == [("booking", 1, 1, 1, 2), ("class_session", 1, 0, 0, 1), ("gym_member", 3, 1, 1, 4),
+                            ("payment", 1, 1, 0, 2), ("subscription", 2, 1, 0, 3)]
+    run = os.path.dirname(os.path.dirname(result.inputFiles()[0]))
+    assert rows(spark.read.parquet(f"{run}/payment.parquet"), "payment_id") == [(8,)]
+    assert rows(read_snapshot(spark, run).payment, "payment_id") == [(7,), (8,)]
+
+
 def test_changes_count_nulls_as_equal(spark):
     before = frame(spark, "gym_member", [member(1, phone=None), member(2, phone=None), member(3)])
     after = frame(spark, "gym_member", [member(1, phone=None), member(2, phone=""), member(3), member(4)])
     assert rows(count_changes("gym_member", before, after)) == [("gym_member", 3, 1, 1, 4)]
+    phone, address = (frame(spark, "gym_member", [member(1, **{"phone": None, "address": None, c: "7"})]) for c in ("phone", "address"))
+    assert rows(count_changes("gym_member", phone, address)) == [("gym_member", 1, 0, 1, 1)]
 
 
 def test_labels_and_minutes_ignore_clock_changes(spark):

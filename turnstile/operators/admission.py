@@ -10,7 +10,7 @@ so the row-by-row rule has an exact bulk form:
 3. Outcome, first that applies: no_subscription, missing_parent, class_full
    (taken >= capacity), duplicate (not a candidate), accepted.
 
-The per-class count of earlier candidates is a bucketed running count (`ids.running_count`),
+The per-class count of earlier candidates is a bucketed running sum (`ids.running_sums`),
 so the hot class is spread over many tasks instead of one.
 """
 
@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from turnstile.functions.dates import as_of_ts
 from turnstile.model import AS_OF, CONFIRMED, Tables
 from turnstile.operators.classes import confirmed_counts
-from turnstile.operators.ids import dense_ids, high_water_mark, running_count
+from turnstile.operators.ids import dense_ids, high_water_mark, running_sums
 from turnstile.operators.quality import valid_subscription_counts
 from turnstile.sources.scratch import Scratch
 from turnstile.sources.tables import distinct_seq
 
 OUTCOME_COLUMNS = ["seq", "member_id", "class_id", "outcome", "booking_id"]
+AHEAD = -(1 << 63)  # in place of a seq, for rows that come before all requests
+NO_LIMIT = 1 << 40  # seats of a class without a capacity
 BOOKING_COLUMNS = ["booking_id", "member_id", "class_id", "booked_at", "status", "attended"]
 
 
@@ -37,10 +39,11 @@ def _flag(df: DataFrame, key: list[str], name: str) -> DataFrame:
     return df.select(*key).distinct().withColumn(name, F.lit(True))
 
 
-def with_stored_bookings(t: Tables, requests: DataFrame) -> DataFrame:
-    """The distinct requests, and the stored bookings as rows without a seq and with their `stored_status`."""
+def with_stored_bookings(t: Tables, requests: DataFrame, copies: bool = False) -> DataFrame:
+    """The distinct requests (or all `copies`), and the stored bookings as rows without a seq and with their `stored_status`."""
+    requests = requests.where("seq is not null") if copies else distinct_seq(requests)
     stored = t.booking.select("member_id", "class_id", F.coalesce("status", F.lit("")).alias("stored_status"))
-    return (distinct_seq(requests).select("seq", "member_id", "class_id")
+    return (requests.select("seq", "member_id", "class_id")
             .unionByName(stored, allowMissingColumns=True))
 
 
@@ -52,29 +55,32 @@ def first_of_its_pair() -> Column:
 
 def classify_requests(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
                       scratch: Scratch | None = None) -> DataFrame:
-    """Per distinct seq: eligibility, parent existence, whether the pair is new,
-    the class's capacity and confirmed count, and `earlier` = earlier candidates in the class.
+    """Per distinct seq: whether the member is `eligible`, whether member and class are `known`, whether the request is
+    a `candidate`, and `over` = the class's confirmed bookings and earlier candidates less its capacity.
 
-    The flagged requests are written once to `scratch` (when given): the running count
-    reads them twice, and recomputing six joins for each read would double the work.
+    Each class goes ahead of its requests as one more row, so they needn't be brought together with the classes before
+    they are counted. The flagged rows are written once to `scratch` (when given), as the running sum reads them several times.
     """
     eligible = valid_subscription_counts(t, as_of).select("member_id", F.lit(True).alias("eligible"))
     members = _flag(t.gym_member, ["member_id"], "member_known")
-    classes = (t.class_session.select("class_id", "capacity")
-               .join(confirmed_counts(t.booking), "class_id", "left")
-               .withColumn("class_known", F.lit(True)))
-    # A member's rows are brought together once, for the member's own flags and for those of the pairs.
-    flagged = (with_stored_bookings(t, requests).repartition("member_id")
+    # A member's rows are brought together once, for the member's own flags, for those of the pairs and to drop copies.
+    flagged = (with_stored_bookings(t, requests, copies=True).repartition("member_id").distinct()
                .join(eligible, "member_id", "left").join(members, "member_id", "left")
-               .withColumn("fresh", first_of_its_pair()).where("seq is not null").join(classes, "class_id", "left")
-               .select("seq", "member_id", "class_id",
-                       F.coalesce("eligible", F.lit(False)).alias("eligible"),
-                       (F.coalesce("member_known", F.lit(False)) & F.coalesce("class_known", F.lit(False))).alias("known"),
-                       "fresh", "capacity", F.coalesce("confirmed", F.lit(0)).alias("confirmed")))
-    flagged = flagged.withColumn("candidate", F.col("eligible") & F.col("known") & F.col("fresh")).drop("fresh")
+               .withColumn("fresh", first_of_its_pair()).where("seq is not null")
+               .select("seq", "member_id", "class_id", F.coalesce("eligible", F.lit(False)).alias("eligible"),
+                       F.coalesce("member_known", F.lit(False)).alias("member_known"), "fresh"))
+    flagged = flagged.withColumn("candidate", F.col("eligible") & F.col("member_known") & F.col("fresh")).drop("fresh")
+    seats = F.coalesce(F.col("capacity").cast("long"), F.lit(NO_LIMIT))
+    classes = t.class_session.join(confirmed_counts(t.booking), "class_id", "left").select(
+        F.lit(AHEAD).alias("seq"), "class_id", (F.coalesce("confirmed", F.lit(0)) - seats).alias("start"))
+    flagged = flagged.unionByName(classes, allowMissingColumns=True)
     if scratch is not None:
         flagged = scratch.keep(flagged, "flagged")
-    return running_count(flagged, ["class_id"], "seq", flag=F.col("candidate"), out="earlier")
+    summed = running_sums(flagged, ["class_id"], "seq", {
+        "over": F.coalesce("start", F.col("candidate").cast("long")), "start": F.col("start").isNotNull()})
+    return summed.where(F.col("seq") != AHEAD).select(
+        "seq", "member_id", "class_id", "eligible", (F.col("member_known") & (F.col("start") > 0)).alias("known"),
+        "candidate", "over")
 
 
 def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
@@ -87,10 +93,9 @@ def admit_bookings(t: Tables, requests: DataFrame, as_of: dt.datetime = AS_OF,
     """
     scratch = scratch or Scratch(requests.sparkSession, "admission")
     c = classify_requests(t, requests, as_of, scratch)
-    taken = F.col("confirmed") + F.col("earlier")
     outcome = (F.when(~F.col("eligible"), "no_subscription")
                .when(~F.col("known"), "missing_parent")
-               .when(taken >= F.col("capacity"), "class_full")
+               .when(F.col("over") >= 0, "class_full")
                .when(~F.col("candidate"), "duplicate")
                .otherwise("accepted"))
     decided = scratch.keep(c.withColumn("outcome", outcome).select("seq", "member_id", "class_id", "outcome"),

@@ -24,11 +24,12 @@ GROUP_BITS = 32  # and a group 65,536 buckets
 def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, flags: dict[str, Column],
                  bucket_bits: int = BUCKET_BITS, group_bits: int = GROUP_BITS) -> DataFrame:
     """For each name in `flags`, add a column counting earlier rows of the same key group, in
-    `order_col` order, whose flag is true. Order values are whole numbers, unique within a group."""
+    `order_col` order, whose flag is true; a flag that is a whole number is summed up. It replaces a column of that
+    name. Order values are whole numbers, unique within a group."""
     keys = list(keys)
     tmp = {name: "_f_" + name for name in flags}
     tagged = df.withColumns(
-        {tmp[n]: F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("long") for n, c in flags.items()})
+        {tmp[n]: F.coalesce(c.cast("long"), F.lit(0)) for n, c in flags.items()})
     place = F.col(order_col).cast("long")
     split = F.lit(True)
     if keys:

@@ -75,24 +75,28 @@ def write_manifest(spark: SparkSession, folder: str, names: list[str]) -> DataFr
     return spark.read.parquet(os.path.join(folder, MANIFEST))
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write several tables as one snapshot: all tables, then the manifest."""
-    for name, df in tables.items():
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
+                 added: dict[str, DataFrame] | None = None, source: str = "") -> DataFrame:
+    """Write several tables as one snapshot: all tables, then the manifest.
+
+    Of the tables in `added` only these new rows are written. A list of parts names where the other rows lie: the table in
+    `source`, or its own parts if it was made this way. They must stay where they are. The manifest counts the new rows.
+    """
+    added = added or {}
+    for name, df in (tables | added).items():
         write_table(df, folder, name)
-    return write_manifest(spark, folder, list(tables))
+    if added:
+        known = _parts(spark, source)
+        parts = [(name, k, p) for name in added for k, p in enumerate(
+            [*known.get(name, [table_path(source, name)]), table_path(folder, name)])]
+        spark.createDataFrame(parts, "table_name string, place int, path string").coalesce(1).write.parquet(
+            os.path.join(folder, PARTS))
+    return write_manifest(spark, folder, [*tables, *added])
 
 
 def append_rows(spark: SparkSession, source: str, name: str, rows: DataFrame, folder: str) -> None:
-    """A new snapshot in `folder` of a table of `source` with more rows, of which only the new ones are written.
-
-    A list of parts names where the other rows lie: the table in `source`, or its own parts if it was made this way. They
-    must stay where they are. The manifest counts the new rows and comes last.
-    """
-    write_table(rows, folder, name)
-    parts = [*_parts(spark, source).get(name, [table_path(source, name)]), table_path(folder, name)]
-    spark.createDataFrame([(name, k, p) for k, p in enumerate(parts)], "table_name string, place int, path string").coalesce(
-        1).write.parquet(os.path.join(folder, PARTS))
-    write_manifest(spark, folder, [name])
+    """A new snapshot in `folder` of a table of `source` with more rows, of which only the new ones are written."""
+    write_tables(spark, {}, folder, {name: rows}, source)
 
 
 def _parts(spark: SparkSession, folder: str) -> dict[str, list[str]]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from turnstile.llm import embedding_dedup, jaccard_join, vector_search
+from turnstile.llm.components import connected_components
 from turnstile.llm.embedding_dedup import link_embeddings
 from turnstile.llm.html_text import default_model, extract_text, parse
 from turnstile.llm.jaccard_join import jaccard_components
@@ -71,6 +72,24 @@ def test_similar_documents_match_all_pairs(docs, words, percent):
     assert {r.doc_id: r.n_shingles for r in got} == {k: len(s) for k, s in sets.items()}
 
 
+def test_links_are_a_table_before_they_are_grouped(docs, monkeypatch, capsys):
+    """Grouping links is a Python step: right after another one, each task would need two Python processes."""
+    seen = []
+
+    def grouped(links, *rest):
+        seen.append(links)
+        return connected_components(links, *rest)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", grouped)
+    jaccard_components(docs)
+    assert len(seen) == jaccard_join.PIVOT_ROUNDS + 1
+    capsys.readouterr()
+    for links in seen:
+        links.explain()
+    plans = capsys.readouterr().out
+    assert "Scan parquet" in plans and "InArrow" not in plans and "InPandas" not in plans
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     pieces = token_pieces(docs, TOKENIZER, 64)
     rows = pack(pieces, 64).collect()

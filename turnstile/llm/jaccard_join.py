@@ -264,7 +264,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                                        F.col("pivot.place")))
         near = near.select(F.greatest("doc_id", "pivot.doc_id").alias("a"), F.least("doc_id", "pivot.doc_id").alias("b"))
         pairs = near.union(pairs).distinct() if k == 0 else near.distinct()
-        found = _with_both(pairs, sets).mapInArrow(_linked_pairs(percent), "a long, b long")
+        # A table in between, as the Python step that follows would run beside this one and take as much memory again.
+        found = scratch.keep(_with_both(pairs, sets).mapInArrow(_linked_pairs(percent), "a long, b long"), f"found-{k}")
         links = connected_components(found.unionByName(links), scratch, f"round-{k}")
         links = links.select(F.col("id").alias("a"), F.col("component").alias("b"))
         regions = regions.select("shingle", "doc_id", "size", "place")
@@ -276,8 +277,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
              .join(sets, "doc_id"))
-    found = cells.groupBy("shingle", "low", "high").applyInPandas(
-        lambda cell: join_cell(cell, percent), "a long, b long")
+    found = scratch.keep(cells.groupBy("shingle", "low", "high").applyInPandas(
+        lambda cell: join_cell(cell, percent), "a long, b long"), "found")
     components = connected_components(found.unionByName(links).unionByName(same), scratch, "all")
     return (profiles.join(own, "doc_id", "left").join(components.withColumnRenamed("id", "own"), "own", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),

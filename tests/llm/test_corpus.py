@@ -8,12 +8,13 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
-from turnstile.llm import embedding_dedup, jaccard_join, vector_search
+from turnstile.llm import embedding_dedup, jaccard_join, packing, shingles, tokens, vector_search
 from turnstile.llm.components import connected_components
 from turnstile.llm.embedding_dedup import link_embeddings
 from turnstile.llm.html_text import default_model, extract_text, parse
@@ -117,6 +118,44 @@ def test_packing_fills_sequences_without_gaps(docs):
         assert ids == [*direct.encode(doc.text or "", add_special_tokens=False).ids, 0]
 
 
+def test_ids_are_those_of_the_tokenizer_for_any_text(monkeypatch):
+    monkeypatch.setattr(shingles, "CHUNK_BYTES", 64)  # so that some texts come in several parts
+    rnd, words = random.Random(3), WordEncoder(TOKENIZER)
+    # Made up for the test: capitals, marks that only join small letters, special tokens, and all sorts of gaps.
+    parts = ["Gate", "GATE", "gate", "it's", "'S", "''s!", "...", "!?", ",", "(", "x=1", "42", "\u00c9t\u00e9", "\u00df.", "\u03a3\u03a3",
+             "\u0130", "\u201d,", "\u4e2d\u6587", "\U0001f600", "\u0928\u093f", " ", " ", " ", "\n", "\t", "\r\n", "\x0b", "\x0c", "\x1c", "\xa0", "\u2003"]
+    rare = ["H\u0331", "h\u0331", "E\u0301", "=\u0338", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "endoftext", "|>"]
+    texts = ["".join(rnd.choices(parts + rare * (k % 2), k=rnd.choice((0, 1, 5, 20, 200)))) for k in range(600)] + [None, ""]
+    for got, text in zip(words.encode(pa.array(texts)), texts, strict=True):
+        assert got.tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_a_word_is_tokenized_once_in_all_its_forms(monkeypatch):
+    words = WordEncoder(TOKENIZER)
+    monkeypatch.setattr(packing, "encoder", lambda path: words)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["Turnstile turnstile, TURNSTILE. turnstile!"]})
+    (piece,) = packing._cut(TOKENIZER, 64, 0)(iter([batch]))
+    ids = words.tokenizer.encode("turnstile turnstile, turnstile. turnstile!").ids
+    assert np.frombuffer(piece.column("ids")[0].as_py(), "<u4").tolist() == [*ids, 0]
+    assert [w for w in words if "turnstile" in w.lower()] == ["turnstile"]
+
+
+def test_frequent_words_stay_known_when_many_others_come(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    new = []
+
+    class Noting(WordEncoder):
+        def _new(self, word):
+            new.append(word)
+            return super()._new(word)
+
+    words = Noting(TOKENIZER)
+    for k in range(100):
+        list(words.encode(pa.array([f"gate {'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10]}"])))
+        assert len(words) + len(words.older) < 30
+    assert new.count("gate") == 1 and len(new) == 102  # and the space
+
+
 def test_plan_places_every_piece_once():
     plan = plan_slots({5: 3, 3: 10, 2: 1, 1: 100}, 8)
     placed = {}

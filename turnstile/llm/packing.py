@@ -77,11 +77,11 @@ PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 def _cut(tokenizer: str, capacity: int, end_id: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        encode = encoder(tokenizer)
+        encode = encoder(tokenizer).encode
         for some in in_slices(batches, 200):
             rows = []
-            for doc_id, text in zip(some.column("doc_id").to_pylist(), some.column("text"), strict=True):
-                ids = np.append(np.frombuffer(encode.encode(text.as_py()), encode.type), end_id).astype("<u4")
+            for doc_id, found in zip(some.column("doc_id").to_pylist(), encode(some.column("text")), strict=True):
+                ids = np.append(found.astype("<u4"), np.uint32(end_id))
                 rows += [(doc_id, k, start, len(part := ids[start:start + capacity]), part.tobytes())
                          for k, start in enumerate(range(0, len(ids), capacity))]
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())

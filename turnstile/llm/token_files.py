@@ -129,8 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         words, keys, sizes = encoder(tokenizer), [], []
         for batch in batches:
             for some in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                texts = map(words.encode, some.column("text").to_pylist())
-                ids = [np.frombuffer(x, words.type).astype(f"<u{width}").tobytes() + end[:-1] for x in texts]
+                ids = [x.astype(f"<u{width}").tobytes() + end[:-1] for x in words.encode(some.column("text"))]
                 keys += some.column("doc_id").to_pylist()
                 sizes += [(len(x) + 1) // width for x in ids]
                 yield pa.RecordBatch.from_pydict({"value": pa.array(ids, pa.binary())})
